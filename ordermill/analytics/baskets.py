@@ -6,15 +6,17 @@ Both results are exact for baskets of any size.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.analytics.sales import is_sold
+from ordermill.functions.numbers import ratio
 from ordermill.operators.joins import flag_matches, lookup
 from ordermill.operators.ranking import top_per_group
+from ordermill.operators.reshape import union_all
 from ordermill.scratch import materialize
 
 
@@ -104,27 +106,65 @@ def sku_pairs(entries: DataFrame, min_orders: int = 3, tile_size: int = 32) -> D
     return counted.where(F.col("pair_orders") >= min_orders).withColumn("lift", lift)
 
 
+def _merged(growing: DataFrame) -> DataFrame:
+    """Rows that can still grow by two skus, with equal ones added up into their ``baskets``."""
+    alike = growing.where(F.size("options") >= 2).groupBy("chosen", "options")
+    return materialize(alike.agg(F.sum("baskets").alias("baskets")), "sku-sets")
+
+
+def _choose_next(growing: DataFrame) -> DataFrame:
+    """Move each option in turn into the ``chosen`` set; the options after it remain."""
+    picks = growing.select("*", F.posexplode("options").alias("index", "sku"))
+    later = F.slice("options", F.col("index") + 2, F.size("options")).alias("options")
+    return picks.select(F.array_append("chosen", F.col("sku")).alias("chosen"), later, "baskets")
+
+
+def _sets_by_size(growing: DataFrame, threshold: int) -> Iterator[DataFrame]:
+    """The frequent sets of two skus, then of three, and so on until no set can grow.
+
+    An option stays only while it is frequent together with the chosen skus (the Apriori rule of
+    Agrawal and Srikant, 1994), so the rows shrink quickly from one size to the next.
+    """
+    while True:
+        branches = _choose_next(growing)
+        counts = (
+            branches.withColumn("sku", F.explode("options"))
+            .groupBy("chosen", "sku")
+            .agg(F.sum("baskets").alias("orders_count"))
+        )
+        found = materialize(counts.where(F.col("orders_count") >= threshold), "sku-sets")
+        yield found
+        partners = found.groupBy("chosen").agg(F.collect_list("sku").alias("partners"))
+        viable = lookup(branches, partners.where(F.size("partners") >= 2), ["chosen"], "inner")
+        growing = _merged(viable.withColumn("options", F.array_intersect("options", "partners")))
+        if growing.isEmpty():
+            return
+
+
 def frequent_sku_sets(
     entries: DataFrame, min_orders: int = 5, min_support: Fraction = Fraction(1, 1000)
 ) -> DataFrame:
     """All sets of two or more skus in at least ``min_orders`` and ``min_support`` of the baskets.
 
-    Infrequent skus go before baskets are gathered for FP-growth. At most the mean basket size
-    divided by ``min_support`` can be frequent, which bounds every basket whatever the data's size.
+    Infrequent skus go before baskets are gathered. At most the mean basket size divided by
+    ``min_support`` can be frequent, which bounds every basket whatever the size of the data. Sets
+    grow from their rarest sku, so a best seller is never a hot key.
+
+    Spark's own FP-growth is not used: it serialises its tree recursively, and one basket with a
+    few hundred frequent skus overflows the stack.
     """
     basket_count = entries.select("order_id").distinct().count()
     threshold = max(min_orders, math.ceil(basket_count * min_support))
-    frequent = lookup(entries, _frequent_skus(entries, threshold), ["sku"], "inner")
-    baskets = frequent.groupBy("order_id").agg(F.collect_list("sku").alias("items"))
-    baskets = materialize(baskets.where(F.size("items") >= 2).select("items"), "baskets")
-
-    # FP-growth takes a share of its input and rounds it up, so aim half a basket below the count.
-    share = min(1.0, (threshold - 0.5) / max(baskets.count(), 1))
-    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets
-    return found.where((F.size("items") >= 2) & (F.col("freq") >= threshold)).select(
-        F.sort_array("items").alias("skus"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("orders_count"),
-        (F.col("freq") / max(basket_count, 1)).alias("support"),
+    rarest_first = F.sort_array(F.collect_list(F.struct("orders", "sku")))["sku"]
+    baskets = (
+        lookup(entries, _frequent_skus(entries, threshold), ["sku"], "inner")
+        .groupBy("order_id")
+        .agg(rarest_first.alias("options"))
+        .withColumns({"chosen": F.array().cast("array<string>"), "baskets": F.lit(1)})
+    )
+    return union_all(_sets_by_size(_merged(baskets), threshold)).select(
+        F.sort_array(F.array_append("chosen", F.col("sku"))).alias("skus"),
+        (F.size("chosen") + 1).alias("set_size"),
+        "orders_count",
+        ratio(F.col("orders_count"), F.lit(basket_count)).alias("support"),
     )

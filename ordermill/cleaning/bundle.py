@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from ordermill.cleaning import feeds
 from ordermill.model import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, TableSpec
-from ordermill.operators.outcomes import OUTCOME, SUPERSEDED, is_clean, is_rejected, rejected_rows
+from ordermill.operators.outcomes import (
+    OUTCOME,
+    SUPERSEDED,
+    clean_rows,
+    is_clean,
+    is_rejected,
+    rejected_rows,
+)
 from ordermill.operators.reshape import stack_tables, union_all
 from ordermill.sinks.split import write_split
 
@@ -23,6 +30,9 @@ _RULES = {
     None: feeds.clean_generic,
 }
 
+# The unique columns that cleaning leaves without repeats, so that a load need not check again.
+UNIQUE_ONCE_CLEAN = ("email",)
+
 
 def role_of(name: str) -> TableSpec | None:
     """The table that a source of this name feeds, if any."""
@@ -57,7 +67,7 @@ def _parent_keys(child: str, parent: TableSpec, cleaned: Mapping[str, DataFrame]
     sources = [rows for name, rows in cleaned.items() if role_of(name) is parent]
     if not sources:
         raise ValueError(f"Cannot clean {child}: the bundle has no {parent.name}")
-    return union_all(rows.select(*parent.key, OUTCOME) for rows in sources)
+    return union_all(clean_rows(rows).select(*parent.key) for rows in sources)
 
 
 def write_outcomes(rows: DataFrame, folder: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.cleaning import bundle, feeds
+from ordermill.concurrency import for_each_table
 from ordermill.functions.conditions import names_where
 from ordermill.functions.times import utc_date
-from ordermill.model import CUSTOMERS, DELIVERED_AT, RECORD_NO, STATUS_SYNONYMS, STATUSES, TABLES
+from ordermill.model import CUSTOMERS, DELIVERED_AT, RECORD_NO, STATUS_SYNONYMS, STATUSES
 from ordermill.operators import constraints, rules
 from ordermill.operators.outcomes import clean_rows, is_rejected
 from ordermill.operators.reshape import stack_tables
@@ -55,14 +56,16 @@ def reject_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine feed rows without a complete primary key, and name the columns they lack."""
-    raw, target = Dataset(spark, data_dir).feeds(), scratch_folder(spark, "keyed")
-    quarantined = {}
-    for table in TABLES:
-        rows = rules.reject_missing_keys(raw[table.name], table.key)
-        written = write_split(rows, f"{target}/{table.name}", {"quarantine": is_rejected()}, "kept")
-        missing = names_where({name: F.isnull(name) for name in table.key}).alias("missing_columns")
-        quarantined[table.name] = written.read("quarantine").select(RECORD_NO, missing)
-    return stack_tables(quarantined)
+    target = scratch_folder(spark, "keyed")
+
+    def set_aside(name: str, rows: DataFrame) -> DataFrame:
+        key = bundle.role_of(name).key
+        labelled = rules.reject_missing_keys(rows, key)
+        written = write_split(labelled, f"{target}/{name}", {"quarantine": is_rejected()}, "kept")
+        missing = names_where({part: F.isnull(part) for part in key})
+        return written.read("quarantine").select(RECORD_NO, missing.alias("missing_columns"))
+
+    return stack_tables(for_each_table(Dataset(spark, data_dir).feeds(), set_aside))
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,5 +105,5 @@ def trim_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer feed in the landing table's types, naming the values that do not fit."""
     customers = constraints.conform(Dataset(spark, data_dir)["raw_customers"], CUSTOMERS)
-    bad_columns = names_where(constraints.unfit_values(CUSTOMERS)).alias("bad_columns")
+    bad_columns = F.coalesce(F.map_keys(constraints.UNFIT), F.array()).alias("bad_columns")
     return customers.select(RECORD_NO, *CUSTOMERS.column_names, bad_columns)

@@ -18,6 +18,7 @@ from ordermill.operators.joins import lookup
 from ordermill.operators.ordered import order_groups
 from ordermill.operators.ranking import top_per_group
 from ordermill.scratch import materialize
+from ordermill.session import shuffle_partitions
 
 # From "a single purchase settles a taste" to "all customers are alike".
 _PRIOR_STRENGTHS = tuple(2.0**power for power in range(-1, 13))
@@ -98,6 +99,7 @@ def _candidates(tastes: DataFrame, products: DataFrame, count: int) -> DataFrame
     last_in_row = F.least(depth, F.col("place") + _PLACES_PER_ROW - 1)
     places = (
         tastes.withColumn("place", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))))
+        .repartition(shuffle_partitions(tastes.sparkSession), "customer_id", "place")
         .withColumn("place", F.explode(F.sequence("place", last_in_row)))
         .select("customer_id", *_SHELF, "place")
     )

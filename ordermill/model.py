@@ -54,6 +54,10 @@ class ValueRule:
     column: str
     predicate: str
 
+    @property
+    def broken(self) -> str:
+        return f"({self.predicate}) IS FALSE"
+
 
 @dataclass(frozen=True)
 class TableSpec:

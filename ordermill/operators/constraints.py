@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, MapType, StringType
 
-from ordermill.functions.conditions import any_of
 from ordermill.functions.conversion import convert
 from ordermill.functions.text import empty_to_null
 from ordermill.model import ColumnSpec, TableSpec
 from ordermill.operators.outcomes import reject
+from ordermill.operators.reshape import column
 
 UNFIT = "unfit_values"
+UNFIT_TYPE = MapType(StringType(), StringType())
 
 # The faults that a row can have on its own, in order of precedence.
 ROW_FAULTS = ("missing_value", "bad_type", "broken_rule")
 
+_DELIVERED = "_delivered"
+
 
-def _typed(value: Column, source: DataType, spec: ColumnSpec) -> Column:
+def _typed(spec: ColumnSpec, source: DataType | None) -> Column:
+    if source is None:
+        return F.lit(None).cast(spec.data_type)
+    value = column(spec.name)
+    if isinstance(source, StringType):
+        value = empty_to_null(value)
     typed = convert(value, source, spec.data_type)
     if spec.max_length is None:
         return typed
@@ -26,47 +36,48 @@ def _typed(value: Column, source: DataType, spec: ColumnSpec) -> Column:
     return F.when(F.length(code) <= spec.max_length, code)
 
 
+def _lost_values(names: Sequence[str]) -> Column:
+    """A map of the delivered values that typing turned into null, or null if there are none."""
+    if not names:
+        return F.lit(None)
+    texts = {name: f"string({_DELIVERED}.{name})" for name in names}
+    lost = {name: f"({name} IS NULL AND {text} <> '')" for name, text in texts.items()}
+    entries = ", ".join(f"if({lost[name]}, map('{name}', {texts[name]}), map())" for name in names)
+    return F.expr(f"CASE WHEN {' OR '.join(lost.values())} THEN map_concat({entries}) END")
+
+
 def conform(rows: DataFrame, table: TableSpec) -> DataFrame:
     """Give the table's columns their declared types, binding them by name.
 
     Empty text and absent columns become null. A value that does not fit becomes null as well, and
-    its text is kept under the column's name in the struct ``unfit_values``. Other columns stay.
-    Conforming twice changes nothing.
+    its text is kept under the column's name in the map ``unfit_values``. Other columns stay, and
+    so do rows that have been conformed before.
     """
     sources = {field.name: field.dataType for field in rows.schema}
-    typed, delivered = {}, []
-    for spec in table.columns:
-        source = sources.get(spec.name, spec.data_type)
-        value = F.col(spec.name) if spec.name in sources else F.lit(None).cast(source)
-        if isinstance(source, StringType):
-            value = empty_to_null(value)
-        typed[spec.name] = _typed(value, source, spec)
-        unfit_before = [F.col(UNFIT)[spec.name]] if UNFIT in sources else []
-        delivered.append(F.coalesce(value.cast("string"), *unfit_before).alias(spec.name))
-
-    unfit = (F.when(F.isnull(name), F.col(UNFIT)[name]).alias(name) for name in typed)
-    rows = rows.withColumns({**typed, UNFIT: F.struct(*delivered)})
-    return rows.withColumn(UNFIT, F.struct(*unfit))
-
-
-def unfit_values(table: TableSpec) -> dict[str, Column]:
-    """Per column of conformed rows: whether it had a value that did not fit its type."""
-    return {name: F.col(UNFIT)[name].isNotNull() for name in table.column_names}
-
-
-def missing_values(table: TableSpec) -> dict[str, Column]:
-    """Per required column of conformed rows: whether it came without a value."""
-    return {name: F.isnull(name) & F.col(UNFIT)[name].isNull() for name in table.required}
-
-
-def broken_rules(table: TableSpec) -> dict[str, Column]:
-    """Per value rule: whether a conformed row breaks it."""
-    return {rule.name: F.expr(f"({rule.predicate}) IS FALSE") for rule in table.rules}
+    if UNFIT in sources:
+        return rows
+    typed = {spec.name: _typed(spec, sources.get(spec.name)) for spec in table.columns}
+    at_risk = [
+        spec.name
+        for spec in table.columns
+        if spec.name in sources and (spec.max_length or sources[spec.name] != spec.data_type)
+    ]
+    rows = rows.withColumns({**typed, _DELIVERED: F.struct(*at_risk)})
+    return rows.withColumn(UNFIT, _lost_values(at_risk).cast(UNFIT_TYPE)).drop(_DELIVERED)
+
+
+def row_faults(table: TableSpec) -> dict[str, dict[str, str]]:
+    """For each of the :data:`ROW_FAULTS`, SQL conditions on conformed rows by column or rule."""
+    missing = {name: f"{name} IS NULL AND {UNFIT}['{name}'] IS NULL" for name in table.required}
+    unfit = {name: f"{UNFIT}['{name}'] IS NOT NULL" for name in table.column_names}
+    broken = {rule.name: rule.broken for rule in table.rules}
+    return dict(zip(ROW_FAULTS, (missing, unfit, broken)))
 
 
 def reject_faulty_rows(rows: DataFrame, table: TableSpec) -> DataFrame:
-    """Conform the rows and reject each one that has one of the :data:`ROW_FAULTS`."""
+    """Conform the rows and reject each one that has a fault of its own."""
     rows = conform(rows, table)
-    for reason, faults in zip(ROW_FAULTS, (missing_values, unfit_values, broken_rules)):
-        rows = reject(rows, any_of(faults(table).values()), reason)
+    for reason, conditions in row_faults(table).items():
+        if conditions:
+            rows = reject(rows, F.expr(" OR ".join(conditions.values())), reason)
     return rows

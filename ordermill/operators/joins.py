@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.scratch import materialize
+from ordermill.session import shuffle_partitions
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. Null is a key like any other.
@@ -17,7 +20,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     the bare key, which guarantees the shuffle. A table measured to be small is still broadcast.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_key = [F.equal_null(key, alias) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
@@ -33,4 +36,24 @@ def flag_matches(
     if not unique:
         known = known.distinct()
     matched = lookup(rows, known.withColumn(flag, F.lit(True)), keys)
-    return matched.withColumn(flag, F.col(flag).isNotNull())
+    return matched.withColumn(flag, F.isnotnull(flag))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, rows_per_salt: int
+) -> DataFrame:
+    """An inner join that balances itself, for a ``table`` that may be a stream.
+
+    One pass counts ``rows`` per key. Only keys with more than ``rows_per_salt`` are cut up, by
+    their ``spread_by`` column and at most once per shuffle partition, and only their rows of
+    ``table`` are repeated.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    needed = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(partitions)).alias("_salts")
+    heavy = materialize(rows.groupBy(key).agg(needed).where("_salts > 1"), "heavy-keys")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    cut = rows.join(heavy, key, "left").withColumn("_salts", F.pmod(F.xxhash64(spread_by), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    repeated = table.join(heavy, key, "left").withColumn("_salts", every_salt)
+    return repeated.join(cut, [key, "_salts"]).drop("_salts")

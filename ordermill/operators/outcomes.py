@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.reshape import column
+
 OUTCOME = "outcome"
 CLEAN = "clean"
 SUPERSEDED = "superseded"
@@ -26,11 +28,11 @@ class Split(NamedTuple):
 
 
 def is_clean() -> Column:
-    return F.col(OUTCOME) == CLEAN
+    return F.expr(f"{OUTCOME} = '{CLEAN}'")
 
 
 def is_rejected() -> Column:
-    return ~F.col(OUTCOME).isin(CLEAN, SUPERSEDED)
+    return F.expr(f"{OUTCOME} NOT IN ('{CLEAN}', '{SUPERSEDED}')")
 
 
 def labelled(rows: DataFrame) -> DataFrame:
@@ -40,15 +42,15 @@ def labelled(rows: DataFrame) -> DataFrame:
 
 def reject(rows: DataFrame, condition: Column, reason: str) -> DataFrame:
     """Give ``reason`` to the rows that are still clean and meet ``condition``."""
-    outcome = F.when(is_clean() & condition, reason).otherwise(F.col(OUTCOME))
+    outcome = F.when(is_clean() & condition, reason).otherwise(column(OUTCOME))
     return labelled(rows).withColumn(OUTCOME, outcome)
 
 
-def repair(rows: DataFrame, column: str, value: Column) -> DataFrame:
-    """Set ``column`` on the rows that are still clean; rejects keep the value they failed with."""
+def repair(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a column on the rows that are still clean; rejects keep the value they failed with."""
     if OUTCOME in rows.columns:
-        value = F.when(is_clean(), value).otherwise(F.col(column))
-    return rows.withColumn(column, value)
+        value = F.when(is_clean(), value).otherwise(column(name))
+    return rows.withColumn(name, value)
 
 
 def clean_rows(rows: DataFrame) -> DataFrame:

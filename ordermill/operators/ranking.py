@@ -8,9 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.outcomes import OUTCOME, SUPERSEDED, is_clean, labelled, reject
+from ordermill.operators.reshape import column
 
 _SALT = "_salt"
-_SALTS = 65_536
+
+# A group is cut into this many parts per input partition, so the parts multiply with the data,
+# up to a total whose winners one task compares with ease.
+_PARTS_PER_PARTITION = 16
+_MOST_PARTS = 65_536
 
 
 def keep_first(
@@ -29,11 +34,12 @@ def keep_first(
     yet comes out the same when a lost task is run again.
     """
     direction = F.desc_nulls_last if descending else F.asc_nulls_last
-    order = [direction(column) for column in order_by]
+    order = [direction(column(name)) for name in order_by]
     within_part = Window.partitionBy(*keys, OUTCOME, _SALT).orderBy(*order)
-    among_winners = Window.partitionBy(*keys, F.when(~is_clean(), F.col(_SALT))).orderBy(*order)
+    among_winners = Window.partitionBy(*keys, F.when(~is_clean(), column(_SALT))).orderBy(*order)
 
-    salt = F.pmod(F.hash(*order_by, F.spark_partition_id()), F.lit(_SALTS))
+    part = F.pmod(F.hash(*map(column, order_by)), F.lit(_PARTS_PER_PARTITION))
+    salt = F.pmod(F.hash(F.spark_partition_id(), part), F.lit(_MOST_PARTS))
     rows = labelled(rows).withColumn(_SALT, salt)
     for window in (within_part, among_winners):
         rows = reject(rows, F.row_number().over(window) > 1, others)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType
 
 def column(name: str) -> Column:
     """The column with exactly this name, even if a source's header put dots in it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr("`" + name.replace("`", "``") + "`")
 
 
 def text_columns(rows: DataFrame) -> list[str]:

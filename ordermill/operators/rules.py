@@ -12,7 +12,14 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, NumericType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    IntegralType,
+    NumericType,
+    TimestampType,
+)
 
 from ordermill.functions.conditions import any_of
 from ordermill.functions.conversion import convert
@@ -142,10 +149,12 @@ def repair_sign(rows: DataFrame, name: str) -> DataFrame:
     """Replace a number by its absolute value. Zero and null pass."""
     if name not in rows.columns:
         return rows
-    value = column(name)
-    absolute = F.when(value < 0, F.try_subtract(F.lit(0), value)).otherwise(value)
-    rows = _as_number(rows, name)
-    return repair(rows, name, absolute.try_cast(rows.schema[name].dataType))
+    rows, value = _as_number(rows, name), column(name)
+    data_type = rows.schema[name].dataType
+    if isinstance(data_type, IntegralType):
+        # The lowest integer has no positive counterpart and becomes null.
+        return repair(rows, name, F.abs(value.cast("decimal(20,0)")).try_cast(data_type))
+    return repair(rows, name, F.abs(value))
 
 
 def reject_missing_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,11 +9,11 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.cleaning.bundle import clean_table
+from ordermill.cleaning.bundle import UNIQUE_ONCE_CLEAN, clean_table
 from ordermill.functions.times import utc_month
 from ordermill.model import DELIVERED_AT
 from ordermill.operators.reshape import stack_tables
-from ordermill.plans.load import landed_parents, load_table
+from ordermill.plans.load import append_table, landed_parents
 from ordermill.sinks.tables import BatchTable
 from ordermill.sinks.warehouse import Warehouse
 
@@ -49,18 +49,33 @@ def _delivered_in(month: date) -> Column:
     return (F.col(DELIVERED_AT) >= F.lit(start)) & (F.col(DELIVERED_AT) < F.lit(end))
 
 
-def _journal_entry(landing: BatchTable, batch: str, **facts: object) -> DataFrame:
-    """Counted from what is committed, so the entry is right after a restart too."""
-    in_batch = F.col("_metadata.file_path").rlike(f"/{batch}/[^/]+$")
-    counts = F.count_if(in_batch).alias("rows_inserted"), F.count("*").alias("rows_after")
-    return landing.read().agg(*counts, *(F.lit(value).alias(name) for name, value in facts.items()))
+def _load_month(warehouse: Warehouse, feeds: Mapping[str, DataFrame], month: date, batch: str) -> None:
+    for table, rows in warehouse.in_load_order(feeds).items():
+        parents = landed_parents(warehouse, table)
+        cleaned = clean_table(rows.where(_delivered_in(month)), table, parents)
+        append_table(warehouse, table, cleaned, batch, UNIQUE_ONCE_CLEAN, parents_checked=True)
+
+
+def _landed_counts(warehouse: Warehouse, delivered: Mapping[str, int], batch: str) -> DataFrame:
+    """Counted from the committed files' footers, so the figures are right after a restart too."""
+    counts = {}
+    for table in (table for table in warehouse.tables if table.name in delivered):
+        landing = warehouse.landing(table)
+        rows = stack_tables({"batch": landing.read(batch), "table": landing.read()}, "scope")
+        counts[table.name] = rows.selectExpr(
+            f"{delivered[table.name]} AS rows_delivered",
+            "count_if(scope = 'batch') AS rows_inserted",
+            "count_if(scope = 'table') AS rows_after",
+        )
+    return stack_tables(counts)
 
 
 def load_by_month(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Clean and load each month that is not in the journal, in order; return the journal.
 
     A month's children may refer to any parent that has landed by then. Rows whose key or email has
-    landed are left out, and rejects are written but not retried.
+    landed are left out, and rejects are written but not retried. A finished month is never opened
+    again, so give the job only months whose deliveries are complete.
     """
     finished = journal(warehouse.set_up())
     for month, delivered in sorted(_deliveries(feeds).items()):
@@ -68,13 +83,7 @@ def load_by_month(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -> DataF
         if finished.has(batch):
             log.info("%s is finished already", batch)
             continue
-        entries = {}
-        for table, rows in warehouse.in_load_order(feeds):
-            parents = landed_parents(warehouse, table)
-            cleaned = clean_table(rows.where(_delivered_in(month)), table, parents)
-            load_table(warehouse, table, cleaned, batch, parents=None)
-            entries[table.name] = _journal_entry(
-                warehouse.landing(table), batch, delivery_month=month, rows_delivered=delivered[table.name]
-            )
-        finished.append(stack_tables(entries), batch)
+        _load_month(warehouse, feeds, month, batch)
+        counts = _landed_counts(warehouse, delivered, batch)
+        finished.append(counts.withColumn("delivery_month", F.lit(month)), batch)
     return finished.read()

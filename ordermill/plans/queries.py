@@ -14,9 +14,8 @@ from ordermill.analytics.revenue import daily_metrics
 from ordermill.analytics.sales import status_summary
 from ordermill.cleaning.bundle import clean_bundle
 from ordermill.model import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, TableSpec
-from ordermill.operators.outcomes import clean_rows
 from ordermill.operators.reshape import stack_tables
-from ordermill.plans import batch_run, load, monthly, refresh, replay, strict, upsert, views
+from ordermill.plans import load, monthly, refresh, replay, strict, upsert, views
 from ordermill.scratch import materialize, scratch_folder
 from ordermill.sinks.database import Database, embedded_database
 from ordermill.sinks.tables import Store
@@ -44,17 +43,15 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the clean feed rows into empty tables; tell for each if it landed, or why not."""
-    cleaned = clean_bundle(Dataset(spark, data_dir).feeds())
     warehouse = Warehouse.temporary(spark)
-    batch = {name: clean_rows(rows) for name, rows in cleaned.items()}
-    load.load_with_quarantine(warehouse, batch, _FEEDS)
+    load.clean_and_load(warehouse, Dataset(spark, data_dir).feeds(), _FEEDS)
     return load.batch_ledger(warehouse, _FEEDS)
 
 
 def load_skip_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the loadable feed rows to the stored ones, skipping those that conflict."""
-    data = Dataset(spark, data_dir)
-    warehouse = Warehouse.temporary(spark).set_up().append_trusted(data.stored(), _STORED)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    warehouse.append_trusted(data.stored(), _STORED)
     batch = load.consistent_batch(warehouse, clean_bundle(data.feeds()))
     load.load_skip_existing(warehouse, batch, _FEEDS)
     return load.batch_ledger(warehouse, _FEEDS, landed_as="inserted")
@@ -73,9 +70,9 @@ def _upserted(data: Dataset, table: TableSpec) -> DataFrame:
     """Upsert ``table`` after its ancestors, whose merged rows it may refer to."""
     names = [spec.name for spec in TABLES[: TABLES.index(table) + 1]]
     raw, stored = data.feeds(), data.stored()
-    warehouse = Warehouse.temporary(data.spark).set_up()
+    warehouse = Warehouse.temporary(data.spark)
     warehouse.append_trusted({name: stored[name] for name in names}, _STORED)
-    upsert.upsert(warehouse, clean_bundle({name: raw[name] for name in names}), _FEEDS)
+    load.clean_and_load(warehouse, {name: raw[name] for name in names}, _FEEDS, upsert.upsert_table)
     return upsert.merged_table(warehouse, table, _FEEDS)
 
 
@@ -104,7 +101,7 @@ def replay_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     cleaned = clean_bundle(data.feeds())
     children = {table.name: cleaned[table.name] for table in (ORDERS, ORDER_ITEMS)}
-    batch_run.keep_rejects(warehouse, children, _FEEDS)
+    load.keep_rejects(warehouse, children, _FEEDS)
     replay.replay_rejects(warehouse, data["stored_customers"], "replay")
     return replay.replay_report(warehouse, "replay")
 

@@ -5,30 +5,37 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.conditions import any_of
+from ordermill.concurrency import for_each_table
 from ordermill.model import TableSpec
-from ordermill.operators import constraints
+from ordermill.operators.constraints import conform, row_faults
 from ordermill.operators.joins import flag_matches
 from ordermill.operators.outcomes import clean_rows
-from ordermill.operators.reshape import single_row, union_all
+from ordermill.operators.reshape import column, single_row, union_all
 from ordermill.sinks.split import write_report
 from ordermill.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class TableVerdict:
-    """What became of one table's batch. ``failures`` counts the rows per broken constraint."""
+class Audit(NamedTuple):
+    """The rows of a batch, those with any fault, and the offenders per broken constraint."""
 
-    table_name: str
     batch_rows: int
     bad_rows: int
     failures: Mapping[str, int]
+
+
+@dataclass(frozen=True)
+class TableVerdict:
+    """What became of one table's batch."""
+
+    table_name: str
+    audit: Audit
     appended: bool
     rows_after: int
 
@@ -37,37 +44,50 @@ class LoadRefused(RuntimeError):
     """A strict load met rows that break a constraint."""
 
 
-def _flag_conflicts(
-    rows: DataFrame, table: TableSpec, known: Mapping[str, DataFrame]
-) -> tuple[DataFrame, dict[str, Column]]:
-    """Add what the constraints across rows need. ``known`` holds landed and brought rows alike."""
-    faults = {}
-    for label, columns in table.identities.items():
-        repeated = known[table.name].groupBy(*columns).count().where(F.col("count") > 1)
-        rows = flag_matches(rows, repeated, columns, f"_repeated_{label}", unique=True)
-        faults[f"unique {label}"] = F.col(f"_repeated_{label}")
+def _flag_faults(
+    rows: DataFrame, table: TableSpec, known: Mapping[TableSpec, DataFrame]
+) -> tuple[DataFrame, dict[str, str]]:
+    """Conformed rows, and an SQL condition on them for every fault but a repeated key."""
+    faults = {
+        f"{kind}: {name}": condition
+        for kind, conditions in row_faults(table).items()
+        for name, condition in conditions.items()
+    }
+    for name in table.unique:
+        repeated = known[table].groupBy(name).count().where("count > 1")
+        rows = flag_matches(rows, repeated, [name], f"_repeated_{name}", unique=True)
+        faults[f"duplicate_{name}"] = f"_repeated_{name}"
     if table.parent:
-        rows = flag_matches(rows, known[table.parent.name], table.parent.key, "_has_parent")
-        refers = ~any_of(map(F.isnull, table.parent.key))
-        faults[f"foreign key {table.parent.name}"] = refers & ~F.col("_has_parent")
+        rows = flag_matches(rows, known[table.parent], table.parent.key, "_has_parent")
+        refers = (f"{name} IS NOT NULL" for name in table.parent.key)
+        faults["missing_parent"] = " AND ".join([*refers, "NOT _has_parent"])
     return rows, faults
 
 
 def _audit(
-    rows: DataFrame, table: TableSpec, known: Mapping[str, DataFrame]
-) -> tuple[int, int, dict[str, int]]:
-    """The number of conformed rows, of bad ones, and of the offenders per broken constraint."""
-    rows, faults = _flag_conflicts(rows, table, known)
-    for kind, by_name in {
-        "required": constraints.missing_values(table),
-        "type": constraints.unfit_values(table),
-        "rule": constraints.broken_rules(table),
-    }.items():
-        faults.update({f"{kind} {name}": fault for name, fault in by_name.items()})
-    batch_rows, bad_rows, *counts = rows.agg(
-        F.count("*"), F.count_if(any_of(faults.values())), *map(F.count_if, faults.values())
-    ).first()
-    return batch_rows, bad_rows, {name: count for name, count in zip(faults, counts) if count}
+    rows: DataFrame, table: TableSpec, landed: DataFrame, known: Mapping[TableSpec, DataFrame]
+) -> Audit:
+    """Count the faults of a batch per key first, which reveals the repeated keys on the way.
+
+    ``known`` holds the landed and the brought rows of each table.
+    """
+    rows, faults = _flag_faults(rows, table, known)
+    conditions = {"brought": "true", "faulty": " OR ".join(faults.values()), **faults}
+    flags = rows.selectExpr(*table.key, *(f"{sql} AS `{name}`" for name, sql in conditions.items()))
+    repeated = F.expr(f"count({', '.join(table.key)}) > 1 AS repeated")
+    per_key = (
+        union_all([flags, landed.select(*table.key)])
+        .groupBy(*table.key)
+        .agg(repeated, *(F.expr(f"count_if(`{name}`) AS `{name}`") for name in conditions))
+    )
+    totals = per_key.selectExpr(
+        "sum(brought) AS batch_rows",
+        "sum(if(repeated, brought, faulty)) AS bad_rows",
+        "sum(if(repeated, brought, 0)) AS duplicate_key",
+        *(f"sum(`{name}`) AS `{name}`" for name in faults),
+    )
+    counts = {name: count for name, count in totals.first().asDict().items() if count}
+    return Audit(counts.pop("batch_rows", 0), counts.pop("bad_rows", 0), counts)
 
 
 def load_strict(
@@ -76,43 +96,51 @@ def load_strict(
     """Append each table's clean rows whole, parents first, until one table has a bad row.
 
     The rows are staged, audited as written and then committed by a rename, so what lands is
-    exactly what was checked. Later tables are audited even after a refusal, so that one run
+    exactly what was checked. All tables are audited before any is appended, so that one run
     reports all faults. A table that has the batch already is passed over.
     """
-    warehouse.set_up()
-    known = {table.name: warehouse.landing(table).read() for table in warehouse.tables}
+    brought = {
+        table: conform(clean_rows(rows), table)
+        for table, rows in warehouse.set_up().in_load_order(frames).items()
+        if not warehouse.landing(table).has(batch)
+    }
     verdicts: list[TableVerdict] = []
     with warehouse.staging() as staging:
-        for table, rows in warehouse.in_load_order(frames):
-            landing, folder = warehouse.landing(table), f"{staging}/{table.name}"
-            if landing.has(batch):
-                continue
-            staged = write_report(constraints.conform(clean_rows(rows), table), folder)
-            known[table.name] = known[table.name].unionByName(staged.select(table.column_names))
-            batch_rows, bad_rows, failures = _audit(staged, table, known)
-
-            appended = not bad_rows and all(verdict.appended for verdict in verdicts)
+        folders = {table: f"{staging}/{table.name}" for table in brought}
+        staged = for_each_table(brought, lambda table, rows: write_report(rows, folders[table]))
+        landed = {table: warehouse.landing(table).read() for table in warehouse.tables}
+        known = landed | {table: union_all([landed[table], staged[table]]) for table in staged}
+        audits = for_each_table(staged, lambda table, rows: _audit(rows, table, landed[table], known))
+
+        for table, audit in audits.items():
+            landing = warehouse.landing(table)
+            appended = not audit.bad_rows and all(verdict.appended for verdict in verdicts)
             if appended:
-                landing.commit(folder, batch)
-                known[table.name] = landing.read()
+                landing.commit(folders[table], batch)
             else:
-                log.warning("%s refused: %s", table.name, failures or "an earlier table failed")
-            rows_after = landing.read().count()
-            verdicts.append(TableVerdict(table.name, batch_rows, bad_rows, failures, appended, rows_after))
+                log.warning("%s refused: %s", table.name, audit.failures or "a parent was refused")
+            verdicts.append(TableVerdict(table.name, audit, appended, landing.read().count()))
     return verdicts
 
 
 def raise_if_refused(verdicts: Sequence[TableVerdict]) -> None:
-    failures = {verdict.table_name: verdict.failures for verdict in verdicts if verdict.failures}
+    failures = {each.table_name: each.audit.failures for each in verdicts if each.audit.failures}
     if failures:
         raise LoadRefused(f"Rows break these constraints: {failures}")
 
 
 def verdict_table(spark: SparkSession, verdicts: Sequence[TableVerdict]) -> DataFrame:
     """The verdicts' figures, one row per table."""
-    shown = ("table_name", "batch_rows", "bad_rows", "appended", "rows_after")
     rows = union_all(
-        single_row(spark, **{name: getattr(verdict, name) for name in shown}) for verdict in verdicts
+        single_row(
+            spark,
+            table_name=verdict.table_name,
+            batch_rows=verdict.audit.batch_rows,
+            bad_rows=verdict.audit.bad_rows,
+            appended=verdict.appended,
+            rows_after=verdict.rows_after,
+        )
+        for verdict in verdicts
     )
     counts = ("batch_rows", "bad_rows", "rows_after")
-    return rows.withColumns({name: F.col(name).cast("bigint") for name in counts})
+    return rows.withColumns({name: column(name).cast("bigint") for name in counts})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,38 +13,50 @@ from ordermill.operators.joins import lookup
 from ordermill.operators.merge import MERGE_RESULT, merge
 from ordermill.operators.outcomes import reject
 from ordermill.operators.ranking import keep_first
-from ordermill.plans.load import check_rows, deliver, feed_order, landed_parents
+from ordermill.plans import load
+from ordermill.sinks.tables import BatchTable
 from ordermill.sinks.warehouse import Warehouse
 
 
-def _choose_changes(
-    rows: DataFrame, table: TableSpec, target: DataFrame, parents: DataFrame | None
-) -> DataFrame:
-    """Leave clean the newest valid row per key, unless another key holds its unique value."""
-    order = feed_order(rows, table)
-    rows = keep_first(check_rows(rows, table, parents), table.key, order, descending=True)
+def _reject_taken_values(rows: DataFrame, table: TableSpec, target: DataFrame) -> DataFrame:
+    """Reject rows whose unique value belongs to another key in the target."""
     key = F.struct(*table.key)
     for name in table.unique:
         owned = lookup(rows, target.select(name, key.alias("_owner")).dropna(), [name])
         rows = reject(owned, F.col("_owner") != key, f"{name}_exists").drop("_owner")
-        rows = keep_first(rows, [name], order, f"duplicate_{name}")
     return rows
 
 
-def upsert(warehouse: Warehouse, frames: Mapping[str, DataFrame], batch: str) -> None:
-    """Update or insert each table's rows, parents first. No row is ever deleted.
+def upsert_table(
+    warehouse: Warehouse,
+    table: TableSpec,
+    rows: DataFrame,
+    batch: str,
+    known_unique: Collection[str] = (),
+) -> BatchTable:
+    """Merge the newest valid row of each key into one table; return the table of those changes.
 
     Invalid rows, rows without a parent and rows that would take another key's unique value are
     quarantined. The merged table is written as a new version, so a merge that fails leaves the
     previous one in place, and running it again under the same batch name finishes it.
     """
-    for table, rows in warehouse.set_up().in_load_order(frames):
-        landing, changes = warehouse.landing(table), warehouse.changes(table)
-        target = landing.read()
-        if not changes.has(batch):
-            chosen = _choose_changes(rows, table, target, landed_parents(warehouse, table))
-            deliver(chosen, warehouse, table, batch, changes)
-        landing.rewrite(merge(target, changes.read(batch), table.key), batch)
+    landing, changes = warehouse.landing(table), warehouse.changes(table)
+    target = landing.read()
+    if not changes.has(batch):
+        rows = load.check_rows(rows, table, load.landed_parents(warehouse, table))
+        order = load.feed_order(rows, table)
+        rows = keep_first(rows, table.key, order, load.OUTDATED, descending=True)
+        rows = _reject_taken_values(rows, table, target)
+        rows = load.reject_repeats(rows, table, {"key", *known_unique})
+        load.deliver(rows, warehouse, table, batch, changes)
+    landing.rewrite(merge(target, changes.read(batch), table.key), batch)
+    return changes
+
+
+def upsert(warehouse: Warehouse, frames: Mapping[str, DataFrame], batch: str) -> None:
+    """Update or insert each table's rows, parents first. No row is ever deleted."""
+    for table, rows in warehouse.set_up().in_load_order(frames).items():
+        upsert_table(warehouse, table, rows, batch)
 
 
 def merged_table(warehouse: Warehouse, table: TableSpec, batch: str) -> DataFrame:

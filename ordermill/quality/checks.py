@@ -12,7 +12,6 @@ from ordermill.functions.conditions import any_of, names_where
 from ordermill.functions.conversion import convert
 from ordermill.functions.text import empty_to_null
 from ordermill.model import RECORD_NO, TableSpec
-from ordermill.operators.constraints import broken_rules
 from ordermill.operators.joins import flag_matches
 from ordermill.operators.reshape import row_per_column, stack_tables, union_all
 
@@ -62,13 +61,14 @@ def rule_violations(rows: DataFrame, table: TableSpec) -> DataFrame:
         F.struct(*checked).alias("raw"),
         *(_reading(rows, table, name).alias(name) for name in checked),
     )
-    broken = readings.withColumn("rule_name", F.explode_outer(names_where(broken_rules(table))))
+    names = names_where({rule.name: F.expr(rule.broken) for rule in table.rules})
+    broken = readings.withColumn("rule_name", F.explode(names))
     texts = (
         F.when(F.col("rule_name") == rule.name, F.col("raw")[rule.column].cast("string"))
         for rule in table.rules
     )
     raw_value = F.coalesce(*texts).alias("raw_value")
-    return broken.where(F.isnotnull("rule_name")).select(RECORD_NO, "rule_name", raw_value)
+    return broken.select(RECORD_NO, "rule_name", raw_value)
 
 
 def _collisions(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:

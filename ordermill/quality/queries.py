@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.analytics import reports
 from ordermill.cleaning import feeds
-from ordermill.cleaning.bundle import clean_bundle
+from ordermill.cleaning.bundle import clean_bundle, role_of
+from ordermill.concurrency import for_each_table
 from ordermill.model import DELIVERED_AT, MONEY, RECORD_NO, TABLES
 from ordermill.operators import rules
 from ordermill.operators.outcomes import OUTCOME, clean_rows
@@ -34,13 +35,13 @@ def _outcomes(data: Dataset) -> dict[str, DataFrame]:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and unreadable values per required column; the rows concerned are written aside."""
-    raw, target = Dataset(spark, data_dir).feeds(), scratch_folder(spark, "null-violations")
-    summaries = {}
-    for table in TABLES:
-        rows = raw[table.name]
-        violations = write_report(checks.null_violations(rows, table), f"{target}/{table.name}")
-        summaries[table.name] = checks.null_summary(rows, violations, table)
-    return stack_tables(summaries)
+    target = scratch_folder(spark, "null-violations")
+
+    def check(name: str, rows: DataFrame) -> DataFrame:
+        violations = write_report(checks.null_violations(rows, role_of(name)), f"{target}/{name}")
+        return checks.null_summary(rows, violations, role_of(name))
+
+    return stack_tables(for_each_table(Dataset(spark, data_dir).feeds(), check))
 
 
 def check_predicates(spark: SparkSession, data_dir: str) -> DataFrame:

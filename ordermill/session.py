@@ -12,10 +12,26 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is judged by compressed size, and the rows of one key compress unusually well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # The JVM never compiles a method above this size, and long chains of rules come close to it.
+    # Spark then runs such a stage operator by operator, several times faster than interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A write that feeds a handful of outputs keeps a file open for each instead of sorting.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
+# For a session of our own; most of these can only be set before it starts.
+START_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # One load compiles more classes than the default cache of 100 holds for the next batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply :data:`JOB_SETTINGS`, leaving alone whatever the session has set explicitly."""
@@ -25,12 +41,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session is set up to spread a large step over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session for the jobs. Without ``master``, the one given to spark-submit applies."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("ordermill").config(map={**defaults, **(settings or {})})
+    chosen = {**START_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("ordermill").config(map=chosen)
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())

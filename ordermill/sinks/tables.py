@@ -49,6 +49,9 @@ class Store:
     def table(self, name: str, schema: StructType | str) -> BatchTable:
         return BatchTable(self, name, schema)
 
+    def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
     def staging(self) -> AbstractContextManager[str]:
         return self.files.staging_folder(f"{self.root}/_staging")
 
@@ -113,12 +116,18 @@ class BatchTable:
         folder = self.location() if batch is None else self.batch_folder(batch)
         if folder is None:
             raise KeyError(f"{self.path} has no batch {batch}")
-        return self._scan([folder] if self.store.files.exists(folder) else [], schema)
+        folders = [folder] if self.store.files.exists(folder) else []
+        return self.store.scan(folders, schema or self.schema)
 
     def read_before(self, batch: str) -> DataFrame:
         """The rows of the current batches whose names sort before ``batch``."""
         location = self.location()
-        return self._scan([f"{location}/{name}" for name in self.batches() if name < batch])
+        folders = [f"{location}/{name}" for name in self.batches() if name < batch]
+        return self.store.scan(folders, self.schema)
+
+    def bind(self, rows: DataFrame) -> DataFrame:
+        """The table's columns, taken from ``rows`` by name."""
+        return rows.select(*map(column, self.schema.names)).to(self.schema)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add all of ``rows`` or none of them, with columns bound by name."""
@@ -126,7 +135,7 @@ class BatchTable:
         if self.has(batch):
             return
         with self.store.staging() as folder:
-            self._bound(rows).write.parquet(folder)
+            self.bind(rows).write.parquet(folder)
             self.commit(folder, batch)
 
     def commit(self, staged: str, batch: str) -> None:
@@ -135,7 +144,7 @@ class BatchTable:
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows``, which may be computed from this table, its new contents."""
-        self.rewrite(self._bound(rows), batch or new_batch_name())
+        self.rewrite(self.bind(rows), batch or new_batch_name())
 
     def rewrite(self, rows: DataFrame, batch: str) -> None:
         """Like :meth:`replace`, for rows that are typed already and may have further columns."""
@@ -149,16 +158,9 @@ class BatchTable:
             for version in self.versions()[: -self.store.keep_versions]:
                 self.store.files.remove_if_own(version)
 
-    def _scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
-        reader = self.store.spark.read.schema(schema or self.schema)
-        return reader.parquet(*folders, recursiveFileLookup=True)
-
     def _version_folder(self, number: int) -> str:
         return f"{self.path}/v{number:09d}"
 
-    def _bound(self, rows: DataFrame) -> DataFrame:
-        return rows.select([column(field.name).cast(field.dataType) for field in self.schema])
-
 
 class KeyedTable:
     """A table with one current row per key, whose updates cost no more than their own size.

@@ -9,14 +9,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
+from ordermill.concurrency import for_each_table
 from ordermill.model import DELIVERED_AT, RECORD_NO, TABLES, TableSpec
-from ordermill.operators.constraints import UNFIT
+from ordermill.operators.constraints import UNFIT, UNFIT_TYPE
 from ordermill.operators.outcomes import OUTCOME
 from ordermill.operators.reshape import row_per_column, stack_tables
 from ordermill.scratch import scratch_folder
-from ordermill.sinks.tables import BatchTable, Store
+from ordermill.sinks.tables import BatchTable, Store, new_batch_name
 
 
 def _sql_text(text: str) -> str:
@@ -37,11 +38,10 @@ def declared_constraints(table: TableSpec) -> dict[str, object]:
 
 def set_aside_schema(table: TableSpec) -> StructType:
     """A row that did not land: its values, the text of those that did not fit, and the reason."""
-    unfit = StructType([StructField(name, StringType()) for name in table.column_names])
     return (
         table.schema.add(RECORD_NO, LongType())
         .add(DELIVERED_AT, TimestampType())
-        .add(UNFIT, unfit)
+        .add(UNFIT, UNFIT_TYPE)
         .add(OUTCOME, StringType())
     )
 
@@ -148,18 +148,29 @@ class Warehouse(Store):
         """The rows that each upsert applied."""
         return self.table(f"changes/{table.name}", table.schema)
 
-    def in_load_order(self, frames: Mapping[str, DataFrame]) -> list[tuple[TableSpec, DataFrame]]:
-        """Pair frames, given by table name, with their tables, parents first."""
+    def in_load_order(self, frames: Mapping[str, DataFrame]) -> dict[TableSpec, DataFrame]:
+        """Key frames, given by table name, by their tables instead, parents first."""
         unknown = sorted(set(frames) - {table.name for table in self.tables})
         if unknown:
             raise ValueError(f"The warehouse has no table named {', '.join(unknown)}")
-        return [(table, frames[table.name]) for table in self.tables if table.name in frames]
-
-    def append_trusted(self, frames: Mapping[str, DataFrame], batch: str | None = None) -> Warehouse:
-        """Append rows that are known to keep all constraints, such as another target's contents."""
-        for table, rows in self.in_load_order(frames):
-            self.landing(table).append(rows, batch)
-        return self
+        return {table: frames[table.name] for table in self.tables if table.name in frames}
+
+    def append_trusted(self, frames: Mapping[str, DataFrame], batch: str | None = None) -> None:
+        """Append rows that are known to keep all constraints, such as another target's contents.
+
+        The tables are written side by side and then committed parents first.
+        """
+        batch = batch or new_batch_name()
+        pending = {
+            landing: landing.bind(rows)
+            for table, rows in self.set_up().in_load_order(frames).items()
+            if not (landing := self.landing(table)).has(batch)
+        }
+        with self.staging() as staging:
+            folders = {landing: f"{staging}/{landing.spec.name}" for landing in pending}
+            for_each_table(pending, lambda landing, rows: rows.write.parquet(folders[landing]))
+            for landing, folder in folders.items():
+                landing.commit(folder, batch)
 
     def describe(self) -> DataFrame:
         """Every landing column as the catalog has it, with its number of non-null values."""

@@ -57,6 +57,7 @@ class Dataset:
 
     def stream(self, name: str, batch_bytes: int = 64 * 2**30) -> DataFrame:
         """The table's present and future files as a stream, in micro-batches of bounded size."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+        reader = self.spark.readStream.schema(self[name].schema)
         # The file source refuses the path of a single file, but takes a glob that matches one.
-        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+        pattern = f"{self.folder}/{{{name}}}.parquet"
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)

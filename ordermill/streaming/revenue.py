@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.analytics.revenue import DAILY_SCHEMA, sum_by_date
 from ordermill.analytics.sales import best_seller_order, is_sold, sales, units_and_revenue
 from ordermill.functions.times import utc_date, utc_week
-from ordermill.operators.joins import flag_matches
+from ordermill.operators.joins import flag_matches, salted_join
 from ordermill.operators.ranking import newest, top_per_group
 from ordermill.streaming.history import overlapping
 from ordermill.streaming.job import StreamJob, is_replay
@@ -54,23 +54,24 @@ class WeeklyTopSkus(StreamJob):
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, target: str, items: DataFrame, count: int = 10, salts: int = 16
+        self,
+        spark: SparkSession,
+        target: str,
+        items: DataFrame,
+        count: int = 10,
+        lines_per_task: int = 10_000,
     ):
         super().__init__(spark, target)
         self.items = items
         self.count = count
-        self.salts = salts
+        self.lines_per_task = lines_per_task
         self.ranking = self.store.table("weekly_top_skus", _RANKING_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Stateful queries run without adaptive execution, so a huge order is salted by hand.
-        orders = stream.where(is_sold()).select(
-            "order_id",
-            utc_week(F.col("order_ts")).alias("week_start"),
-            F.explode(F.lit(list(range(self.salts)))).alias("salt"),
-        )
-        lines = self.items.withColumn("salt", F.pmod(F.hash("line_no"), F.lit(self.salts)))
-        sold = orders.join(lines, ["order_id", "salt"])
+        week = utc_week(F.col("order_ts")).alias("week_start")
+        orders = stream.where(is_sold()).select("order_id", week)
+        # Stateful queries run without adaptive execution, so huge orders are salted by hand.
+        sold = salted_join(self.items, orders, "order_id", "line_no", self.lines_per_task)
         return sold.groupBy("week_start", "sku").agg(*units_and_revenue())
 
     def write(self, rows: DataFrame, batch: str) -> None:
