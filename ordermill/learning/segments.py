@@ -17,26 +17,27 @@ _MEASURES = ("recency_days", "orders_count", "lifetime_spend")
 _LEAST_SPREAD = 1e-12
 
 
-def _standardized(buyers: DataFrame) -> Column:
-    """The measures as logarithms, so that a few huge accounts do not set the scale, in z-scores."""
+def _coordinates(buyers: DataFrame) -> list[Column]:
+    """Z-scores of the measures that vary, as logarithms so that huge accounts do not set the scale."""
     logs = [F.log1p(name) for name in _MEASURES]
     moments = buyers.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
-    scores = (
-        (value - mean) / spread if spread > _LEAST_SPREAD else F.lit(0.0)
+    return [
+        (value - mean) / spread
         for value, (mean, spread) in zip(logs, moments)
-    )
-    return array_to_vector(F.array(*scores))
+        if spread is not None and spread > _LEAST_SPREAD
+    ]
 
 
 def segment_customers(
     orders: DataFrame, items: DataFrame, segments: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Each buying customer's recency, order count and spend, and the k-means ``segment`` of these."""
+    """Each buyer's recency, order count and spend, and the k-means ``segment`` of these."""
     totals = materialize(lifetime_totals(orders, items), "buyers")
     recency = days_before_last(totals, "last_order_ts")
     buyers = totals.withColumn("recency_days", recency).select("customer_id", *_MEASURES)
-    if buyers.isEmpty():
+    coordinates = _coordinates(buyers)
+    if not coordinates:
         return buyers.withColumn("segment", F.lit(0))
-    points = buyers.withColumn("features", _standardized(buyers))
+    points = buyers.withColumn("features", array_to_vector(F.array(coordinates)))
     means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
     return means.fit(points).transform(points).drop("features")

@@ -86,7 +86,8 @@ def reject_invalid_email(rows: DataFrame, name: str = "email") -> DataFrame:
 def known_term(text: Column, allowed: Collection[str], synonyms: Mapping[str, str]) -> Column:
     """The allowed term that the text stands for, whatever its case and padding; else null.
 
-    Synonyms are followed for one step only. If nothing is listed as allowed, everything is.
+    Synonyms are followed for one step only. If nothing is listed as allowed, every value is,
+    and the rules below then let null pass too.
     """
     term = fold(text)
     if not allowed:
@@ -105,7 +106,7 @@ def reject_unknown_terms(
     if name not in rows.columns:
         return labelled(rows)
     rows = rows.withColumn("_term", known_term(column(name), allowed, synonyms or {}))
-    rows = reject(rows, F.isnull("_term"), f"invalid_{name}")
+    rows = reject(rows, F.isnull("_term") & bool(allowed), f"invalid_{name}")
     return repair(rows, name, F.col("_term")).drop("_term")
 
 
@@ -127,8 +128,8 @@ def default_unknown_terms(
         return rows
     term = known_term(column(name), allowed, synonyms or {})
     if flag:
-        rows = rows.withColumn(flag, term.isNull())
-    return repair(rows, name, F.coalesce(term, F.lit(default)))
+        rows = rows.withColumn(flag, term.isNull() & bool(allowed))
+    return repair(rows, name, F.coalesce(term, F.lit(default)) if allowed else term)
 
 
 def _as_number(rows: DataFrame, name: str) -> DataFrame:

@@ -19,7 +19,10 @@ from ordermill.sinks.warehouse import Warehouse
 
 
 def _reject_taken_values(rows: DataFrame, table: TableSpec, target: DataFrame) -> DataFrame:
-    """Reject rows whose unique value belongs to another key in the target."""
+    """Reject rows whose unique value belongs to another key in the target.
+
+    That holds even if the owner gives the value up in this batch; a later batch can then take it.
+    """
     key = F.struct(*table.key)
     for name in table.unique:
         owned = lookup(rows, target.select(name, key.alias("_owner")).dropna(), [name])

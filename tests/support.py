@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import io
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ordermill.filesystem import FileSystem
 from ordermill.sources.dataset import SCHEMAS
 
 # Keeps adaptive execution from merging the partitions of tiny inputs into one.
@@ -29,7 +33,7 @@ def arrow_table(schema: StructType | str, rows: Iterable[Sequence]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
     """Times without a zone are taken as UTC."""
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def write_dataset(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
@@ -93,3 +97,27 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def stopped_at(destination: str, after_commit: bool = False) -> Iterator[None]:
+    """End the enclosed job at its first commit to a matching path, with no chance to tidy up."""
+    publish = FileSystem.publish
+
+    def publish_or_stop(files: FileSystem, staged: str, target: str) -> None:
+        stops = re.search(destination, target)
+        if after_commit or not stops:
+            publish(files, staged, target)
+        if stops:
+            raise RuntimeError("the process ended")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="the process ended"):
+        patch.setattr(FileSystem, "publish", publish_or_stop)
+        patch.setattr(FileSystem, "remove_if_own", lambda files, folder: None)
+        yield

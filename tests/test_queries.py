@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 from importlib import import_module
 
 import pytest
@@ -12,7 +13,7 @@ from ordermill.analytics import sql as analytics_sql
 from ordermill.learning import queries as learning
 from ordermill.quality import queries as quality
 from ordermill.quality import sql as quality_sql
-from tests.support import assert_matches_sql, rows_of, sql_rows
+from tests.support import assert_matches_sql, plan_of, rows_of, sql_rows
 
 
 def _queries_with_sql():
@@ -27,7 +28,9 @@ def _queries_with_sql():
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
 def test_result_matches_sql(spark, request, query, sql, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+    result = query(spark, data_dir)
+    assert not re.search("Cartesian|NestedLoop|Python", plan_of(result))
+    assert_matches_sql(result, data_dir, sql)
 
 
 @pytest.mark.parametrize(
