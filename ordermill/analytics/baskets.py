@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.analytics.sales import is_sold
@@ -62,12 +62,14 @@ def _count_pairs(entries: DataFrame, tile_size: int) -> DataFrame:
 def _add_deferred_baskets(pairs: DataFrame, large_entries: DataFrame) -> DataFrame:
     """Complete each pair's count by looking for one sku in the other's deferred baskets."""
 
-    def probes(baskets, sku):
-        return F.transform(baskets, lambda basket: F.struct(basket.alias("order_id"), F.col(sku).alias("sku")))
+    def probes(baskets: Column, sku: str) -> Column:
+        wanted = F.col(sku).alias("sku")
+        return F.transform(baskets, lambda basket: F.struct(basket.alias("order_id"), wanted))
 
     only_b = F.array_except("deferred_b", "deferred_a")
     counts = ["sku_a", "sku_b", "pair_orders", "orders_a", "orders_b"]
-    probed = pairs.select(*counts, F.inline_outer(F.concat(probes("deferred_a", "sku_b"), probes(only_b, "sku_a"))))
+    both = F.concat(probes(F.col("deferred_a"), "sku_b"), probes(only_b, "sku_a"))
+    probed = pairs.select(*counts, F.inline_outer(both))
     return (
         flag_matches(probed, large_entries, ["order_id", "sku"], "found", unique=True)
         .groupBy(*counts)

@@ -22,6 +22,8 @@ DAILY_SCHEMA = (
     "date date, orders_count bigint, total_revenue decimal(38,2), average_order_value decimal(38,2)"
 )
 
+_ROLLUP_LEVELS = ("order_month", "country_code", "category")
+
 
 def sum_by_date(parts: DataFrame) -> DataFrame:
     """Add up rows of ``date``, ``orders_count`` and ``total_revenue`` into daily metrics."""
@@ -57,7 +59,9 @@ def _daily_movements(orders: DataFrame, items: DataFrame, buyer_days: int) -> Da
     )
     next_visit = F.lead("date").over(Window.partitionBy("customer_id").orderBy("date"))
     spans = visits.withColumn("until", F.least(next_visit, F.date_add("date", buyer_days)))
-    edges = spans.select("orders", "revenue", F.posexplode(F.array("date", "until")).alias("edge", "date"))
+    edges = spans.select(
+        "orders", "revenue", F.posexplode(F.array("date", "until")).alias("edge", "date")
+    )
     starts = F.col("edge") == 0
     return edges.groupBy("date").agg(
         F.sum(F.when(starts, F.col("orders"))).alias("orders"),
@@ -103,21 +107,26 @@ def revenue_rollup(customers: DataFrame, orders: DataFrame, items: DataFrame) ->
     Lines are first summed per order and category and per whole order. An order has one month and
     one country, so plain counts of those rows are exact distinct counts at every depth.
     """
-    per_order = items.groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category").agg(
+    scopes = [["order_id", "category"], ["order_id"]]
+    per_order = items.groupingSets(scopes, "order_id", "category").agg(
         (F.grouping("category") == 1).alias("whole_order"), *units_and_revenue()
     )
     located = orders.where(is_sold()).join(customers, "customer_id")
     sums = [F.sum("units_sold").alias("units_sold"), total("revenue").alias("revenue")]
     cells = (
         per_order.join(located, "order_id")
-        .groupBy(utc_month(F.col("order_ts")).alias("order_month"), "country_code", "category", "whole_order")
+        .withColumn("order_month", utc_month(F.col("order_ts")))
+        .groupBy(*_ROLLUP_LEVELS, "whole_order")
         .agg(F.count("*").alias("orders_count"), *sums)
     )
     depths = F.when(F.col("whole_order"), F.lit([0, 1, 2])).otherwise(F.lit([3]))
-    levels = enumerate(("order_month", "country_code", "category"), start=1)
+    levels = (
+        F.when(F.col("depth") >= depth, F.col(name)).alias(name)
+        for depth, name in enumerate(_ROLLUP_LEVELS, start=1)
+    )
     return (
         cells.withColumn("depth", F.explode(depths))
-        .groupBy("depth", *(F.when(F.col("depth") >= n, F.col(name)).alias(name) for n, name in levels))
+        .groupBy("depth", *levels)
         .agg(F.sum("orders_count").alias("orders_count"), *sums)
     )
 
@@ -149,8 +158,10 @@ def top_skus_per_category(orders: DataFrame, items: DataFrame, count: int = 10)
 def sku_refund_rates(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each product's revenue split into kept, refunded and cancelled."""
     status = F.col("status")
-    fates = {"kept": is_sold(), "refunded": status == "refunded", "cancelled": status == "cancelled"}
-    sums = (total(F.when(holds, line_value())).alias(f"{fate}_revenue") for fate, holds in fates.items())
+    fates = {"kept": is_sold()} | {fate: status == fate for fate in ("refunded", "cancelled")}
+    sums = (
+        total(F.when(holds, line_value())).alias(f"{fate}_revenue") for fate, holds in fates.items()
+    )
     refunded = F.col("refunded_revenue")
     per_sku = items.join(orders, "order_id").groupBy("sku").agg(*sums)
     return per_sku.withColumn("refund_rate", ratio(refunded, F.col("kept_revenue") + refunded))

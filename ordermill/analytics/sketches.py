@@ -52,5 +52,6 @@ def order_value_quantiles(
             F.percentile_approx("revenue", fractions, _QUANTILE_ACCURACY).alias("order_value"),
         )
     )
-    listed = months.select("order_month", "orders_count", F.inline(F.arrays_zip("pct", "order_value")))
+    per_percent = F.inline(F.arrays_zip("pct", "order_value"))
+    listed = months.select("order_month", "orders_count", per_percent)
     return listed.select("order_month", "pct", "orders_count", "order_value")

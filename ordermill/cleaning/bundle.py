@@ -71,7 +71,7 @@ def _parent_keys(child: str, parent: TableSpec, cleaned: Mapping[str, DataFrame]
 
 
 def write_outcomes(rows: DataFrame, folder: str) -> DataFrame:
-    """Write labelled rows as ``clean``, ``rejected`` and ``superseded`` outputs; return them all."""
+    """Write labelled rows apart as ``clean``, ``rejected`` and ``superseded``; return them all."""
     outputs = {"clean": is_clean(), "rejected": is_rejected()}
     return write_split(rows, folder, outputs, SUPERSEDED).read()
 

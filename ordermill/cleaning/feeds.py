@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -9,7 +11,7 @@ from pyspark.sql.types import LongType
 from ordermill.model import MONEY, RECORD_NO, STATUS_SYNONYMS, STATUSES
 from ordermill.operators import rules
 from ordermill.operators.outcomes import clean_rows, labelled
-from ordermill.operators.ranking import keep_first
+from ordermill.operators.ranking import first_by, keep_first
 
 # Which of the accounts that share an email is kept.
 SIGNUP_ORDER = ("signup_date", "customer_id", RECORD_NO)
@@ -48,8 +50,8 @@ def clean_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     The orders of a superseded customer are rejected too, not moved to the surviving account.
     """
-    known = clean_rows(customers)
-    return rules.reject_orphans(normalize_orders(orders), known, ["customer_id"], "missing_customer")
+    orders, known = normalize_orders(orders), clean_rows(customers)
+    return rules.reject_orphans(orders, known, ["customer_id"], "missing_customer")
 
 
 def type_measures(items: DataFrame) -> DataFrame:
@@ -72,12 +74,12 @@ def clean_generic(rows: DataFrame) -> DataFrame:
     return labelled(rules.parse_instants(rules.normalize_email(rows), ["created_at", "updated_at"]))
 
 
-def first_per_email(rows: DataFrame) -> DataFrame:
-    """Each normalised email's first row in feed order, with the number of ``dropped_rows``."""
+def first_per_email(rows: DataFrame, order_by: Sequence[str] = (RECORD_NO,)) -> DataFrame:
+    """Each normalised email's first row, by default in feed order, and its ``dropped_rows``."""
     values = F.struct(*(name for name in rows.columns if name != "email"))
     return (
         rules.normalize_email(rows)
         .groupBy("email")
-        .agg(F.min_by(values, RECORD_NO).alias("first"), (F.count("*") - 1).alias("dropped_rows"))
+        .agg(first_by(values, order_by).alias("first"), (F.count("*") - 1).alias("dropped_rows"))
         .select("email", "first.*", "dropped_rows")
     )

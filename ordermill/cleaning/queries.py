@@ -11,7 +11,7 @@ from ordermill.functions.conditions import names_where
 from ordermill.functions.times import utc_date
 from ordermill.model import CUSTOMERS, DELIVERED_AT, RECORD_NO, STATUS_SYNONYMS, STATUSES
 from ordermill.operators import constraints, rules
-from ordermill.operators.outcomes import clean_rows, is_rejected
+from ordermill.operators.outcomes import Split, clean_rows, is_rejected, split
 from ordermill.operators.reshape import stack_tables
 from ordermill.scratch import scratch_folder
 from ordermill.sinks.split import write_split
@@ -107,3 +107,62 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = constraints.conform(Dataset(spark, data_dir)["raw_customers"], CUSTOMERS)
     bad_columns = F.coalesce(F.map_keys(constraints.UNFIT), F.array()).alias("bad_columns")
     return customers.select(RECORD_NO, *CUSTOMERS.column_names, bad_columns)
+
+
+def normalize_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's email as delivered and as it is compared: stripped and in lower case."""
+    customers = Dataset(spark, data_dir)["raw_customers"]
+    emails = customers.select(RECORD_NO, F.col("email").alias("raw_email"), "email")
+    return rules.normalize_email(emails)
+
+
+def validate_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each customer row has a valid email, the rows that deduplication hides included."""
+    customers = Dataset(spark, data_dir)["raw_customers"]
+    return rules.reject_invalid_email(customers.select(RECORD_NO, "customer_id", "email"))
+
+
+def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's signup text beside the UTC date that it stands for."""
+    customers = Dataset(spark, data_dir)["raw_customers"]
+    dates = customers.select(RECORD_NO, F.col("signup_date").alias("raw_text"), "signup_date")
+    return rules.parse_dates(dates, ["signup_date"])
+
+
+def dedup_keep_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest signup of each normalised email, valid or not."""
+    customers = feeds.normalize_customers(Dataset(spark, data_dir)["raw_customers"])
+    return feeds.first_per_email(customers.drop(DELIVERED_AT), feeds.SIGNUP_ORDER)
+
+
+def status_reject(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's normalised status, or its delivered one where that gets the order rejected."""
+    orders = Dataset(spark, data_dir)["raw_orders"].select(RECORD_NO, "order_id", "status")
+    return rules.reject_unknown_terms(orders, "status", STATUSES, STATUS_SYNONYMS)
+
+
+def nonpositive_reject(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items under the strictest policy, which rejects any measure that is not positive."""
+    items = rules.reject_nonpositive(cast_numeric(spark, data_dir), "quantity")
+    return rules.reject_nonpositive(items, "unit_price")
+
+
+def absolute_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items under the most lenient policy, which drops the sign of both measures."""
+    items = rules.repair_sign(cast_numeric(spark, data_dir), "quantity")
+    return rules.repair_sign(items, "unit_price")
+
+
+def _items_by_order(data: Dataset) -> Split:
+    items = data["raw_order_items"].select(RECORD_NO, "order_id", "line_no")
+    return split(rules.reject_orphans(items, data["raw_orders"], ["order_id"], "missing_order"))
+
+
+def referential_keep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item rows whose order was delivered at all, however dirty either is."""
+    return _items_by_order(Dataset(spark, data_dir)).clean
+
+
+def referential_reject(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item rows whose order id is null or was never delivered."""
+    return _items_by_order(Dataset(spark, data_dir)).rejected

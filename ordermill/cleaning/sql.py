@@ -144,3 +144,58 @@ CONFORM_SCHEMA = f"""
                || if(readings.is_active <> '' AND active IS NULL, ['is_active'], []) AS bad_columns
     FROM readings
 """
+
+NORMALIZE_EMAIL = f"""
+    SELECT record_no, email AS raw_email, {folded("email")} AS email FROM raw_customers
+"""
+
+VALIDATE_EMAIL = f"""
+    WITH {CLEANED_FEEDS}
+    SELECT record_no, customer_id, email,
+           if({valid_email("email")}, 'clean', 'invalid_email') AS outcome
+    FROM typed_customers
+"""
+
+PARSE_DATES = f"""
+    SELECT record_no, signup_date AS raw_text, {instant("signup_date")}::DATE AS signup_date
+    FROM raw_customers
+"""
+
+DEDUP_KEEP_EARLIEST = f"""
+    WITH {CLEANED_FEEDS}
+    SELECT email, * EXCLUDE (email, delivered_at, outcome),
+           count(*) OVER (PARTITION BY email) - 1 AS dropped_rows
+    FROM cleaned_customers
+    QUALIFY outcome <> 'superseded'
+"""
+
+STATUS_REJECT = f"""
+    WITH {CLEANED_FEEDS}
+    SELECT record_no, order_id, coalesce(valid_status, status) AS status,
+           if(valid_status IS NULL, 'invalid_status', 'clean') AS outcome
+    FROM typed_orders
+"""
+
+NONPOSITIVE_REJECT = f"""
+    SELECT *, CASE
+        WHEN coalesce(quantity, 0) <= 0 THEN 'invalid_quantity'
+        WHEN coalesce(unit_price, 0) <= 0 THEN 'invalid_unit_price'
+        ELSE 'clean'
+    END AS outcome
+    FROM ({CAST_NUMERIC})
+"""
+
+ABSOLUTE_REPAIR = f"""
+    SELECT record_no, try_cast(abs(quantity::HUGEINT) AS BIGINT) AS quantity,
+           abs(unit_price) AS unit_price
+    FROM ({CAST_NUMERIC})
+"""
+
+REFERENTIAL_KEEP = """
+    SELECT record_no, order_id, line_no FROM raw_order_items SEMI JOIN raw_orders USING (order_id)
+"""
+
+REFERENTIAL_REJECT = """
+    SELECT record_no, order_id, line_no, 'missing_order' AS outcome
+    FROM raw_order_items ANTI JOIN raw_orders USING (order_id)
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -40,17 +40,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermill")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, action) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable[..., None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.add_argument("--target", required=True, help="folder of the warehouse")
-        added.add_argument("--prefix", default="", help="put before the names of its catalog layers")
+        added.add_argument("--prefix", default="", help="prefix for its catalog layers")
         added.set_defaults(action=action)
         return added
 
     command("setup", _setup)
     run = command("run", _run)
     run.add_argument("--manifest", required=True, help="JSON or YAML file that names the sources")
-    run.add_argument("--mode", choices=LOAD_MODES, default="quarantine", help="how to meet conflicts")
+    run.add_argument("--mode", choices=LOAD_MODES, default="quarantine", help="conflict handling")
     run.add_argument("--batch", help="name of this batch; give it again to finish a stopped run")
     command("publish", _publish)
     show = command("show", _show)

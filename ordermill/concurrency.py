@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side, so that a small table does not idle the cluster."""
+"""Running independent Spark jobs side by side, so that a small table does not idle the cluster."""
 
 from __future__ import annotations
 

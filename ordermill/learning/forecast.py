@@ -61,7 +61,9 @@ def _trends(history: DataFrame, factor: Column) -> DataFrame:
     centre, level = mean(exposure * day), mean(amount)
     variance = mean(exposure * day * day) - centre * centre
     slope = (mean(amount * day) - level * centre) / (variance + _TREND_DAMPING_DAYS**2)
-    return history.groupBy("category").agg(centre.alias("centre"), level.alias("level"), slope.alias("slope"))
+    return history.groupBy("category").agg(
+        centre.alias("centre"), level.alias("level"), slope.alias("slope")
+    )
 
 
 def backtest_forecast(orders: DataFrame, items: DataFrame, horizon_days: int = 28) -> DataFrame:
@@ -69,7 +71,8 @@ def backtest_forecast(orders: DataFrame, items: DataFrame, horizon_days: int = 2
     start = F.date_sub(last_date(orders), horizon_days - 1)
     day = F.datediff(utc_date(F.col("order_ts")), start).alias("day")
     lines = sold_lines(orders, items).where(F.isnotnull("category"))
-    daily = materialize(lines.groupBy("category", day).agg(total(line_value()).alias("revenue")), "daily")
+    revenue = total(line_value()).alias("revenue")
+    daily = materialize(lines.groupBy("category", day).agg(revenue), "daily")
 
     history = _training_days(daily)
     factor = _weekday_factor(history)

@@ -19,7 +19,8 @@ _PRIOR_WEIGHT = 8
 
 
 def _smoothed_rate(losses: Column, observed: Column, overall: float) -> Column:
-    return (F.zeroifnull(losses) + _PRIOR_WEIGHT * overall) / (F.zeroifnull(observed) + _PRIOR_WEIGHT)
+    weight = F.zeroifnull(observed) + _PRIOR_WEIGHT
+    return (F.zeroifnull(losses) + _PRIOR_WEIGHT * overall) / weight
 
 
 def _log_odds(rate: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The models, trained on a dataset folder. Those with a hold-out also write and log their quality."""
+"""The models, trained on a dataset folder. The scoring ones also write and log their quality."""
 
 from __future__ import annotations
 

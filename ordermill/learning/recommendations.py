@@ -9,7 +9,7 @@ are never paired with the whole catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.analytics.sales import sold_lines
@@ -30,7 +30,10 @@ _PLACES_PER_ROW = 4096
 
 
 def purchases(orders: DataFrame, items: DataFrame, held_out_days: int = 60) -> DataFrame:
-    """Each customer and sku sold, and whether that was in ``training``, ``held_out`` or both."""
+    """Each customer and sku sold, and whether that was in ``training``, ``held_out`` or both.
+
+    The category is kept as a hash, which makes a missing one a category like any other.
+    """
     recent = days_before_last(orders) < held_out_days
     pairs = (
         sold_lines(orders, items)
@@ -46,16 +49,13 @@ def purchases(orders: DataFrame, items: DataFrame, held_out_days: int = 60) -> D
 
 def _products(training: DataFrame) -> DataFrame:
     """Each sku's buyers, its usual category, and that category's ``share`` of all purchases."""
-    products = (
-        training.groupBy("sku", "category")
-        .count()
-        .groupBy("sku")
-        .agg(F.sum("count").alias("buyers"), F.max(F.struct("count", "category"))["category"].alias("category"))
-    )
-    products = materialize(products, "products")
+    usual = F.max(F.struct("count", "category"))["category"].alias("category")
+    votes = training.groupBy("sku", "category").count()
+    products = materialize(votes.groupBy("sku").agg(F.sum("count").alias("buyers"), usual), "skus")
     everything = products.agg(F.sum("buyers")).scalar()
-    categories = products.groupBy("category").agg(F.sum("buyers").alias("share"))
-    return lookup(products, categories.withColumn("share", F.col("share") / everything), ["category"])
+    categories = products.groupBy("category").agg(F.sum("buyers").alias("purchases"))
+    shares = categories.select("category", (F.col("purchases") / everything).alias("share"))
+    return lookup(products, shares, ["category"])
 
 
 def _tastes(training: DataFrame, products: DataFrame) -> DataFrame:
@@ -71,16 +71,16 @@ def _tastes(training: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _fit_prior_strength(tastes: DataFrame) -> float:
-    """The strength under which each purchase's category is likeliest, given the customer's others."""
+    """The strength that best predicts each purchase's category from the customer's other ones."""
     totals = tastes.where("whole_shop").select("customer_id", F.col("owned").alias("all_owned"))
     rows = tastes.where(~F.col("whole_shop")).join(totals, "customer_id")
     owned, others = F.col("owned"), F.col("all_owned") - 1
-    likelihoods = rows.agg(
-        *(
-            F.zeroifnull(F.sum(owned * F.log((owned - 1 + strength * F.col("share")) / (others + strength))))
-            for strength in _PRIOR_STRENGTHS
-        )
-    ).first()
+
+    def likelihood(strength: float) -> Column:
+        chance = (owned - 1 + strength * F.col("share")) / (others + strength)
+        return F.zeroifnull(F.sum(owned * F.log(chance)))
+
+    likelihoods = rows.agg(*map(likelihood, _PRIOR_STRENGTHS)).first()
     return max(zip(likelihoods, _PRIOR_STRENGTHS))[1]
 
 

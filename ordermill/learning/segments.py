@@ -18,7 +18,7 @@ _LEAST_SPREAD = 1e-12
 
 
 def _coordinates(buyers: DataFrame) -> list[Column]:
-    """Z-scores of the measures that vary, as logarithms so that huge accounts do not set the scale."""
+    """Z-scores of the measures that vary, as logarithms lest huge accounts set the scale."""
     logs = [F.log1p(name) for name in _MEASURES]
     moments = buyers.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
     return [

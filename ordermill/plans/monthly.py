@@ -49,7 +49,9 @@ def _delivered_in(month: date) -> Column:
     return (F.col(DELIVERED_AT) >= F.lit(start)) & (F.col(DELIVERED_AT) < F.lit(end))
 
 
-def _load_month(warehouse: Warehouse, feeds: Mapping[str, DataFrame], month: date, batch: str) -> None:
+def _load_month(
+    warehouse: Warehouse, feeds: Mapping[str, DataFrame], month: date, batch: str
+) -> None:
     for table, rows in warehouse.in_load_order(feeds).items():
         parents = landed_parents(warehouse, table)
         cleaned = clean_table(rows.where(_delivered_in(month)), table, parents)

@@ -22,7 +22,8 @@ def daily_table(store: Store) -> BatchTable:
 def latest_statuses(order_feed: DataFrame) -> DataFrame:
     """``new_status`` per order id: the valid status that the feed delivered last."""
     valid = clean_rows(normalize_orders(order_feed)).where(F.isnotnull("order_id"))
-    return newest(valid, ["order_id"], RECORD_NO).select("order_id", F.col("status").alias("new_status"))
+    latest = newest(valid, ["order_id"], RECORD_NO)
+    return latest.select("order_id", F.col("status").alias("new_status"))
 
 
 def refresh_daily_table(
@@ -46,7 +47,8 @@ def refresh_daily_table(
         "status", F.coalesce("new_status", "status")
     )
     before = table.read()
-    table.replace(before.join(dates, "date", "left_anti").unionByName(daily_metrics(updated, their_items)))
+    untouched = before.join(dates, "date", "left_anti")
+    table.replace(untouched.unionByName(daily_metrics(updated, their_items)))
 
     figures = F.struct("orders_count", "total_revenue")
     compared = table.read().join(before.select("date", figures.alias("before")), "date", "left")

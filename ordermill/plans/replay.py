@@ -37,7 +37,7 @@ def replay_rejects(warehouse: Warehouse, customers: DataFrame, batch: str) -> di
 
 
 def replay_report(warehouse: Warehouse, batch: str) -> DataFrame:
-    """Each order record that the latest replay tried: whether it came back, and with how many items."""
+    """Each order record that the latest replay tried: if it came back, and with how many items."""
     record = (RECORD_NO, "order_id", "customer_id")
     still_rejected = warehouse.rejects(ORDERS).read().where(F.col(OUTCOME) == "missing_customer")
     retried = warehouse.recovered(ORDERS).read(batch).unionByName(still_rejected)
@@ -48,5 +48,5 @@ def replay_report(warehouse: Warehouse, batch: str) -> DataFrame:
         .groupBy("order_id")
         .agg(F.count_distinct(RECORD_NO).alias("items"))
     )
-    items = F.coalesce(F.when(F.col("recovered"), F.col("items")), F.lit(0)).alias("recovered_items")
+    items = F.zeroifnull(F.when(F.col("recovered"), F.col("items"))).alias("recovered_items")
     return lookup(records, item_counts, ["order_id"]).select(*record, "recovered", items)

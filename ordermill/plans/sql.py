@@ -161,7 +161,9 @@ def _merged(table: TableSpec, target: str, changes: str) -> str:
     same = " AND ".join(f"n.{name} IS NOT DISTINCT FROM t.{name}" for name in table.column_names)
     return f"""
         SELECT n.*, CASE
-            WHEN t.{table.key[0]} IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated'
+            WHEN t.{table.key[0]} IS NULL THEN 'inserted'
+            WHEN {same} THEN 'unchanged'
+            ELSE 'updated'
         END AS merge_result
         FROM (SELECT {columns} FROM {changes}) n LEFT JOIN {target} t USING ({key})
         UNION ALL

@@ -110,7 +110,9 @@ def load_strict(
         staged = for_each_table(brought, lambda table, rows: write_report(rows, folders[table]))
         landed = {table: warehouse.landing(table).read() for table in warehouse.tables}
         known = landed | {table: union_all([landed[table], staged[table]]) for table in staged}
-        audits = for_each_table(staged, lambda table, rows: _audit(rows, table, landed[table], known))
+        audits = for_each_table(
+            staged, lambda table, rows: _audit(rows, table, landed[table], known)
+        )
 
         for table, audit in audits.items():
             landing = warehouse.landing(table)

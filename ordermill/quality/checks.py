@@ -76,7 +76,10 @@ def _collisions(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> D
     counts = (
         keys.dropna(subset=columns)
         .groupBy(*columns)
-        .agg(F.count("*").alias("batch_rows"), F.count_distinct(RECORD_NO).alias("distinct_records"))
+        .agg(
+            F.count("*").alias("batch_rows"),
+            F.count_distinct(RECORD_NO).alias("distinct_records"),
+        )
     )
     key_text = F.concat_ws(":", *columns).alias("key_text")
     return (

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from ordermill.analytics.sales import line_value, order_totals, total
 from ordermill.cleaning.feeds import normalize_orders
-from ordermill.functions.times import MICROS_PER_SECOND, micros_apart, seconds_apart
+from ordermill.functions.times import (
+    MICROS_PER_SECOND,
+    SECONDS_PER_DAY,
+    micros_apart,
+    seconds_apart,
+)
 from ordermill.model import DELIVERED_AT, RECORD_NO
 from ordermill.operators.ordered import order_groups
 from ordermill.operators.outcomes import clean_rows
+from ordermill.operators.rules import parse_instants
 
 
 def unreconciled_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Orders without lines, without a stated total, or whose total is not the sum of their lines."""
+    """Orders without lines, without a stated total, or whose total is not their lines' sum."""
     stated, summed = F.col("total_amount"), F.col("revenue")
     issue = (
         F.when(summed.isNull(), "no_lines")
@@ -32,6 +38,22 @@ def unreconciled_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     return compared.where(F.isnotnull("issue"))
 
 
+def implausible_times(order_feed: DataFrame, max_age_days: int = 730) -> DataFrame:
+    """Order records whose time is readable but lies after their delivery, or long before it.
+
+    Such times pass every constraint and would put revenue on dates like 1970 or 2099.
+    """
+    age = F.col("age_seconds")
+    issue = F.when(age < 0, "after_delivery").when(age > max_age_days * SECONDS_PER_DAY, "too_old")
+    return (
+        parse_instants(order_feed, ["order_ts"])
+        .withColumn("age_seconds", seconds_apart(F.col("order_ts"), F.col(DELIVERED_AT)))
+        .select(RECORD_NO, "order_id", "order_ts", DELIVERED_AT, age, issue.alias("issue"))
+        .where(F.isnotnull("issue"))
+        .distinct()
+    )
+
+
 def status_history(order_feed: DataFrame) -> DataFrame:
     """The periods during which each order had one status, from its deliveries in feed order.
 
@@ -77,8 +99,9 @@ def double_submissions(orders: DataFrame, items: DataFrame, within_seconds: int
         total(line_value()).alias("basket_value"), F.concat_ws(":", *hash_sums).alias("fingerprint")
     )
     placed = orders.select("order_id", "customer_id", "order_ts").join(baskets, "order_id")
+    same_basket = ["customer_id", "basket_value", "fingerprint"]
     sequenced = (
-        order_groups(placed, ["customer_id", "basket_value", "fingerprint"], ["order_ts", "order_id"])
+        order_groups(placed, same_basket, ["order_ts", "order_id"])
         .with_previous("previous", ["order_id", "order_ts"])
         .rows()
     )

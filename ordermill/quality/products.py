@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.analytics.sales import line_value, total
 from ordermill.functions.numbers import ratio
+from ordermill.functions.text import fold
 from ordermill.operators.joins import lookup
 from ordermill.operators.ordered import order_groups
+from ordermill.scratch import materialize
 
 
 def median_prices(items: DataFrame) -> DataFrame:
@@ -56,3 +59,22 @@ def category_repairs(items: DataFrame) -> DataFrame:
         .where(category.isNull() | (category != F.col("usual_category")))
         .select("order_id", "line_no", "sku", "category", "usual_category", "agreement")
     )
+
+
+def sku_variants(items: DataFrame) -> DataFrame:
+    """Skus that differ from a more frequent spelling only in case or padding, and their revenue.
+
+    The reports compare skus exactly, so that revenue is missing from ``usual_sku`` there.
+    """
+    spellings = (
+        items.groupBy("sku")
+        .agg(F.count("*").alias("line_count"), total(line_value()).alias("revenue"))
+        .withColumn("product", fold(F.col("sku")))
+    )
+    spellings = materialize(spellings, "spellings")
+    most_frequent = F.min(F.struct(-F.col("line_count"), "sku"))["sku"].alias("usual_sku")
+    return (
+        lookup(spellings, spellings.groupBy("product").agg(most_frequent), ["product"])
+        .where(F.col("sku") != F.col("usual_sku"))
+        .select("sku", "usual_sku", "line_count", "revenue")
+    )

@@ -27,8 +27,8 @@ def _outcomes(data: Dataset) -> dict[str, DataFrame]:
     def keep(name: str, rows: DataFrame) -> DataFrame:
         if name == "order_items":
             return rows
-        needed = (RECORD_NO, DELIVERED_AT, "customer_id", "order_id", OUTCOME)
-        return materialize(rows.select([column for column in needed if column in rows.columns]), name)
+        needed = {RECORD_NO, DELIVERED_AT, "customer_id", "order_id", OUTCOME}
+        return materialize(rows.select(sorted(needed.intersection(rows.columns))), name)
 
     return clean_bundle(data.feeds(), keep)
 
@@ -62,7 +62,9 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     raw, stored = data.feeds(), data.stored()
     missing = {
-        table.name: checks.missing_parents(raw[table.name], *parent.key, raw[parent.name], stored[parent.name])
+        table.name: checks.missing_parents(
+            raw[table.name], *parent.key, raw[parent.name], stored[parent.name]
+        )
         for table in TABLES
         if (parent := table.parent)
     }
@@ -166,3 +168,18 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed category for stored lines where it is missing or unusual."""
     return products.category_repairs(Dataset(spark, data_dir)["stored_order_items"])
+
+
+def sku_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored skus that are another one in different case or padding, and the revenue they hide."""
+    return products.sku_variants(Dataset(spark, data_dir)["stored_order_items"])
+
+
+def implausible_order_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed orders dated after their own delivery, or more than two years before it."""
+    return orders.implausible_times(Dataset(spark, data_dir)["raw_orders"])
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each feed delivered."""
+    return profile.row_counts(Dataset(spark, data_dir).feeds())

@@ -42,7 +42,8 @@ def delivery_quality(cleaned: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("table_name", "delivery_date")
         .agg(F.count("*").alias("rows_processed"), F.count_if(is_rejected()).alias("rows_rejected"))
     )
-    week = Window.partitionBy("table_name").orderBy(F.unix_date("delivery_date")).rangeBetween(-7, -1)
+    by_day = Window.partitionBy("table_name").orderBy(F.unix_date("delivery_date"))
+    week = by_day.rangeBetween(-7, -1)
     rejected, processed = F.col("rows_rejected"), F.col("rows_processed")
     return days.withColumns(
         {

@@ -50,7 +50,8 @@ CHECK_UNIQUE = _UNION.join(
     SELECT '{table}_{label}' AS rule_name, key_text, count(*) AS batch_rows,
            count(DISTINCT record_no) AS distinct_records, bool_or(is_stored) AS already_stored
     FROM (
-        SELECT record_no, {key} AS key_text, {key} IN (SELECT {key} FROM stored_{table}) AS is_stored
+        SELECT record_no, {key} AS key_text,
+               {key} IN (SELECT {key} FROM stored_{table}) AS is_stored
         FROM raw_{table}
     )
     WHERE key_text <> ''
@@ -243,7 +244,8 @@ ORDER_TOTAL_RECONCILIATION = f"""
            END AS issue,
            total_amount, line_count, lines_total, total_amount - lines_total AS difference
     FROM (
-        SELECT order_id, total_amount, count(line_no) AS line_count, sum({LINE_VALUE}) AS lines_total
+        SELECT order_id, total_amount, count(line_no) AS line_count,
+               sum({LINE_VALUE}) AS lines_total
         FROM stored_orders LEFT JOIN stored_order_items USING (order_id)
         GROUP BY ALL
     )
@@ -314,3 +316,27 @@ CATEGORY_REPAIRS = """
     FROM stored_order_items LEFT JOIN usual USING (sku)
     WHERE (category = usual_category) IS NOT TRUE
 """
+
+SKU_SPELLING_VARIANTS = f"""
+    SELECT sku,
+           first(sku) OVER (PARTITION BY {folded("sku")} ORDER BY count(*) DESC, sku) AS usual_sku,
+           count(*) AS line_count, sum({LINE_VALUE}) AS revenue
+    FROM stored_order_items
+    GROUP BY sku
+    QUALIFY sku <> usual_sku
+"""
+
+IMPLAUSIBLE_ORDER_TIMES = f"""
+    WITH {CLEANED_FEEDS}
+    SELECT *, floor(epoch(delivered_at - order_ts))::BIGINT AS age_seconds,
+           if(order_ts > delivered_at, 'after_delivery', 'too_old') AS issue
+    FROM (
+        SELECT DISTINCT record_no, order_id, order_ts, {utc("delivered_at")} AS delivered_at
+        FROM typed_orders
+    )
+    WHERE age_seconds NOT BETWEEN 0 AND 730 * 86400
+"""
+
+ROW_COUNTS = _UNION.join(
+    f"SELECT '{table}' AS table_name, count(*) AS row_count FROM raw_{table}" for table in _REQUIRED
+)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from uuid import uuid4
 
@@ -26,6 +27,7 @@ from ordermill.sinks.split import write_filled_outputs
 
 _BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 _VERSION_NAME = re.compile(r"v\d{9}")
+_BASE = "base-"
 
 
 def new_batch_name() -> str:
@@ -162,36 +164,32 @@ class BatchTable:
         return f"{self.path}/v{number:09d}"
 
 
+@dataclass(frozen=True)
 class KeyedTable:
-    """A table with one current row per key, whose updates cost no more than their own size.
+    """A table with one current row per key, whose updates cost little more than their own size.
 
-    Updates are appended to ``log``, and reading keeps the highest ``version`` of each key. The log
-    is compacted only once the updates amount to a fair part of it, so a large table is not
-    rewritten for every small batch.
+    Updates are appended to ``log``, and reading keeps the highest ``version`` of each key. They are
+    merged into the base rows only once they amount to ``merge_at`` of their size, so a large table
+    is not rewritten for every small batch.
     """
 
-    def __init__(
-        self,
-        log: BatchTable,
-        keys: Sequence[str],
-        version: str,
-        check_every: int = 32,
-        compact_at: float = 0.25,
-    ):
-        self.log = log
-        self.keys = keys
-        self.version = version
-        self.check_every = check_every
-        self.compact_at = compact_at
+    log: BatchTable
+    keys: Sequence[str]
+    version: str
+    merge_at: float = 0.25
 
-    def read(self) -> DataFrame:
-        return newest(self.log.read(), self.keys, self.version)
+    def begin_with(self, rows: DataFrame) -> None:
+        """Write the first base rows, one per key. Later calls do nothing."""
+        if not self.log.batches():
+            self.log.append(rows, f"{_BASE}initial")
 
-    def compact_if_due(self) -> None:
-        batches = self.log.batches()
-        if not batches or len(batches) % self.check_every:
-            return
-        location = self.log.location()
-        *updates, base = sorted(self.log.store.files.size(f"{location}/{name}") for name in batches)
-        if sum(updates) >= self.compact_at * base:
-            self.log.replace(self.read())
+    def read(self) -> DataFrame:
+        rows = self.log.read()
+        merged = all(file.split("/")[-2].startswith(_BASE) for file in rows.inputFiles())
+        return rows if merged else newest(rows, self.keys, self.version)
+
+    def merge_if_due(self) -> None:
+        location, batches, size = self.log.location(), self.log.batches(), self.log.store.files.size
+        base = sum(size(f"{location}/{name}") for name in batches if name.startswith(_BASE))
+        if len(batches) > 1 and size(location) - base >= self.merge_at * base:
+            self.log.replace(self.read(), _BASE + new_batch_name())

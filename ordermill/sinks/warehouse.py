@@ -81,7 +81,7 @@ class LandingTable(BatchTable):
         details = spark.sql(f"DESCRIBE TABLE EXTENDED {self.catalog_name} AS JSON").first()[0]
         registered = self.store.files.qualified(json.loads(details)["location"])
         if registered.rpartition("/")[0] != self.path:
-            raise ValueError(f"{self.catalog_name} already stands for {registered}, not {self.path}")
+            raise ValueError(f"{self.catalog_name} already stands for {registered}; use a prefix")
         location = self.location()
         if registered != location:
             spark.sql(f"ALTER TABLE {self.catalog_name} SET LOCATION {_sql_text(location)}")

@@ -68,14 +68,15 @@ CSV_INFER_TYPES = f"""
         ELSE 'text'
     END AS inferred_type
     FROM (
-        SELECT file_id, unnest({CUSTOMERS.column_names}) AS column_name, unnest([{_COLUMNS}]) AS cell
+        SELECT file_id, unnest({CUSTOMERS.column_names}) AS column_name,
+               unnest([{_COLUMNS}]) AS cell
         FROM csv_records
         WHERE NOT malformed
     )
     GROUP BY file_id, column_name
 """
 
-# DuckDB's parser also accepts trailing commas, NaN and Infinity, so those are looked for separately.
+# DuckDB's parser also accepts trailing commas, NaN and Infinity, so those are searched for too.
 _OUTSIDE_STRINGS = r"""regexp_replace(line_text, '"(?:[^"\\]|\\.)*"', '0', 'g')"""
 _EXTENSIONS = r"(?i),\s*[\]}]|nan|inf"
 

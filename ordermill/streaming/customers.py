@@ -32,7 +32,8 @@ class CurrentCustomers(StreamJob):
         self.customers = KeyedTable(self.store.table("customers", _SCHEMA), ["email"], "rows_seen")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        kept = first_by(F.struct(RECORD_NO, "customer_id", "full_name", "signup_date"), SIGNUP_ORDER)
+        values = F.struct(RECORD_NO, "customer_id", "full_name", "signup_date")
+        kept = first_by(values, SIGNUP_ORDER)
         return (
             normalize_customers(stream)
             .where(is_email(F.col("email")))
@@ -44,7 +45,7 @@ class CurrentCustomers(StreamJob):
     def write(self, rows: DataFrame, batch: str) -> None:
         if not is_replay(rows, self.customers.log, batch):
             self.customers.log.append(rows, batch)
-            self.customers.compact_if_due()
+            self.customers.merge_if_due()
 
     def read(self) -> DataFrame:
         return self.customers.read()

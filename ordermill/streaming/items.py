@@ -34,7 +34,8 @@ class ItemFaultCounts(StreamJob):
         self.length = length
         self.slide = slide
         flags = ", ".join(f"{name} boolean" for name in _FAULTS)
-        self.log = self.store.table("records", f"record_no bigint, delivered_at timestamp, copies bigint, {flags}")
+        record = f"record_no bigint, delivered_at timestamp, copies bigint, {flags}"
+        self.log = self.store.table("records", record)
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         self.windows = self.store.table("fault_counts", f"window_start timestamp, {counts}")
 
@@ -95,14 +96,15 @@ class ItemOrderMatcher(StreamJob):
         new = arrived.join(earlier, ["feed", RECORD_NO], "left_anti")
 
         of_new_items = self._pairs(new, earlier.unionByName(new), "left")
-        of_new_orders = self._pairs(earlier, new, "inner")
+        pairs = of_new_items.unionByName(self._pairs(earlier, new, "inner"))
         alone = {self.unmatched: F.isnull("order_record_no")}
-        self.store.route(of_new_items.unionByName(of_new_orders), batch, alone, otherwise=self.matched)
+        self.store.route(pairs, batch, alone, otherwise=self.matched)
 
     def read(self) -> DataFrame:
         """All pairs, and one row without an order for each item that is still unmatched."""
         matched = self.matched.read()
-        waiting = self.unmatched.read().join(matched.select("item_record_no").distinct(), "item_record_no", "left_anti")
+        partnered = matched.select("item_record_no").distinct()
+        waiting = self.unmatched.read().join(partnered, "item_record_no", "left_anti")
         return matched.unionByName(waiting)
 
     def _pairs(self, item_side: DataFrame, order_side: DataFrame, how: str) -> DataFrame:
@@ -129,4 +131,5 @@ class ItemOrderMatcher(StreamJob):
             F.abs(micros_apart(*times)) <= width,
         ]
         wait = seconds_apart(*times).alias("wait_seconds")
-        return items.join(orders, matches, how).select("item_record_no", "order_record_no", "order_id", wait)
+        pairs = items.join(orders, matches, how)
+        return pairs.select("item_record_no", "order_record_no", "order_id", wait)

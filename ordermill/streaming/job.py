@@ -62,7 +62,7 @@ class StreamJob(ABC):
 
 
 def is_replay(rows: DataFrame, table: BatchTable, batch: str) -> bool:
-    """Whether ``table`` has the batch. A stateful batch is run anyway, so that its state is saved."""
+    """Whether ``table`` has the batch. If so, ``rows`` still run, so that their state is saved."""
     if not table.has(batch):
         return False
     rows.write.format("noop").mode("append").save()

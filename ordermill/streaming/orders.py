@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
-from ordermill.cleaning.feeds import clean_orders, normalize_orders
+from ordermill.cleaning.feeds import normalize_orders
 from ordermill.functions.conditions import any_of
-from ordermill.model import DELIVERED_AT, ORDERS, RECORD_NO
+from ordermill.model import CUSTOMERS, DELIVERED_AT, ORDERS, RECORD_NO
 from ordermill.operators.outcomes import CLEAN, OUTCOME, is_rejected, reject
+from ordermill.operators.rules import reject_orphans
 from ordermill.sinks.tables import KeyedTable
 from ordermill.sources.json_lines import parse_json_lines
 from ordermill.streaming.job import StreamJob
 
 
 class OrderIntake(StreamJob):
-    """Parses and cleans order JSON lines, and appends clean orders and rejects to two tables."""
+    """Parses and cleans order JSON lines, and appends clean orders and rejects to two tables.
+
+    ``customers`` is a static table with one row per known customer.
+    """
 
     def __init__(self, spark: SparkSession, target: str, customers: DataFrame):
         super().__init__(spark, target)
@@ -26,10 +30,12 @@ class OrderIntake(StreamJob):
         self.rejects = self.store.table("rejects", f"{columns}, outcome string, line_text string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return reject(parse_json_lines(stream), F.col("malformed"), "malformed").drop("malformed")
+        parsed = reject(parse_json_lines(stream), F.col("malformed"), "malformed")
+        return normalize_orders(parsed.drop("malformed"))
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        cleaned = clean_orders(rows, self.customers)
+        key = CUSTOMERS.key
+        cleaned = reject_orphans(rows, self.customers, key, "missing_customer", unique=True)
         cleaned = cleaned.withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
         self.store.route(cleaned, batch, {self.rejects: is_rejected()}, otherwise=self.orders)
 
@@ -54,7 +60,7 @@ class CurrentOrders(StreamJob):
 
     def begin_with(self, orders: DataFrame) -> CurrentOrders:
         """Put earlier orders into the table, once. Any version from the feed replaces them."""
-        self.orders.log.append(orders.withColumn(RECORD_NO, F.lit(None)), "initial")
+        self.orders.begin_with(orders.withColumn(RECORD_NO, F.lit(None)))
         return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -63,7 +69,7 @@ class CurrentOrders(StreamJob):
 
     def write(self, rows: DataFrame, batch: str) -> None:
         self.store.route(rows, batch, {self.quarantine: is_rejected()}, otherwise=self.orders.log)
-        self.orders.compact_if_due()
+        self.orders.merge_if_due()
 
     def read(self) -> DataFrame:
         return self.orders.read()

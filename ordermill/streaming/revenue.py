@@ -13,7 +13,10 @@ from ordermill.operators.ranking import newest, top_per_group
 from ordermill.streaming.history import overlapping
 from ordermill.streaming.job import StreamJob, is_replay
 
-_RANKING_SCHEMA = "week_start date, sku_rank int, sku string, units_sold bigint, revenue decimal(38,2)"
+_PARTS_SCHEMA = "order_id bigint, date date, total_revenue decimal(38,2)"
+_RANKING_SCHEMA = (
+    "week_start date, sku_rank int, sku string, units_sold bigint, revenue decimal(38,2)"
+)
 
 
 class DailyMetrics(StreamJob):
@@ -26,12 +29,12 @@ class DailyMetrics(StreamJob):
     def __init__(self, spark: SparkSession, target: str, orders: DataFrame):
         super().__init__(spark, target)
         self.orders = orders
-        self.log = self.store.table("order_parts", "order_id bigint, date date, total_revenue decimal(38,2)")
+        self.log = self.store.table("order_parts", _PARTS_SCHEMA)
         self.daily = self.store.table("daily_metrics", DAILY_SCHEMA)
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        date, revenue = utc_date(F.col("order_ts")), F.col("revenue")
-        self.log.append(sales(self.orders, rows).withColumns({"date": date, "total_revenue": revenue}), batch)
+        dated = sales(self.orders, rows).withColumn("date", utc_date(F.col("order_ts")))
+        self.log.append(dated.withColumnRenamed("revenue", "total_revenue"), batch)
         parts = self.log.read(batch)
         earlier = overlapping(self.log.read_before(batch), parts, "order_id")
         additions = flag_matches(parts, earlier, ["order_id"], "counted").select(
@@ -79,7 +82,8 @@ class WeeklyTopSkus(StreamJob):
             return
         known = self.ranking.read().drop("sku_rank").unionByName(rows)
         contenders = newest(known, ["week_start", "sku"], "units_sold")
-        best = top_per_group(contenders, ["week_start"], best_seller_order(), self.count, "sku_rank")
+        order = best_seller_order()
+        best = top_per_group(contenders, ["week_start"], order, self.count, "sku_rank")
         self.ranking.replace(best, batch)
 
     def read(self) -> DataFrame:

@@ -36,6 +36,7 @@ ODD_STATUSES = (None, "", "lost", " Complete ", "PROCESSING", "Refunded\t")
 ODD_CODES = (None, "", "  ", "na", "NA ", " NA", "EURO", "ÄÖ")
 ODD_BOOLEANS = (None, "", " ", "o", "OFF", " y ", "fal", "1", "maybe")
 SKUS = ("A-1", "A-1", "A-1", "a-1", "A-1 ", "B-2", "C-3", "É-4", "\U0001f4e6", "Ａ")
+BORDERLINE_PRICES = ("0", "1.24", "1.25", "31.25", "31.26")
 CATEGORIES = (None, "", "Tools, Fixings", "Garden", "Garden", "garden")
 
 CSV_HEADERS = (
@@ -81,7 +82,8 @@ class _Draws(Random):
         return self.id(130), self.id(50), self.time(), status, amount, currency
 
     def item(self):
-        sku, category = self.mostly(self.choice(SKUS), (None, "", " "), 0.1), self.choice(CATEGORIES)
+        sku = self.mostly(self.choice(SKUS), (None, "", " "), 0.1)
+        category = self.choice(CATEGORIES)
         quantity, price = self.mostly("2", ODD_NUMBERS, 0.3), self.mostly("6.25", ODD_NUMBERS, 0.3)
         return self.id(140), self.id(4), sku, quantity, price, category
 
@@ -108,7 +110,7 @@ def _stored_tables(draw: _Draws) -> dict[str, list[tuple]]:
         if number % 5:
             placed = datetime(2025, 1, 1) + timedelta(days=draw.randint(0, 120), seconds=-60)
             customer = draw.mostly(draw.randint(1, 25), (1,))
-            prices = [draw.mostly("6.25", ("0", "1.24", "1.25", "31.25", "31.26")) for _ in range(6)]
+            prices = [draw.mostly("6.25", BORDERLINE_PRICES) for _ in range(6)]
             basket = [(draw.choice(SKUS), draw.randint(1, 3), Decimal(price)) for price in prices]
             del basket[draw.randint(0, 6) :]
         else:
@@ -138,7 +140,7 @@ def _delivered_lines(draw: _Draws) -> dict[str, list[tuple]]:
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
     draw = _Draws(seed)
     tickets = [
-        (draw.id(9), draw.email(), draw.time(), draw.choice(ODD_TIMES), "refund", draw.choice(NAMES))
+        (draw.id(9), draw.email(), draw.time(), draw.choice(ODD_TIMES), "help", draw.choice(NAMES))
         for _ in range(30)
     ]
     return {

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from ordermill import cli
-from ordermill.model import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES
+from ordermill.model import CUSTOMERS, ORDER_ITEMS, ORDERS
 from ordermill.plans.batch_run import StageFailed, run_batch
 from ordermill.plans.views import read_view
 from tests.support import rows_of, values_of
@@ -73,11 +73,12 @@ def test_files_become_views(spark, manifest, warehouse, mode):
     times = values_of(warehouse.landing(ORDERS).read(), "order_ts")
     assert min(times) == datetime(2025, 4, 30, 22, 30)
     assert values_of(warehouse.skipped(CUSTOMERS).read(), "customer_id") == [2]
-    assert [sorted(values_of(warehouse.rejects(table).read(), "outcome")) for table in TABLES] == [
-        ["invalid_email"],
-        ["invalid_status", "missing_customer"],
-        ["invalid_quantity", "missing_order", "missing_order"],
-    ]
+    assert sorted(values_of(warehouse.rejects(ORDERS).read(), "order_id")) == [14, 15]
+    assert report.rows_set_aside == {
+        "customers": {"invalid_email": 1, "superseded": 1},
+        "orders": {"invalid_status": 1, "missing_customer": 1},
+        "order_items": {"invalid_quantity": 1, "missing_order": 2},
+    }
     tickets = spark.read.parquet(f"{warehouse.root}/other/tickets", recursiveFileLookup=True)
     assert rows_of(tickets) == [("ida@shop.test", datetime(2025, 6, 1))]
 

@@ -75,7 +75,8 @@ def test_synonyms_are_followed_one_step_and_rejects_keep_their_text(spark):
 def test_without_allowed_terms_everything_passes(spark):
     rows = frame(spark, "state string", [(" A ",), ("Z",), (None,)])
     expected = [("b",), ("z",), (None,)]
-    assert rows_of(clean_rows(rules.reject_unknown_terms(rows, "state", [], {"a": "b"}))) == expected
+    labelled = rules.reject_unknown_terms(rows, "state", [], {"a": "b"})
+    assert rows_of(clean_rows(labelled)) == expected
     assert rows_of(rules.default_unknown_terms(rows, "state", [], "?", {"a": "b"})) == expected
 
 
@@ -123,13 +124,15 @@ def test_conform_binds_by_name_and_keeps_the_text_that_does_not_fit(spark):
 def test_without_signup_dates_feed_order_picks_the_customer(odd):
     customers = odd["raw_customers"].drop("signup_date")
     kept = feeds.clean_customers(customers).where("outcome <> 'superseded'")
-    assert bag(kept.select("record_no")) == bag(feeds.first_per_email(customers).select("record_no"))
+    first = feeds.first_per_email(customers)
+    assert bag(kept.select("record_no")) == bag(first.select("record_no"))
 
 
 def test_customer_cleaning_ignores_layout_case_and_padding(odd):
     customers = odd["raw_customers"]
     shouted = customers.withColumn("email", F.concat(F.lit("\u2003"), F.upper("email")))
-    assert bag(feeds.clean_customers(shouted.repartition(7))) == bag(feeds.clean_customers(customers))
+    expected = bag(feeds.clean_customers(customers))
+    assert bag(feeds.clean_customers(shouted.repartition(7))) == expected
 
 
 def test_cleaning_clean_rows_changes_nothing(odd):

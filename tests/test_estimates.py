@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
@@ -53,7 +54,7 @@ def test_quantiles_are_order_values_within_half_a_point_of_rank(spark, data_dir)
     sql = f"WITH {STORED_SALES} SELECT {MONTH}, list(revenue) FROM sales GROUP BY ALL"
     months = dict(sql_rows(data_dir, sql))
     found = rows_of(analytics.approx_order_value_quantiles(spark, data_dir))
-    assert sorted(row[:2] for row in found) == [(m, p) for m in sorted(months) for p in (50, 90, 99)]
+    assert sorted(row[:2] for row in found) == list(product(sorted(months), (50, 90, 99)))
     for month, percent, count, value in found:
         values = months[month]
         assert count == len(values) and value in values
@@ -63,7 +64,8 @@ def test_quantiles_are_order_values_within_half_a_point_of_rank(spark, data_dir)
 
 def test_hot_keys_are_those_with_one_percent(spark, data_dir):
     expected = Counter()
-    for table, name in {"customers": "email", "orders": "customer_id", "order_items": "sku"}.items():
+    columns = {"customers": "email", "orders": "customer_id", "order_items": "sku"}
+    for table, name in columns.items():
         sql = f"""SELECT '{name}', {name}::VARCHAR, sum(count(*)) OVER () AS filled, count(*)
             FROM raw_{table} WHERE {name} IS NOT NULL
             GROUP BY {name} QUALIFY count(*) * 100 >= filled"""
@@ -82,7 +84,8 @@ def test_the_sample_draws_distinct_members_of_each_stratum(spark, data_dir):
     strata, drawn = defaultdict(set), defaultdict(dict)
     for table, record_no, reason, *_ in sql_rows(data_dir, REJECT_CASCADE):
         strata[table, reason].add(record_no)
-    for *stratum, draw_no, size, record_no in rows_of(quality.reject_review_sample(spark, data_dir)):
+    sample = quality.reject_review_sample(spark, data_dir)
+    for *stratum, draw_no, size, record_no in rows_of(sample):
         assert size == len(strata[tuple(stratum)])
         drawn[tuple(stratum)][record_no] = draw_no
     for stratum, members in strata.items():

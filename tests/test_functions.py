@@ -109,8 +109,8 @@ def test_whole_numbers(spark):
 
 
 def test_money(spark):
-    cases = {"1.005": "1.01", "-1.005": "-1.01", "1.00499999999999999999": "1", "12978e-2": "129.78"}
-    cases |= {"9999999999.994": "9999999999.99", "1e-999999999": "0", "0e50": "0"}
+    cases = {"1.005": "1.01", "-1.005": "-1.01", "1.00499999999999999999": "1", "0e50": "0"}
+    cases |= {"9999999999.994": "9999999999.99", "1e-999999999": "0", "12978e-2": "129.78"}
     unreadable = ["9999999999.995", "1e2147483647", "NaN", "Infinity", "1,000", "€5", "1.2.3", None]
     expected = {value: Decimal(amount) for value, amount in cases.items()}
     check(spark, numbers.to_money, expected | dict.fromkeys(unreadable))
@@ -181,7 +181,8 @@ def test_json_validity_agrees_with_python_after_any_single_edit(spark):
     ]
     lines = frame(spark, LINES_SCHEMA, [(1, number, value) for number, value in enumerate(edited)])
     malformed = values_of(parse_json_lines(lines), "malformed")
-    assert [value for value, bad in zip(edited, malformed) if bad == is_standard_object(value)] == []
+    misjudged = [value for value, bad in zip(edited, malformed) if bad == is_standard_object(value)]
+    assert misjudged == []
 
 
 def test_json_numbers_keep_all_their_digits(spark):
@@ -191,7 +192,7 @@ def test_json_numbers_keep_all_their_digits(spark):
 
 
 def test_json_types_tell_strings_from_what_they_spell(spark):
-    line = '{"a": "1", "b": 1e999, "c": "true", "": {"k": 1, "k": 2}, "a": [], "n": null, "t": true}'
+    line = '{"a":"1", "b":1e999, "c":"true", "":{"k":1, "k":2}, "a":[], "n":null, "t":true}'
     (types,) = apply(spark, json_text.key_types, [line])
     expected = {"a": "array", "b": "number", "c": "string", "": "object", "n": "null"}
     assert dict(types) == expected | {"t": "boolean"}

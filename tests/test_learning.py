@@ -32,8 +32,9 @@ def area_under_roc(rows):
 def test_loss_risk_ranks_better_than_category_rates(spark, medium_dir):
     baseline = sql_rows(
         medium_dir,
-        f"""WITH {STORED_SALES}, training AS (SELECT *, ({LOST})::INT AS lost FROM all_lines
-            WHERE {AGE} >= 60), rates AS (SELECT category, avg(lost) AS rate FROM training GROUP BY 1)
+        f"""WITH {STORED_SALES},
+        training AS (SELECT *, ({LOST})::INT AS lost FROM all_lines WHERE {AGE} >= 60),
+        rates AS (SELECT category, avg(lost) AS rate FROM training GROUP BY 1)
         SELECT order_id, {LOST}, avg(coalesce(rate, (SELECT avg(lost) FROM training)))
         FROM stored_orders LEFT JOIN stored_order_items line USING (order_id)
         LEFT JOIN rates ON line.category IS NOT DISTINCT FROM rates.category AND line_no IS NOT NULL
@@ -192,7 +193,8 @@ def people_with_second_accounts():
         first, last, signup, country = word(), word(), day(), draw.choice(["DE", "FR", "NA", "US"])
         name, email = f"{first} {last}", f"{first}.{last}@shop.test"
         later = signup + timedelta(days=draw.choice([0, 0, 9, 200]))
-        accounts.append((person, "till@shop.test" if person > 850 else email, name, signup, country))
+        given_email = "till@shop.test" if person > 850 else email
+        accounts.append((person, given_email, name, signup, country))
         if person < 200:
             spelling = draw.choice([name, f"{last}, {first}", name + "x"])
             accounts.append((1000 + person, email.upper(), spelling, later, country))

@@ -44,7 +44,8 @@ def test_keep_first_leaves_one_of_many_copies(spark, descending):
     rows = frame(spark, "key string, rank int", values).repartition(6)
     labelled = keep_first(rows, ["key"], ["rank"], descending=descending)
     best = 3 if descending else 1
-    assert bag(labelled.where("outcome = 'clean'").drop("outcome")) == {("a", best): 1, (None, best): 1}
+    kept = labelled.where("outcome = 'clean'").drop("outcome")
+    assert bag(kept) == {("a", best): 1, (None, best): 1}
     assert bag(labelled.drop("outcome")) == Counter(values)
 
 
@@ -103,7 +104,8 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     hub = [(1500, node) for node in range(1100, 1600)]
     links = frame(spark, "x bigint, y bigint", [*chain, *hub, *hub, (1700, None)])
     expected = {node: (node, 1) for node in range(1800)}
-    expected |= dict.fromkeys(range(1001), (0, 1001)) | dict.fromkeys(range(1100, 1600), (1100, 500))
+    expected |= dict.fromkeys(range(1001), (0, 1001))
+    expected |= dict.fromkeys(range(1100, 1600), (1100, 500))
     found = rows_of(connected_components(spark.range(1800), links))
     assert sorted(found) == [(node, *cluster) for node, cluster in expected.items()]
 
@@ -158,7 +160,10 @@ def test_a_giant_basket_counts_without_being_expanded(spark):
 def test_frequent_sets_agree_with_counting_all_subsets(spark):
     contents = random_baskets(10, [10, 9, 9, 8, 8, 7, *[1, 2, 3, 4, 5] * 6])
     counts = Counter(
-        subset for basket in contents for size in range(2, 11) for subset in combinations(basket, size)
+        subset
+        for basket in contents
+        for size in range(2, 11)
+        for subset in combinations(basket, size)
     )
     expected = {(subset, len(subset), count) for subset, count in counts.items() if count >= 5}
     found = baskets.frequent_sku_sets(entries_of(spark, contents), 2, Fraction(1, 8))

@@ -72,10 +72,14 @@ def test_batch_names_cannot_leave_or_hide_their_folder(spark, store, batch):
         store.table("t", SCHEMA).append(frame(spark, SCHEMA, []), batch)
 
 
-def test_compaction_keeps_the_highest_version_of_each_key(spark, store):
-    table = KeyedTable(store.table("t", SCHEMA), ["id"], "version", check_every=3)
-    for rows in ([(1, None), (2, None)], [(1, 5)], [(1, 4), (3, 1)]):
-        table.log.append(frame(spark, SCHEMA, rows))
-        table.compact_if_due()
-    assert len(table.log.batches()) == 1
-    assert bag(table.log.read()) == bag(table.read()) == {(1, 5): 1, (2, None): 1, (3, 1): 1}
+def test_updates_are_merged_once_they_are_a_fair_part_of_the_table(spark, store):
+    def versions(count, version):
+        return spark.range(count, numPartitions=1).withColumn("version", F.lit(version))
+
+    table = KeyedTable(store.table("t", SCHEMA), ["id"], "version")
+    table.begin_with(versions(9000, None))
+    for count, version, batches in ((1, 5, 2), (2, 4, 3), (6000, 3, 1)):
+        table.log.append(versions(count, version))
+        table.merge_if_due()
+        assert (len(table.log.batches()), table.read().count()) == (batches, 9000)
+    assert bag(table.log.read().select("version")) == {(5,): 1, (4,): 1, (3,): 5998, (None,): 3000}
