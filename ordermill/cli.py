@@ -1,12 +1,14 @@
-"""The command line: ``python -m ordermill setup | run | publish | show``."""
+"""The command line: ``python -m ordermill --help``."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.plans.batch_run import LOAD_MODES, StageFailed, run_batch
 from ordermill.plans.views import VIEWS, publish_views, read_view
@@ -14,59 +16,101 @@ from ordermill.session import build_session
 from ordermill.sinks.warehouse import Warehouse
 from ordermill.sources.manifest import read_manifest
 
+_PACKAGES = ("sources", "cleaning", "plans", "quality", "analytics", "streaming", "learning")
 
-def _setup(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every package's ``queries`` module, by name."""
+    modules = (import_module(f"ordermill.{package}.queries") for package in _PACKAGES)
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _warehouse(arguments: argparse.Namespace) -> Warehouse:
+    return Warehouse(_session(), arguments.target, arguments.prefix)
+
+
+def _setup(arguments: argparse.Namespace) -> None:
     """Create the layers and landing tables where they are absent."""
-    warehouse.set_up()
+    _warehouse(arguments).set_up()
 
 
-def _run(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+def _run(arguments: argparse.Namespace) -> None:
     """Read, clean and load a manifest's files, then publish the views."""
-    run_batch(read_manifest(arguments.manifest), warehouse, arguments.batch, arguments.mode)
+    manifest = read_manifest(arguments.manifest)
+    run_batch(manifest, _warehouse(arguments), arguments.batch, arguments.mode)
 
 
-def _publish(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+def _publish(arguments: argparse.Namespace) -> None:
     """Create or replace the views."""
-    publish_views(warehouse)
+    publish_views(_warehouse(arguments))
 
 
-def _show(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
+def _show(arguments: argparse.Namespace) -> None:
     """Print the first rows of a view."""
+    warehouse = _warehouse(arguments)
     publish_views(warehouse)
-    read_view(warehouse, arguments.view).show(arguments.rows, truncate=False)
+    read_view(warehouse, arguments.view).show(truncate=False)
+
+
+def _list(arguments: argparse.Namespace) -> None:
+    """Name every query and say what it does."""
+    for name, query in all_queries().items():
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _query(arguments: argparse.Namespace) -> None:
+    """Run one query on a dataset folder."""
+    result = all_queries()[arguments.name](_session(), arguments.data)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show()
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ordermill")
     commands = parser.add_subparsers(dest="command", required=True)
+    target = argparse.ArgumentParser(add_help=False)
+    target.add_argument("--target", required=True, help="folder of the warehouse")
+    target.add_argument("--prefix", default="", help="prefix for its catalog layers")
 
-    def command(name: str, action: Callable[..., None]) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        added.add_argument("--target", required=True, help="folder of the warehouse")
-        added.add_argument("--prefix", default="", help="prefix for its catalog layers")
+    def command(action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name, purpose = action.__name__.lstrip("_"), action.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         added.set_defaults(action=action)
         return added
 
-    command("setup", _setup)
-    run = command("run", _run)
+    command(_setup, target)
+    run = command(_run, target)
     run.add_argument("--manifest", required=True, help="JSON or YAML file that names the sources")
     run.add_argument("--mode", choices=LOAD_MODES, default="quarantine", help="conflict handling")
     run.add_argument("--batch", help="name of this batch; give it again to finish a stopped run")
-    command("publish", _publish)
-    show = command("show", _show)
-    show.add_argument("view", choices=VIEWS)
-    show.add_argument("--rows", type=int, default=20)
+    command(_publish, target)
+    command(_show, target).add_argument("view", choices=VIEWS)
+    command(_list)
+    query = command(_query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    query.add_argument("--data", required=True, help="folder with the dataset's Parquet tables")
+    query.add_argument("--output", help="new folder for the result; without it, print some rows")
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit code."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ordermill").setLevel(logging.INFO)
-    warehouse = Warehouse(spark or build_session(), arguments.target, arguments.prefix)
     try:
-        arguments.action(warehouse, arguments)
+        arguments.action(arguments)
     except StageFailed:
         return 1
     return 0

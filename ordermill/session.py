@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# For any session that runs the jobs. They change plans, never results.
 JOB_SETTINGS = {
     # Joins leave hot keys to adaptive execution. By default it declines to split a partition when
     # that costs a later shuffle, the wrong trade once one key holds a third of the rows.
@@ -22,7 +23,7 @@ JOB_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
-# For a session of our own; most of these can only be set before it starts.
+# Only for a session that the library starts: these are fixed at the start, or its owner's choice.
 START_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -30,6 +31,11 @@ START_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state has a row per customer, more than the default store could hold on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

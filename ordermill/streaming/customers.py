@@ -27,7 +27,7 @@ class CurrentCustomers(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str | None):
         super().__init__(spark, target)
         self.customers = KeyedTable(self.store.table("customers", _SCHEMA), ["email"], "rows_seen")
 

@@ -1,31 +1,54 @@
 """Remembering a stream's past in tables instead of executor state.
 
 Without a watermark, Spark would hold every record in its state store for good. A Parquet log is
-far cheaper, and a batch reads only the files whose range of values overlaps its own.
+far cheaper. With an index of the range that each batch covers, a new batch opens only those it
+overlaps, so its cost does not grow with the age of the stream.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
-
-
-def overlapping(
-    history: DataFrame, batch: DataFrame, name: str, margin: timedelta = timedelta()
-) -> DataFrame:
-    """The ``history`` within the range that ``batch`` spans in an id or time column.
-
-    The bounds are fetched first, because only constants reach the files' statistics. ``margin``
-    widens a range of times on both sides.
-    """
-    if not history.inputFiles():
-        return history.limit(0)
-    if not isinstance(batch.schema[name].dataType, TimestampType):
-        return history.where(F.col(name).between(*batch.agg(F.min(name), F.max(name)).first()))
-    first, last = batch.agg(F.unix_micros(F.min(name)), F.unix_micros(F.max(name))).first()
-    slack = margin // timedelta(microseconds=1)
-    low, high = F.lit(first).cast("bigint") - slack, F.lit(last).cast("bigint") + slack
-    return history.where(F.col(name).between(F.timestamp_micros(low), F.timestamp_micros(high)))
+
+from ordermill.operators.reshape import single_row
+from ordermill.sinks.tables import Store
+
+_POSITION = "position"
+
+
+class LoggedBatch(NamedTuple):
+    """A batch as written, the rows of earlier batches in its range, and the ends of that range."""
+
+    rows: DataFrame
+    earlier: DataFrame
+    low: int
+    high: int
+
+
+class History:
+    """An append-only log whose rows have a whole-number ``position``, such as an id or a time."""
+
+    def __init__(self, store: Store, name: str, schema: str, position: Column):
+        self.store = store
+        self.position = position
+        self.log = store.table(name, f"{schema}, {_POSITION} bigint")
+        self.index = store.table(f"{name}_index", "batch string, low bigint, high bigint")
+
+    def add(self, rows: DataFrame, batch: str, margin: int = 0) -> LoggedBatch:
+        """Log a batch once. Its range is that of its positions, widened by ``margin``."""
+        self.log.append(rows.withColumn(_POSITION, self.position), batch)
+        written = self.log.read(batch)
+        first, last = written.agg(F.min(_POSITION), F.max(_POSITION)).fillna(0).first()
+        index = self.index.read().where(F.col("batch") != batch)
+        entry = single_row(self.store.spark, batch=batch, low=first, high=last)
+        self.index.replace(index.unionByName(entry).coalesce(1), batch)
+
+        low, high = first - margin, last + margin
+        overlapping = index.where((F.col("low") <= high) & (F.col("high") >= low)).collect()
+        location = self.log.location()
+        folders = [f"{location}/{each.batch}" for each in overlapping]
+        past = self.store.scan(folders, self.log.schema)
+        earlier = past.where(F.col(_POSITION).between(low, high)) if overlapping else past.limit(0)
+        return LoggedBatch(written, earlier, low, high)

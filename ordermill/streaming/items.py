@@ -13,7 +13,7 @@ from ordermill.functions.times import micros_apart, seconds_apart
 from ordermill.model import DELIVERED_AT, ORDER_ITEMS, RECORD_NO
 from ordermill.operators.joins import flag_matches
 from ordermill.operators.reshape import stack_tables
-from ordermill.streaming.history import overlapping
+from ordermill.streaming.history import History
 from ordermill.streaming.job import StreamJob
 
 _FAULTS = ("missing_keys", "invalid_quantities", "negative_prices")
@@ -28,14 +28,14 @@ class ItemFaultCounts(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, target: str, length: str = "24 hours", slide: str = "6 hours"
+        self, spark: SparkSession, target: str | None, length: str = "1 day", slide: str = "6 hours"
     ):
         super().__init__(spark, target)
         self.length = length
         self.slide = slide
         flags = ", ".join(f"{name} boolean" for name in _FAULTS)
         record = f"record_no bigint, delivered_at timestamp, copies bigint, {flags}"
-        self.log = self.store.table("records", record)
+        self.history = History(self.store, "records", record, F.unix_micros(DELIVERED_AT))
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         self.windows = self.store.table("fault_counts", f"window_start timestamp, {counts}")
 
@@ -49,11 +49,10 @@ class ItemFaultCounts(StreamJob):
         )
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        self.log.append(rows.groupBy(rows.columns).agg(F.count("*").alias("copies")), batch)
-        records = self.log.read(batch)
-        earlier = overlapping(self.log.read_before(batch), records, DELIVERED_AT)
+        copies = F.count("*").alias("copies")
+        records = self.history.add(rows.groupBy(rows.columns).agg(copies), batch)
         is_new = ~F.col("seen")
-        additions = flag_matches(records, earlier, [RECORD_NO], "seen").select(
+        additions = flag_matches(records.rows, records.earlier, [RECORD_NO], "seen").select(
             F.window(DELIVERED_AT, self.length, self.slide)["start"].alias("window_start"),
             F.col("copies").alias("row_count"),
             is_new.cast("bigint").alias("record_count"),
@@ -79,21 +78,21 @@ class ItemOrderMatcher(StreamJob):
     unmatched at once, and counts as such for as long as no pair has been written for it.
     """
 
-    def __init__(self, spark: SparkSession, target: str, tolerance: timedelta = timedelta(days=1)):
+    def __init__(
+        self, spark: SparkSession, target: str | None, tolerance: timedelta = timedelta(days=1)
+    ):
         super().__init__(spark, target)
-        self.tolerance = tolerance
-        record = "record_no bigint, order_id bigint, delivered_at timestamp"
-        self.log = self.store.table("arrivals", f"feed string, {record}")
+        self.tolerance_micros = tolerance // timedelta(microseconds=1)
+        record = "feed string, record_no bigint, order_id bigint, delivered_at timestamp"
+        self.history = History(self.store, "arrivals", record, F.unix_micros(DELIVERED_AT))
         pair = "item_record_no bigint, order_record_no bigint, order_id bigint, wait_seconds bigint"
         self.matched = self.store.table("matched", pair)
         self.unmatched = self.store.table("unmatched_on_arrival", pair)
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        self.log.append(rows.distinct(), batch)
-        arrived = self.log.read(batch)
-        earlier = overlapping(self.log.read_before(batch), arrived, DELIVERED_AT, self.tolerance)
-        earlier = earlier.distinct()
-        new = arrived.join(earlier, ["feed", RECORD_NO], "left_anti")
+        arrived = self.history.add(rows.distinct(), batch, margin=self.tolerance_micros)
+        earlier = arrived.earlier.distinct()
+        new = arrived.rows.join(earlier, ["feed", RECORD_NO], "left_anti")
 
         of_new_items = self._pairs(new, earlier.unionByName(new), "left")
         pairs = of_new_items.unionByName(self._pairs(earlier, new, "inner"))
@@ -109,8 +108,7 @@ class ItemOrderMatcher(StreamJob):
 
     def _pairs(self, item_side: DataFrame, order_side: DataFrame, how: str) -> DataFrame:
         """Join on order and time slot, so records of a busy order meet only their neighbours."""
-        width = self.tolerance // timedelta(microseconds=1)
-        micros = F.unix_micros(DELIVERED_AT)
+        micros, width = F.unix_micros(DELIVERED_AT), self.tolerance_micros
         slot = micros - F.pmod(micros, F.lit(width))
         items = item_side.where(F.col("feed") == "item").select(
             "order_id",

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ordermill.scratch import scratch_folder
 from ordermill.sinks.tables import BatchTable, Store
 
 # Tables that are replaced on every batch keep this many versions, for readers still at work.
@@ -18,12 +19,14 @@ class StreamJob(ABC):
 
     After a stop, Spark offers the unfinished micro-batch again under its old number. That number
     names the batch in every table, so whatever was committed before the stop is not written twice.
+    Without a target, the job lives in scratch space and cannot be resumed.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, target: str):
-        self.store = Store(spark, target, keep_versions=_VERSIONS_KEPT)
+    def __init__(self, spark: SparkSession, target: str | None):
+        folder = target or scratch_folder(spark, "stream")
+        self.store = Store(spark, folder, keep_versions=_VERSIONS_KEPT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -44,7 +47,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/_checkpoint")
-            .foreachBatch(self._write_numbered)
+            .foreachBatch(lambda rows, number: self.write(rows, f"batch-{number:09d}"))
             .trigger(**trigger)
             .start()
         )
@@ -54,12 +57,6 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
-    def _write_numbered(self, rows: DataFrame, number: int) -> None:
-        # This is the query's own session. Unlike the default, this encoding has statistics, which
-        # let later batches skip the files outside their time range.
-        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        self.write(rows, f"batch-{number:09d}")
-
 
 def is_replay(rows: DataFrame, table: BatchTable, batch: str) -> bool:
     """Whether ``table`` has the batch. If so, ``rows`` still run, so that their state is saved."""

@@ -22,7 +22,7 @@ class OrderIntake(StreamJob):
     ``customers`` is a static table with one row per known customer.
     """
 
-    def __init__(self, spark: SparkSession, target: str, customers: DataFrame):
+    def __init__(self, spark: SparkSession, target: str | None, customers: DataFrame):
         super().__init__(spark, target)
         self.customers = customers
         columns = f"file_id bigint, line_no int, {ORDERS.schema.toDDL()}"
@@ -51,7 +51,7 @@ class CurrentOrders(StreamJob):
     Rows without a valid status, an id, a customer or a readable time are quarantined.
     """
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str | None):
         super().__init__(spark, target)
         versioned = ORDERS.schema.add(RECORD_NO, LongType())
         self.orders = KeyedTable(self.store.table("orders", versioned), ORDERS.key, RECORD_NO)

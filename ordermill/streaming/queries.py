@@ -1,10 +1,13 @@
-"""The streaming jobs, run over all files of a dataset folder into a new target in scratch space."""
+"""The streaming jobs, run over the files that a dataset folder holds now.
+
+Given the ``target`` of an earlier call, a job resumes where that one ended or stopped. Without
+one, it starts from the beginning in scratch space.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.scratch import scratch_folder
 from ordermill.sources.dataset import Dataset
 from ordermill.streaming.customers import CurrentCustomers
 from ordermill.streaming.items import ItemFaultCounts, ItemOrderMatcher, arrivals
@@ -12,48 +15,60 @@ from ordermill.streaming.orders import CurrentOrders, OrderIntake
 from ordermill.streaming.revenue import DailyMetrics, WeeklyTopSkus
 
 
-def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_orders(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Order JSON lines parsed, cleaned and checked against stored customers as they arrive."""
     data = Dataset(spark, data_dir)
-    job = OrderIntake(spark, scratch_folder(spark, "intake"), data["stored_customers"])
+    job = OrderIntake(spark, target, data["stored_customers"])
     return job.catch_up(data.stream("order_json_lines"))
 
 
-def stream_dedup_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_customers(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The earliest signup of each valid email in the customer stream."""
-    job = CurrentCustomers(spark, scratch_folder(spark, "customers"))
-    return job.catch_up(Dataset(spark, data_dir).stream("raw_customers"))
+    data = Dataset(spark, data_dir)
+    return CurrentCustomers(spark, target).catch_up(data.stream("raw_customers"))
 
 
-def stream_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upsert_orders(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The stored orders, kept at their newest usable version from the order stream."""
     data = Dataset(spark, data_dir)
-    job = CurrentOrders(spark, scratch_folder(spark, "orders")).begin_with(data["stored_orders"])
+    job = CurrentOrders(spark, target).begin_with(data["stored_orders"])
     return job.catch_up(data.stream("raw_orders"))
 
 
-def stream_match_items_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_match_items_to_orders(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Each streamed item with the records of its order delivered within a day, or with none."""
     data = Dataset(spark, data_dir)
-    job = ItemOrderMatcher(spark, scratch_folder(spark, "matches"))
-    return job.catch_up(arrivals(data.stream("raw_order_items"), data.stream("raw_orders")))
+    both_feeds = arrivals(data.stream("raw_order_items"), data.stream("raw_orders"))
+    return ItemOrderMatcher(spark, target).catch_up(both_feeds)
 
 
-def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_metrics(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Daily sales, revenue and average order value from a stream of order lines."""
     data = Dataset(spark, data_dir)
-    job = DailyMetrics(spark, scratch_folder(spark, "daily"), data["stored_orders"])
+    job = DailyMetrics(spark, target, data["stored_orders"])
     return job.catch_up(data.stream("stored_order_items"))
 
 
-def stream_top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_skus(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each week's ten best products from a stream of orders."""
     data = Dataset(spark, data_dir)
-    job = WeeklyTopSkus(spark, scratch_folder(spark, "ranking"), data["stored_order_items"])
+    job = WeeklyTopSkus(spark, target, data["stored_order_items"])
     return job.catch_up(data.stream("stored_orders"))
 
 
-def stream_item_fault_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_fault_counts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Repeats, missing keys, bad quantities and negative prices per sliding day of item stream."""
-    job = ItemFaultCounts(spark, scratch_folder(spark, "faults"))
-    return job.catch_up(Dataset(spark, data_dir).stream("raw_order_items"))
+    data = Dataset(spark, data_dir)
+    return ItemFaultCounts(spark, target).catch_up(data.stream("raw_order_items"))

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.analytics.revenue import DAILY_SCHEMA, sum_by_date
-from ordermill.analytics.sales import best_seller_order, is_sold, sales, units_and_revenue
+from ordermill.analytics.sales import best_seller_order, is_sold, order_totals, units_and_revenue
 from ordermill.functions.times import utc_date, utc_week
 from ordermill.operators.joins import flag_matches, salted_join
 from ordermill.operators.ranking import newest, top_per_group
-from ordermill.streaming.history import overlapping
+from ordermill.streaming.history import History
 from ordermill.streaming.job import StreamJob, is_replay
 
-_PARTS_SCHEMA = "order_id bigint, date date, total_revenue decimal(38,2)"
+_PARTS_SCHEMA = "order_id bigint, revenue decimal(38,2)"
 _RANKING_SCHEMA = (
     "week_start date, sku_rank int, sku string, units_sold bigint, revenue decimal(38,2)"
 )
@@ -26,19 +26,20 @@ class DailyMetrics(StreamJob):
     an order counts towards its day only in the first batch that logs it.
     """
 
-    def __init__(self, spark: SparkSession, target: str, orders: DataFrame):
+    def __init__(self, spark: SparkSession, target: str | None, orders: DataFrame):
         super().__init__(spark, target)
         self.orders = orders
-        self.log = self.store.table("order_parts", _PARTS_SCHEMA)
+        self.history = History(self.store, "order_parts", _PARTS_SCHEMA, F.col("order_id"))
         self.daily = self.store.table("daily_metrics", DAILY_SCHEMA)
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        dated = sales(self.orders, rows).withColumn("date", utc_date(F.col("order_ts")))
-        self.log.append(dated.withColumnRenamed("revenue", "total_revenue"), batch)
-        parts = self.log.read(batch)
-        earlier = overlapping(self.log.read_before(batch), parts, "order_id")
-        additions = flag_matches(parts, earlier, ["order_id"], "counted").select(
-            "date", (~F.col("counted")).cast("bigint").alias("orders_count"), "total_revenue"
+        parts = self.history.add(order_totals(rows), batch)
+        orders = self.orders.where(is_sold() & F.col("order_id").between(parts.low, parts.high))
+        flagged = flag_matches(parts.rows, parts.earlier, ["order_id"], "counted")
+        additions = flagged.join(orders, "order_id").select(
+            utc_date(F.col("order_ts")).alias("date"),
+            (~F.col("counted")).cast("bigint").alias("orders_count"),
+            F.col("revenue").alias("total_revenue"),
         )
         days = self.daily.read().select(additions.columns)
         self.daily.replace(sum_by_date(days.unionByName(additions)), batch)
@@ -59,7 +60,7 @@ class WeeklyTopSkus(StreamJob):
     def __init__(
         self,
         spark: SparkSession,
-        target: str,
+        target: str | None,
         items: DataFrame,
         count: int = 10,
         lines_per_task: int = 10_000,

@@ -99,7 +99,7 @@ def test_a_bad_file_stops_the_run_before_the_target_is_touched(tmp_path, warehou
 
 def test_command_line(spark, manifest, warehouse, tmp_path, capsys):
     def run(*words):
-        return cli.main([*words, "--target", warehouse.root, "--prefix", warehouse.prefix], spark)
+        return cli.main([*words, "--target", warehouse.root, "--prefix", warehouse.prefix])
 
     path = tmp_path / "manifest.json"
     path.write_text(json.dumps({"tables": {"customers": "absent.csv"}}))
@@ -107,3 +107,11 @@ def test_command_line(spark, manifest, warehouse, tmp_path, capsys):
     path.write_text(json.dumps({"tables": manifest}))
     assert (run("run", "--manifest", str(path)), run("show", "top_10_skus")) == (0, 0)
     assert "LAMP" in capsys.readouterr().out
+
+
+def test_command_line_lists_and_runs_queries(spark, odd_dir, tmp_path, capsys):
+    assert cli.main(["list"]) == 0
+    assert "top_skus: The ten products" in capsys.readouterr().out
+    output = str(tmp_path / "result")
+    assert cli.main(["query", "row_counts", "--data", odd_dir, "--output", output]) == 0
+    assert spark.read.parquet(output).count() == 3

@@ -2,35 +2,42 @@
 
 from __future__ import annotations
 
-import inspect
 import re
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
 from ordermill.analytics import queries as analytics
 from ordermill.analytics import sql as analytics_sql
-from ordermill.learning import queries as learning
+from ordermill.cli import all_queries
 from ordermill.quality import queries as quality
 from ordermill.quality import sql as quality_sql
 from tests.support import assert_matches_sql, plan_of, rows_of, sql_rows
 
 
-def _queries_with_sql():
-    for package in ("sources", "cleaning", "plans", "quality", "analytics", "streaming"):
-        queries, sql = (import_module(f"ordermill.{package}.{name}") for name in ("queries", "sql"))
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and hasattr(sql, name.upper()):
-                yield pytest.param(query, getattr(sql, name.upper()), id=name)
+def sql_of(query):
+    """The constant named after the query in the ``sql`` module beside it, if there is one."""
+    module = query.__module__.replace(".queries", ".sql")
+    return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
+
+
+EXACT = [query for query in all_queries().values() if sql_of(query)]
+INEXACT = [query for query in all_queries().values() if not sql_of(query)]
+
+
+def test_only_estimates_samples_and_models_go_without_sql():
+    for query in INEXACT:
+        assert re.search(r"approx_|_sample|\.learning\.", f"{query.__module__}.{query.__name__}")
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_result_matches_sql(spark, request, query, sql, folder):
+@pytest.mark.parametrize("query", EXACT)
+def test_result_matches_sql(spark, request, query, folder):
     data_dir = request.getfixturevalue(folder)
     result = query(spark, data_dir)
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(result))
-    assert_matches_sql(result, data_dir, sql)
+    assert_matches_sql(result, data_dir, sql_of(query))
 
 
 @pytest.mark.parametrize(
@@ -52,19 +59,6 @@ def test_orphan_orders_come_oldest_first(spark, odd_dir):
     assert times == [row[2] for row in sql_rows(odd_dir, quality_sql.ORPHAN_ORDERS)]
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        analytics.approx_distinct_buyers,
-        analytics.approx_order_value_quantiles,
-        quality.approx_hot_keys,
-        quality.reject_review_sample,
-        learning.order_loss_risk,
-        learning.customer_segments,
-        learning.sku_recommendations,
-        learning.daily_revenue_forecast,
-        learning.learned_customer_matching,
-    ],
-)
+@pytest.mark.parametrize("query", INEXACT)
 def test_estimates_and_models_accept_empty_tables(spark, empty_dir, query):
     assert rows_of(query(spark, empty_dir)) == []
