@@ -15,6 +15,7 @@ from ordermill.operators.outcomes import (
     clean_rows,
     is_clean,
     is_rejected,
+    labelled,
     rejected_rows,
 )
 from ordermill.operators.reshape import stack_tables, union_all
@@ -42,8 +43,14 @@ def role_of(name: str) -> TableSpec | None:
 def clean_table(
     rows: DataFrame, role: TableSpec | None, parents: DataFrame | None = None
 ) -> DataFrame:
-    """Apply the rules of ``role``. Orders and items need their ``parents``."""
-    return _RULES[role](rows) if parents is None else _RULES[role](rows, parents)
+    """Label raw rows by the rules of ``role``. Orders and items need their ``parents``."""
+    if OUTCOME in map(str.lower, rows.columns):
+        raise ValueError(f"Rename the source's column {OUTCOME}: cleaning puts its verdict there")
+    if role is None or role.parent is None:
+        return labelled(_RULES[role](rows))
+    if parents is None:
+        raise ValueError(f"Cannot clean {role.name}: there are no {role.parent.name}")
+    return _RULES[role](rows, parents)
 
 
 def clean_bundle(
@@ -58,16 +65,14 @@ def clean_bundle(
     cleaned: dict[str, DataFrame] = {}
     for role in (*TABLES, None):
         for name in sorted(name for name in bundle if role_of(name) is role):
-            parents = _parent_keys(name, role.parent, cleaned) if role and role.parent else None
+            parents = _clean_keys(role.parent, cleaned) if role and role.parent else None
             cleaned[name] = keep(name, clean_table(bundle[name], role, parents))
     return cleaned
 
 
-def _parent_keys(child: str, parent: TableSpec, cleaned: Mapping[str, DataFrame]) -> DataFrame:
-    sources = [rows for name, rows in cleaned.items() if role_of(name) is parent]
-    if not sources:
-        raise ValueError(f"Cannot clean {child}: the bundle has no {parent.name}")
-    return union_all(clean_rows(rows).select(*parent.key) for rows in sources)
+def _clean_keys(table: TableSpec, cleaned: Mapping[str, DataFrame]) -> DataFrame | None:
+    sources = [clean_rows(rows) for name, rows in cleaned.items() if role_of(name) is table]
+    return union_all(rows.select(*table.key) for rows in sources) if sources else None
 
 
 def write_outcomes(rows: DataFrame, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The rules of each feed. Every function returns all input rows, labelled with an ``outcome``."""
+"""The rules of each feed. Cleaning a feed returns all its rows, labelled with an ``outcome``."""
 
 from __future__ import annotations
 
@@ -71,7 +71,7 @@ def clean_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def clean_generic(rows: DataFrame) -> DataFrame:
     """For a source without rules of its own: normalise email and audit times, reject nothing."""
-    return labelled(rules.parse_instants(rules.normalize_email(rows), ["created_at", "updated_at"]))
+    return rules.parse_instants(rules.normalize_email(rows), ["created_at", "updated_at"])
 
 
 def first_per_email(rows: DataFrame, order_by: Sequence[str] = (RECORD_NO,)) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.cleaning import bundle, feeds
-from ordermill.concurrency import for_each_table
+from ordermill.concurrency import side_by_side
 from ordermill.functions.conditions import names_where
 from ordermill.functions.times import utc_date
 from ordermill.model import CUSTOMERS, DELIVERED_AT, RECORD_NO, STATUS_SYNONYMS, STATUSES
 from ordermill.operators import constraints, rules
-from ordermill.operators.outcomes import Split, clean_rows, is_rejected, split
+from ordermill.operators.outcomes import Split, is_rejected, split
 from ordermill.operators.reshape import stack_tables
 from ordermill.scratch import scratch_folder
 from ordermill.sinks.split import write_split
@@ -42,7 +42,7 @@ def clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_generic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The support tickets with normalised emails and UTC times."""
-    return clean_rows(feeds.clean_generic(Dataset(spark, data_dir)["support_tickets"]))
+    return feeds.clean_generic(Dataset(spark, data_dir)["support_tickets"])
 
 
 def reject_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def reject_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         missing = names_where({part: F.isnull(part) for part in key})
         return written.read("quarantine").select(RECORD_NO, missing.alias("missing_columns"))
 
-    return stack_tables(for_each_table(Dataset(spark, data_dir).feeds(), set_aside))
+    return stack_tables(side_by_side(spark, set_aside, Dataset(spark, data_dir).feeds()))
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,19 +7,20 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 Key = TypeVar("Key")
+Value = TypeVar("Value")
 Result = TypeVar("Result")
 
 
-def for_each_table(
-    frames: Mapping[Key, DataFrame], job: Callable[[Key, DataFrame], Result]
+def side_by_side(
+    spark: SparkSession, job: Callable[[Key, Value], Result], inputs: Mapping[Key, Value]
 ) -> dict[Key, Result]:
-    """Run ``job`` on all frames at once. If one fails, its error is raised when all have ended."""
+    """Run ``job`` on all inputs at once. If one fails, its error is raised when all have ended."""
     with ThreadPoolExecutor() as pool:
         running = {
-            key: pool.submit(inheritable_thread_target(rows.sparkSession)(job), key, rows)
-            for key, rows in frames.items()
+            key: pool.submit(inheritable_thread_target(spark)(job), key, value)
+            for key, value in inputs.items()
         }
     return {key: future.result() for key, future in running.items()}

@@ -9,11 +9,10 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.cleaning.bundle import UNIQUE_ONCE_CLEAN, clean_table
 from ordermill.functions.times import utc_month
 from ordermill.model import DELIVERED_AT
 from ordermill.operators.reshape import stack_tables
-from ordermill.plans.load import append_table, landed_parents
+from ordermill.plans.load import clean_and_load
 from ordermill.sinks.tables import BatchTable
 from ordermill.sinks.warehouse import Warehouse
 
@@ -49,15 +48,6 @@ def _delivered_in(month: date) -> Column:
     return (F.col(DELIVERED_AT) >= F.lit(start)) & (F.col(DELIVERED_AT) < F.lit(end))
 
 
-def _load_month(
-    warehouse: Warehouse, feeds: Mapping[str, DataFrame], month: date, batch: str
-) -> None:
-    for table, rows in warehouse.in_load_order(feeds).items():
-        parents = landed_parents(warehouse, table)
-        cleaned = clean_table(rows.where(_delivered_in(month)), table, parents)
-        append_table(warehouse, table, cleaned, batch, UNIQUE_ONCE_CLEAN, parents_checked=True)
-
-
 def _landed_counts(warehouse: Warehouse, delivered: Mapping[str, int], batch: str) -> DataFrame:
     """Counted from the committed files' footers, so the figures are right after a restart too."""
     counts = {}
@@ -85,7 +75,9 @@ def load_by_month(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -> DataF
         if finished.has(batch):
             log.info("%s is finished already", batch)
             continue
-        _load_month(warehouse, feeds, month, batch)
+        in_month = _delivered_in(month)
+        increment = {name: rows.where(in_month) for name, rows in feeds.items()}
+        clean_and_load(warehouse, increment, batch, incremental=True)
         counts = _landed_counts(warehouse, delivered, batch)
         finished.append(counts.withColumn("delivery_month", F.lit(month)), batch)
     return finished.read()

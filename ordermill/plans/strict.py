@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.concurrency import for_each_table
+from ordermill.concurrency import side_by_side
 from ordermill.model import TableSpec
 from ordermill.operators.constraints import conform, row_faults
 from ordermill.operators.joins import flag_matches
@@ -90,6 +90,20 @@ def _audit(
     return Audit(counts.pop("batch_rows", 0), counts.pop("bad_rows", 0), counts)
 
 
+def _stage_and_audit(
+    warehouse: Warehouse, brought: Mapping[TableSpec, DataFrame], staging: str
+) -> dict[TableSpec, Audit]:
+    def stage(table: TableSpec, rows: DataFrame) -> DataFrame:
+        return write_report(conform(clean_rows(rows), table), f"{staging}/{table.name}")
+
+    staged = side_by_side(warehouse.spark, stage, brought)
+    landed = {table: warehouse.landing(table).read() for table in warehouse.tables}
+    known = landed | {table: union_all([landed[table], staged[table]]) for table in staged}
+    return side_by_side(
+        warehouse.spark, lambda table, rows: _audit(rows, table, landed[table], known), staged
+    )
+
+
 def load_strict(
     warehouse: Warehouse, frames: Mapping[str, DataFrame], batch: str
 ) -> list[TableVerdict]:
@@ -100,25 +114,17 @@ def load_strict(
     reports all faults. A table that has the batch already is passed over.
     """
     brought = {
-        table: conform(clean_rows(rows), table)
+        table: rows
         for table, rows in warehouse.set_up().in_load_order(frames).items()
         if not warehouse.landing(table).has(batch)
     }
     verdicts: list[TableVerdict] = []
     with warehouse.staging() as staging:
-        folders = {table: f"{staging}/{table.name}" for table in brought}
-        staged = for_each_table(brought, lambda table, rows: write_report(rows, folders[table]))
-        landed = {table: warehouse.landing(table).read() for table in warehouse.tables}
-        known = landed | {table: union_all([landed[table], staged[table]]) for table in staged}
-        audits = for_each_table(
-            staged, lambda table, rows: _audit(rows, table, landed[table], known)
-        )
-
-        for table, audit in audits.items():
+        for table, audit in _stage_and_audit(warehouse, brought, staging).items():
             landing = warehouse.landing(table)
             appended = not audit.bad_rows and all(verdict.appended for verdict in verdicts)
             if appended:
-                landing.commit(folders[table], batch)
+                landing.commit(f"{staging}/{table.name}", batch)
             else:
                 log.warning("%s refused: %s", table.name, audit.failures or "a parent was refused")
             verdicts.append(TableVerdict(table.name, audit, appended, landing.read().count()))

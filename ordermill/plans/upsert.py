@@ -36,6 +36,7 @@ def upsert_table(
     rows: DataFrame,
     batch: str,
     known_unique: Collection[str] = (),
+    parents_checked: bool = False,
 ) -> BatchTable:
     """Merge the newest valid row of each key into one table; return the table of those changes.
 
@@ -46,7 +47,8 @@ def upsert_table(
     landing, changes = warehouse.landing(table), warehouse.changes(table)
     target = landing.read()
     if not changes.has(batch):
-        rows = load.check_rows(rows, table, load.landed_parents(warehouse, table))
+        parents = None if parents_checked else load.landed_parents(warehouse, table)
+        rows = load.check_rows(rows, table, parents)
         order = load.feed_order(rows, table)
         rows = keep_first(rows, table.key, order, load.OUTDATED, descending=True)
         rows = _reject_taken_values(rows, table, target)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.analytics import reports
 from ordermill.cleaning import feeds
 from ordermill.cleaning.bundle import clean_bundle, role_of
-from ordermill.concurrency import for_each_table
+from ordermill.concurrency import side_by_side
 from ordermill.model import DELIVERED_AT, MONEY, RECORD_NO, TABLES
 from ordermill.operators import rules
 from ordermill.operators.outcomes import OUTCOME, clean_rows
@@ -41,7 +41,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
         violations = write_report(checks.null_violations(rows, role_of(name)), f"{target}/{name}")
         return checks.null_summary(rows, violations, role_of(name))
 
-    return stack_tables(for_each_table(Dataset(spark, data_dir).feeds(), check))
+    return stack_tables(side_by_side(spark, check, Dataset(spark, data_dir).feeds()))
 
 
 def check_predicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
-from ordermill.concurrency import for_each_table
+from ordermill.concurrency import side_by_side
 from ordermill.model import DELIVERED_AT, RECORD_NO, TABLES, TableSpec
 from ordermill.operators.constraints import UNFIT, UNFIT_TYPE
 from ordermill.operators.outcomes import OUTCOME
@@ -162,15 +162,18 @@ class Warehouse(Store):
         """
         batch = batch or new_batch_name()
         pending = {
-            landing: landing.bind(rows)
+            table: rows
             for table, rows in self.set_up().in_load_order(frames).items()
-            if not (landing := self.landing(table)).has(batch)
+            if not self.landing(table).has(batch)
         }
         with self.staging() as staging:
-            folders = {landing: f"{staging}/{landing.spec.name}" for landing in pending}
-            for_each_table(pending, lambda landing, rows: rows.write.parquet(folders[landing]))
-            for landing, folder in folders.items():
-                landing.commit(folder, batch)
+
+            def stage(table: TableSpec, rows: DataFrame) -> None:
+                self.landing(table).bind(rows).write.parquet(f"{staging}/{table.name}")
+
+            side_by_side(self.spark, stage, pending)
+            for table in pending:
+                self.landing(table).commit(f"{staging}/{table.name}", batch)
 
     def describe(self) -> DataFrame:
         """Every landing column as the catalog has it, with its number of non-null values."""

@@ -90,6 +90,16 @@ def test_a_strict_run_fails_on_rows_that_are_loaded_already(manifest, warehouse)
     assert warehouse.landing(ORDER_ITEMS).read().count() == 5
 
 
+@pytest.mark.parametrize(("mode", "status"), [("incremental", "placed"), ("upsert", "refunded")])
+def test_later_orders_may_refer_to_loaded_customers(manifest, warehouse, tmp_path, mode, status):
+    order = {"customer_id": 1, "order_ts": "2025-06-01", "status": "refunded"}
+    lines = "\n".join(json.dumps({"order_id": number, **order}) for number in (11, 20))
+    run_batch(manifest, warehouse)
+    run_batch(manifest_of(tmp_path / "later", {"orders.jsonl": lines}), warehouse, mode=mode)
+    statuses = dict(rows_of(warehouse.landing(ORDERS).read().select("order_id", "status")))
+    assert (statuses[11], statuses[20], len(statuses)) == (status, "refunded", 5)
+
+
 def test_a_bad_file_stops_the_run_before_the_target_is_touched(tmp_path, warehouse):
     manifest = manifest_of(tmp_path / "bad", {**FILES, "orders.jsonl": '{"order_id": 1'})
     with pytest.raises(StageFailed, match="ingest.*orders.jsonl"):

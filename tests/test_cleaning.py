@@ -152,6 +152,11 @@ def test_a_child_without_its_parent_table_is_an_error(odd):
         bundle.clean_bundle({"orders": odd["raw_orders"]})
 
 
+def test_a_source_column_named_outcome_is_not_mistaken_for_a_verdict(spark):
+    with pytest.raises(ValueError, match="Rename"):
+        bundle.clean_bundle({"tickets": frame(spark, "Outcome string", [("solved",)])})
+
+
 def test_written_outputs_add_up_to_the_input_in_any_bundle_order(spark, odd, tmp_path):
     tables = dict(reversed({**odd.feeds(), "tickets": odd["support_tickets"]}.items()))
     cleaned = bundle.write_cleaned_bundle(tables, str(tmp_path))
