@@ -94,7 +94,11 @@ def _shelves(products: DataFrame) -> DataFrame:
 
 
 def _candidates(tastes: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """The top of each of a customer's shelves, deep enough for ``count`` products not yet owned."""
+    """The top of each of a customer's shelves, deep enough for ``count`` products not yet owned.
+
+    Places beyond the end of a shelf have no sku. They are kept, to be ranked last, because an inner
+    join would let Spark broadcast the places, whose number its estimate knows nothing of.
+    """
     depth = F.col("owned") + count
     last_in_row = F.least(depth, F.col("place") + _PLACES_PER_ROW - 1)
     places = (
@@ -103,7 +107,7 @@ def _candidates(tastes: DataFrame, products: DataFrame, count: int) -> DataFrame
         .withColumn("place", F.explode(F.sequence("place", last_in_row)))
         .select("customer_id", *_SHELF, "place")
     )
-    return lookup(places, _shelves(products), [*_SHELF, "place"], "inner")
+    return lookup(places, _shelves(products), [*_SHELF, "place"])
 
 
 def recommend(training: DataFrame, count: int = 10) -> DataFrame:
@@ -124,7 +128,7 @@ def recommend(training: DataFrame, count: int = 10) -> DataFrame:
     )
     score = F.col("buyers") * (F.zeroifnull("owned") / F.col("share") + strength)
     best = top_per_group(candidates, ["customer_id"], [score.desc(), "sku"], count, "rec_rank")
-    return best.select("customer_id", "rec_rank", "sku")
+    return best.select("customer_id", "rec_rank", "sku").dropna()
 
 
 def recommendation_quality(recommended: DataFrame, bought: DataFrame) -> DataFrame:

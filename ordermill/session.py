@@ -23,6 +23,13 @@ JOB_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
+# Planning-time sizes come from compressed files and overlook exploded arrays, so they can be a
+# hundred times too low. Beyond tiny inputs, only what a shuffle has measured is broadcast.
+BROADCAST_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+}
+
 # Only for a session that the library starts: these are fixed at the start, or its owner's choice.
 START_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,10 +47,13 @@ START_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`JOB_SETTINGS`, leaving alone whatever the session has set explicitly."""
+    """Apply the job settings and broadcast limits, unless the session has chosen its own."""
     for name, value in JOB_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    if all(spark.conf.get(name, None) is None for name in BROADCAST_LIMITS):
+        for name, value in BROADCAST_LIMITS.items():
+            spark.conf.set(name, value)
     return spark
 
 

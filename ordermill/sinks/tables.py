@@ -53,6 +53,8 @@ class Store:
         return BatchTable(self, name, schema)
 
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def staging(self) -> AbstractContextManager[str]:

@@ -50,5 +50,4 @@ class History:
         location = self.log.location()
         folders = [f"{location}/{each.batch}" for each in overlapping]
         past = self.store.scan(folders, self.log.schema)
-        earlier = past.where(F.col(_POSITION).between(low, high)) if overlapping else past.limit(0)
-        return LoggedBatch(written, earlier, low, high)
+        return LoggedBatch(written, past.where(F.col(_POSITION).between(low, high)), low, high)
