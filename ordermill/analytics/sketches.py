@@ -41,7 +41,10 @@ def estimate_buyers(sketches: DataFrame) -> DataFrame:
 def order_value_quantiles(
     orders: DataFrame, items: DataFrame, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Percentiles of the value of each month's sales, each the value of an actual order."""
+    """Percentiles of the value of each month's sales.
+
+    Each is the value of an actual order, to the 15 digits that the sketch's doubles hold.
+    """
     fractions = [percent / 100 for percent in percents]
     months = (
         sales(orders, items)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.analytics.revenue import daily_metrics
 from ordermill.analytics.sales import status_summary
-from ordermill.cleaning.bundle import clean_bundle
+from ordermill.cleaning.bundle import UNIQUE_ONCE_CLEAN, clean_bundle
 from ordermill.model import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, TableSpec
 from ordermill.operators.reshape import stack_tables
 from ordermill.plans import load, monthly, refresh, replay, strict, upsert, views
@@ -52,7 +52,7 @@ def load_skip_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the loadable feed rows to the stored ones, skipping those that conflict."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
     warehouse.append_trusted(data.stored(), _STORED)
-    batch = load.consistent_batch(warehouse, clean_bundle(data.feeds()))
+    batch = load.consistent_batch(warehouse, clean_bundle(data.feeds()), UNIQUE_ONCE_CLEAN)
     load.load_skip_existing(warehouse, batch, _FEEDS)
     return load.batch_ledger(warehouse, _FEEDS, landed_as="inserted")
 

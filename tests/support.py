@@ -84,7 +84,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     names, rows = run_sql(data_dir, sql)
     actual, expected = bag(result), Counter(rows)
     assert result.columns == names
-    assert actual == expected, f"extra: {actual - expected}, missing: {expected - actual}"
+    assert actual == expected, f"{data_dir}: extra {actual - expected}, missing {expected - actual}"
 
 
 @contextmanager

@@ -11,6 +11,7 @@ import pytest
 from ordermill.analytics import queries as analytics
 from ordermill.analytics import sql as analytics_sql
 from ordermill.cli import all_queries
+from ordermill.concurrency import side_by_side
 from ordermill.quality import queries as quality
 from ordermill.quality import sql as quality_sql
 from tests.support import assert_matches_sql, plan_of, rows_of, sql_rows
@@ -31,13 +32,16 @@ def test_only_estimates_samples_and_models_go_without_sql():
         assert re.search(r"approx_|_sample|\.learning\.", f"{query.__module__}.{query.__name__}")
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("query", EXACT)
-def test_result_matches_sql(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
-    result = query(spark, data_dir)
-    assert not re.search("Cartesian|NestedLoop|Python", plan_of(result))
-    assert_matches_sql(result, data_dir, sql_of(query))
+def test_result_matches_sql(spark, small_dir, odd_dir, empty_dir, query):
+    def compare(_, data_dir):
+        result = query(spark, data_dir)
+        assert_matches_sql(result, data_dir, sql_of(query))
+        return result
+
+    results = side_by_side(spark, compare, {"small": small_dir, "odd": odd_dir, "empty": empty_dir})
+    assert not results["odd"].isEmpty()
+    assert not re.search("Cartesian|NestedLoop|Python", plan_of(results["odd"]))
 
 
 @pytest.mark.parametrize(
