@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.plans.batch_run import LOAD_MODES, StageFailed, run_batch
 from ordermill.plans.views import VIEWS, publish_views, read_view
 from ordermill.session import build_session
+from ordermill.sinks.database import Database
 from ordermill.sinks.warehouse import Warehouse
 from ordermill.sources.manifest import read_manifest
 
@@ -61,6 +62,13 @@ def _show(arguments: argparse.Namespace) -> None:
     read_view(warehouse, arguments.view).show(truncate=False)
 
 
+def _export(arguments: argparse.Namespace) -> None:
+    """Add the landing rows that it lacks to a relational database."""
+    warehouse = _warehouse(arguments)
+    landed = {table.name: warehouse.landing(table).read() for table in warehouse.tables}
+    Database(warehouse.spark, arguments.url, connections=arguments.connections).load(landed)
+
+
 def _list(arguments: argparse.Namespace) -> None:
     """Name every query and say what it does."""
     for name, query in all_queries().items():
@@ -96,6 +104,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--batch", help="name of this batch; give it again to finish a stopped run")
     command(_publish, target)
     command(_show, target).add_argument("view", choices=VIEWS)
+    export = command(_export, target)
+    export.add_argument("--url", required=True, help="JDBC URL of a PostgreSQL or Derby database")
+    export.add_argument("--connections", type=int, default=Database.connections)
     command(_list)
     query = command(_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")

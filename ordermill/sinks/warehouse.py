@@ -112,7 +112,10 @@ class Warehouse(Store):
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in scratch space, under layer names of its own."""
+        """A new, empty warehouse in scratch space, under layer names of its own.
+
+        Its files go when the application ends. In a lasting metastore, its ``tmp_`` layers stay.
+        """
         return cls(spark, scratch_folder(spark, "warehouse"), f"tmp_{uuid4().hex[:12]}_")
 
     def set_up(self) -> Warehouse:
