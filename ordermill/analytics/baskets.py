@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill.analytics.sales import is_sold
 from ordermill.functions.numbers import ratio
-from ordermill.operators.joins import flag_matches, lookup
+from ordermill.operators.joins import broadcast_if_small, flag_matches, lookup
 from ordermill.operators.ranking import top_per_group
 from ordermill.operators.reshape import union_all
 from ordermill.scratch import materialize
@@ -88,12 +88,12 @@ def sku_pairs(entries: DataFrame, min_orders: int = 3, tile_size: int = 32) -> D
     2006). Only pairs found that way are then looked up in the deferred baskets.
     """
     sizes = entries.groupBy("order_id").agg(F.count("*").alias("size"))
-    large = sizes.where(F.col("size") > tile_size)
+    large = broadcast_if_small(sizes.where(F.col("size") > tile_size))
     large_entries = lookup(entries, large, ["order_id"], "inner")
     skus = _frequent_skus(entries, min_orders).join(
         _deferred_baskets(large_entries, min_orders - 1), "sku", "left"
     )
-    skus = materialize(skus.withColumn("deferred", F.coalesce("deferred", F.array())), "skus")
+    skus = broadcast_if_small(skus.withColumn("deferred", F.coalesce("deferred", F.array())))
 
     sized = lookup(lookup(entries, skus, ["sku"], "inner"), large, ["order_id"])
     pairs = _count_pairs(sized.where(~F.array_contains("deferred", F.col("order_id"))), tile_size)
@@ -159,7 +159,7 @@ def frequent_sku_sets(
     threshold = max(min_orders, math.ceil(basket_count * min_support))
     rarest_first = F.sort_array(F.collect_list(F.struct("orders", "sku")))["sku"]
     baskets = (
-        lookup(entries, _frequent_skus(entries, threshold), ["sku"], "inner")
+        lookup(entries, broadcast_if_small(_frequent_skus(entries, threshold)), ["sku"], "inner")
         .groupBy("order_id")
         .agg(rarest_first.alias("options"))
         .withColumns({"chosen": F.array().cast("array<string>"), "baskets": F.lit(1)})

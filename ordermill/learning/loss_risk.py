@@ -9,7 +9,7 @@ from ordermill.analytics.sales import line_value
 from ordermill.learning.classifier import area_under_roc, positive_share, train_classifier
 from ordermill.learning.holdout import days_before_last
 from ordermill.model import LOST_STATUSES
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import broadcast_if_small, lookup
 from ordermill.scratch import materialize
 
 _FEATURES = ("category_odds", "customer_odds", "log_value", "log_lines", "no_lines", "inactive")
@@ -29,23 +29,19 @@ def _log_odds(rate: Column) -> Column:
 
 def _baskets(items: DataFrame, training: DataFrame, overall: float) -> DataFrame:
     """Each order's size and value, and the mean training loss rate of its lines' categories."""
-    parts = items.groupBy("order_id", "category").agg(
-        F.count("*").alias("lines"), F.sum(line_value().cast("double")).alias("value")
-    )
-    lines = F.col("lines")
     categories = (
-        parts.join(training, "order_id")
+        items.join(training, "order_id")
         .groupBy("category")
-        .agg(F.sum(F.when(F.col("lost"), lines)).alias("losses"), F.sum(lines).alias("observed"))
+        .agg(F.count_if("lost").alias("losses"), F.count("*").alias("observed"))
     )
     rate = _smoothed_rate(F.col("losses"), F.col("observed"), overall)
     return (
-        lookup(parts, categories, ["category"])
+        lookup(items, broadcast_if_small(categories), ["category"])
         .groupBy("order_id")
         .agg(
-            (F.sum(rate * lines) / F.sum(lines)).alias("category_rate"),
-            F.sum(lines).alias("lines"),
-            F.sum("value").alias("value"),
+            F.avg(rate).alias("category_rate"),
+            F.count("*").alias("lines"),
+            F.sum(line_value()).alias("value"),
         )
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill.analytics.sales import sold_lines
 from ordermill.learning.holdout import days_before_last
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import broadcast_if_small, lookup
 from ordermill.operators.ordered import order_groups
 from ordermill.operators.ranking import top_per_group
 from ordermill.scratch import materialize
@@ -60,7 +60,7 @@ def _products(training: DataFrame) -> DataFrame:
 
 def _tastes(training: DataFrame, products: DataFrame) -> DataFrame:
     """Per customer and shelf, how many of its products the customer has bought."""
-    owned = lookup(training.select("customer_id", "sku"), products, ["sku"])
+    owned = lookup(training.select("customer_id", "sku"), broadcast_if_small(products), ["sku"])
     shelves = [["customer_id", "category"], ["customer_id"]]
     tastes = owned.groupingSets(shelves, "customer_id", "category").agg(
         (F.grouping("category") == 1).alias("whole_shop"),
@@ -107,7 +107,7 @@ def _candidates(tastes: DataFrame, products: DataFrame, count: int) -> DataFrame
         .withColumn("place", F.explode(F.sequence("place", last_in_row)))
         .select("customer_id", *_SHELF, "place")
     )
-    return lookup(places, _shelves(products), [*_SHELF, "place"])
+    return lookup(places, broadcast_if_small(_shelves(products)), [*_SHELF, "place"])
 
 
 def recommend(training: DataFrame, count: int = 10) -> DataFrame:

@@ -10,6 +10,20 @@ from pyspark.sql import functions as F
 from ordermill.scratch import materialize
 from ordermill.session import shuffle_partitions
 
+# What a row costs in a broadcast hash table besides its values, in bytes.
+_ROW_OVERHEAD = 96
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = 128 * 2**20) -> DataFrame:
+    """Compute a lookup table now, and have it broadcast if it measures at most ``max_bytes``.
+
+    For tables such as one row per product, which are usually tiny beside the rows that look them
+    up. Adaptive execution would notice that too, but only after shuffling those rows.
+    """
+    table = materialize(table, "lookup")
+    (size,) = table.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD)).first()
+    return F.broadcast(table) if (size or 0) <= max_bytes else table
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. Null is a key like any other.
@@ -50,7 +64,7 @@ def salted_join(
     """
     partitions = shuffle_partitions(rows.sparkSession)
     needed = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(partitions)).alias("_salts")
-    heavy = materialize(rows.groupBy(key).agg(needed).where("_salts > 1"), "heavy-keys")
+    heavy = broadcast_if_small(rows.groupBy(key).agg(needed).where("_salts > 1"))
 
     salts = F.coalesce("_salts", F.lit(1))
     cut = rows.join(heavy, key, "left").withColumn("_salts", F.pmod(F.xxhash64(spread_by), salts))

@@ -1,7 +1,6 @@
 """The warehouse jobs, run from a dataset folder into a new warehouse in scratch space.
 
-Where a job needs a filled target, the dataset's stored tables are its earlier contents. Each
-result is read back from what the job wrote.
+Where a job needs a filled target, the dataset's stored tables are its earlier contents.
 """
 
 from __future__ import annotations

@@ -31,9 +31,10 @@ def refresh_daily_table(
 ) -> DataFrame:
     """Apply the feed's status changes to a daily table that was built from ``orders``.
 
-    Only the dates on which an order changed are recomputed, from their orders rather than by
-    adjusting totals, so applying the same changes twice is harmless. A date left without sales
-    disappears. Returns the new table, with ``changed`` set on new and altered dates.
+    ``order_feed`` must hold all changes that ``orders`` lacks. Only the dates on which an order
+    changed are recomputed, from their orders rather than by adjusting totals, so applying the same
+    changes twice is harmless. A date left without sales disappears. Returns the new table, with
+    ``changed`` set on new and altered dates.
     """
     dated = orders.withColumn("date", utc_date(F.col("order_ts")))
     differing = dated.join(latest_statuses(order_feed), "order_id").where("new_status <> status")

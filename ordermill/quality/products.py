@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.analytics.sales import line_value, total
 from ordermill.functions.numbers import ratio
 from ordermill.functions.text import fold
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import broadcast_if_small, lookup
 from ordermill.operators.ordered import order_groups
 from ordermill.scratch import materialize
 
@@ -36,7 +36,7 @@ def price_outliers(items: DataFrame, factor: int = 5) -> DataFrame:
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price > factor * median, "high").when(factor * price < median, "low")
     return (
-        lookup(items, median_prices(items), ["sku"], "inner")
+        lookup(items, broadcast_if_small(median_prices(items)), ["sku"], "inner")
         .select("order_id", "line_no", "sku", price, median, direction.alias("direction"))
         .where(F.isnotnull("direction"))
     )
@@ -55,7 +55,7 @@ def category_repairs(items: DataFrame) -> DataFrame:
     """Lines whose category is missing or is not their sku's usual one, with the usual one."""
     category = F.col("category")
     return (
-        lookup(items, usual_categories(items), ["sku"])
+        lookup(items, broadcast_if_small(usual_categories(items)), ["sku"])
         .where(category.isNull() | (category != F.col("usual_category")))
         .select("order_id", "line_no", "sku", "category", "usual_category", "agreement")
     )

@@ -17,7 +17,7 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # The JVM never compiles a method above this size, and long chains of rules come close to it.
-    # Spark then runs such a stage operator by operator, several times faster than interpreted.
+    # Spark then runs such a stage operator by operator, about twice as fast as interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A write that feeds a handful of outputs keeps a file open for each instead of sorting.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
