@@ -45,6 +45,14 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 
+    def write_file(self, path: str, content: bytes) -> None:
+        """Create a small file. It must not exist yet."""
+        stream = self._hadoop.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def application_folder(self, parent: str, prefix: str) -> str:
         """Create a uniquely named folder that is removed when the application ends."""
         folder = f"{parent}/{prefix}-{uuid4().hex}"
