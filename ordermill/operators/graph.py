@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize, working_space
 
 
 def _simple_edges(pairs: DataFrame) -> DataFrame:
@@ -45,21 +45,28 @@ def _follow(rows: DataFrame, name: str, leaders: DataFrame) -> DataFrame:
     return followed.withColumn(name, F.coalesce("_leader", name)).drop("_leader")
 
 
+def component_leaders(links: DataFrame) -> DataFrame:
+    """Each ``node`` of the ``links`` (two columns) with its component's ``leader``."""
+    with working_space(links.sparkSession) as keep:
+        passes = []
+        edges = _simple_edges(links)
+        while not edges.isEmpty():
+            leaders = _leaders(edges, seed=len(passes))
+            passes.append(leaders)
+            edges = _simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders))
+
+        roots = passes.pop() if passes else edges.toDF("node", "leader")
+        for leaders in reversed(passes):
+            roots = _follow(leaders, "leader", roots)
+        return keep(roots, "components")
+
+
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label each of the distinct ``nodes`` (one column) by the ``links`` (two columns) among them.
 
     The result adds ``cluster_id``, the lowest node of the component, and ``cluster_size``.
     """
-    passes = []
-    edges = _simple_edges(links)
-    while not edges.isEmpty():
-        leaders = _leaders(edges, seed=len(passes))
-        passes.append(leaders)
-        edges = _simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders))
-
-    roots = passes.pop() if passes else edges.toDF("node", "leader")
-    for leaders in reversed(passes):
-        roots = _follow(leaders, "leader", roots)
+    roots = component_leaders(links)
     clusters = roots.groupBy("leader").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )

@@ -7,7 +7,10 @@ never loses them.
 from __future__ import annotations
 
 import tempfile
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import lru_cache, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,8 @@ from ordermill.session import is_single_process
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -34,9 +39,34 @@ def _session_folder(spark: SparkSession) -> str:
     return FileSystem(spark, shared).application_folder(shared, "ordermill")
 
 
+def _unused_path(parent: str, label: str) -> str:
+    return f"{parent}/{label}-{uuid4().hex[:12]}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage that lasts until the application ends."""
-    return f"{_session_folder(spark)}/{label}-{uuid4().hex[:12]}"
+    return _unused_path(_session_folder(spark), label)
+
+
+def _write(parent: str, rows: DataFrame, label: str) -> DataFrame:
+    folder = _unused_path(parent, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Delete, at the end of the block, whatever this thread has materialised within it.
+
+    The block is given a form of :func:`materialize` for the results that have to outlast it.
+    """
+    parent = _working_folder.get() or _session_folder(spark)
+    with FileSystem(spark, parent).staging_folder(parent) as folder:
+        outer = _working_folder.set(folder)
+        try:
+            yield partial(_write, parent)
+        finally:
+            _working_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -45,6 +75,4 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Besides cutting the lineage, the copy has a measured size, which lets Spark choose join
     strategies from facts, and later readers scan only the columns they need.
     """
-    folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write(_working_folder.get() or _session_folder(rows.sparkSession), rows, label)
