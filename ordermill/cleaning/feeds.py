@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DateType, LongType, TimestampType
 
-from ordermill.model import MONEY, RECORD_NO, STATUS_SYNONYMS, STATUSES
+from ordermill.model import MONEY, RECORD_NO, STATUS_SYNONYMS, STATUSES, TableSpec
 from ordermill.operators import rules
 from ordermill.operators.outcomes import clean_rows, labelled
 from ordermill.operators.ranking import first_by, keep_first
@@ -16,6 +16,16 @@ from ordermill.operators.ranking import first_by, keep_first
 # Which of the accounts that share an email is kept.
 SIGNUP_ORDER = ("signup_date", "customer_id", RECORD_NO)
 
+AUDIT_TIMES = ("created_at", "updated_at")
+
+
+def read_times(rows: DataFrame, table: TableSpec | None, layouts: Sequence[str]) -> DataFrame:
+    """Read a source's dates and times ahead of cleaning, with further ``layouts`` of its own."""
+    if table is None:
+        return rules.parse_instants(rows, AUDIT_TIMES, layouts)
+    times = (spec for spec in table.columns if isinstance(spec.data_type, DateType | TimestampType))
+    return rules.cast_columns(rows, {spec.name: spec.data_type for spec in times}, layouts)
+
 
 def normalize_customers(customers: DataFrame) -> DataFrame:
     """Normalise the email and read the signup date."""
@@ -71,7 +81,7 @@ def clean_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def clean_generic(rows: DataFrame) -> DataFrame:
     """For a source without rules of its own: normalise email and audit times, reject nothing."""
-    return rules.parse_instants(rules.normalize_email(rows), ["created_at", "updated_at"])
+    return rules.parse_instants(rules.normalize_email(rows), AUDIT_TIMES)
 
 
 def first_per_email(rows: DataFrame, order_by: Sequence[str] = (RECORD_NO,)) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,12 @@ class FileSystem:
         entries = self._hadoop.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def children_with(self, folder: str, name: str) -> list[str]:
+        """The names of the folders in ``folder`` that hold ``name``, found in a single call."""
+        literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+        found = self._hadoop.globStatus(self._path(f"{literal}/*/{name}")) or []
+        return [entry.getPath().getParent().getName() for entry in found]
+
     def size(self, folder: str) -> int:
         """Bytes stored under ``folder``."""
         return self._hadoop.getContentSummary(self._path(folder)).getLength()
@@ -45,13 +52,15 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._hadoop.mkdirs(self._path(folder))
 
+    def read_start(self, path: str, length: int) -> bytes:
+        """The first bytes of a file."""
+        with closing(self._hadoop.open(self._path(path))) as stream:
+            return bytes(stream.readNBytes(length))
+
     def write_file(self, path: str, content: bytes) -> None:
         """Create a small file. It must not exist yet."""
-        stream = self._hadoop.create(self._path(path), False)
-        try:
+        with closing(self._hadoop.create(self._path(path), False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
 
     def application_folder(self, parent: str, prefix: str) -> str:
         """Create a uniquely named folder that is removed when the application ends."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import chain, count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,6 +56,16 @@ def to_standard_name(text: Column) -> Column:
     return F.translate(fold(text), " ", "_")
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """The names, with ``_2`` and so on added where Spark, which ignores case, sees a repeat."""
+    chosen: dict[str, str] = {}
+    for name in names:
+        variants = chain([name], (f"{name}_{number}" for number in count(2)))
+        free = next(variant for variant in variants if variant.lower() not in chosen)
+        chosen[free.lower()] = free
+    return list(chosen.values())
+
+
 def meaning_of(word: Column, vocabulary: Mapping[str, object]) -> Column:
     """What ``vocabulary`` says the word means, or null for a word it does not know."""
     entries = F.create_map(*(F.lit(part) for entry in vocabulary.items() for part in entry))

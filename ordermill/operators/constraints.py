@@ -6,15 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
-from ordermill.functions.conversion import convert
+from ordermill.functions.conversion import convert, parse
 from ordermill.functions.text import empty_to_null
 from ordermill.model import ColumnSpec, TableSpec
 from ordermill.operators.outcomes import reject
 from ordermill.operators.reshape import column
 
 UNFIT = "unfit_values"
+UNREAD = "unread_values"
 UNFIT_TYPE = MapType(StringType(), StringType())
 
 # The faults that a row can have on its own, in order of precedence.
@@ -40,12 +41,31 @@ def _lost_values(names: Sequence[str]) -> Column:
     """A map of the delivered values that typing turned into null, or null if there are none."""
     if not names:
         return F.lit(None)
-    texts = {name: f"string({_DELIVERED}.{name})" for name in names}
-    lost = {name: f"({name} IS NULL AND {text} <> '')" for name, text in texts.items()}
+    texts = {name: f"string({_DELIVERED}.`{name}`)" for name in names}
+    lost = {name: f"(`{name}` IS NULL AND {text} <> '')" for name, text in texts.items()}
     entries = ", ".join(f"if({lost[name]}, map('{name}', {texts[name]}), map())" for name in names)
     return F.expr(f"CASE WHEN {' OR '.join(lost.values())} THEN map_concat({entries}) END")
 
 
+def read_as(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Type text columns as ``schema`` says. The map ``unread_values`` keeps what became null."""
+    typed = {
+        field.name: parse(column(field.name), field.dataType)
+        for field in schema
+        if not isinstance(field.dataType, StringType)
+    }
+    rows = rows.withColumns({**typed, _DELIVERED: F.struct(*typed)})
+    return rows.withColumn(UNREAD, _lost_values(list(typed)).cast(UNFIT_TYPE)).drop(_DELIVERED)
+
+
+def report_unread(rows: DataFrame) -> DataFrame:
+    """Move ``unread_values`` into ``unfit_values``, once the rules have judged them as missing."""
+    if UNREAD not in rows.columns:
+        return rows
+    both = F.coalesce(F.map_concat(UNREAD, UNFIT), UNREAD, UNFIT)
+    return rows.withColumn(UNFIT, both).drop(UNREAD)
+
+
 def conform(rows: DataFrame, table: TableSpec) -> DataFrame:
     """Give the table's columns their declared types, binding them by name.
 

@@ -15,10 +15,11 @@ def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.header_columns(Dataset(spark, data_dir)["customer_csv_lines"])
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Customer CSV files bound by their own headers, with broken lines flagged and quarantined."""
     lines = Dataset(spark, data_dir)["customer_csv_lines"]
-    return csv_lines.take_in_csv(lines, CUSTOMERS.column_names, scratch_folder(spark, "csv"))
+    target = target or scratch_folder(spark, "csv")
+    return csv_lines.take_in_csv(lines, CUSTOMERS.column_names, target)
 
 
 def csv_refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,16 +33,16 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.infer_types(lines, CUSTOMERS.column_names)
 
 
-def jsonl_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def jsonl_scan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Order JSON lines read against the order schema, malformed ones flagged and quarantined."""
     lines = Dataset(spark, data_dir)["order_json_lines"]
-    return json_lines.take_in_json(lines, scratch_folder(spark, "jsonl"))
+    return json_lines.take_in_json(lines, target or scratch_folder(spark, "jsonl"))
 
 
-def jsonl_first_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def jsonl_first_errors(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Take in only flawless order files, and report the first malformed line of the others."""
     lines = Dataset(spark, data_dir)["order_json_lines"]
-    return json_lines.take_in_whole_files(lines, scratch_folder(spark, "jsonl"))
+    return json_lines.take_in_whole_files(lines, target or scratch_folder(spark, "jsonl"))
 
 
 def jsonl_key_union(spark: SparkSession, data_dir: str) -> DataFrame:

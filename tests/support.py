@@ -5,10 +5,11 @@ from __future__ import annotations
 import io
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -42,6 +43,15 @@ def write_dataset(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str
     return str(folder)
 
 
+def dataset_with(folder: Path, **given: Sequence) -> str:
+    """Each table is its column names and then its rows. All other columns are null."""
+    tables = dict.fromkeys(SCHEMAS, [])
+    for name, (header, *rows) in given.items():
+        records = [dict(zip(header.split(), row, strict=True)) for row in rows]
+        tables[name] = [tuple(map(record.get, SCHEMAS[name].names)) for record in records]
+    return write_dataset(folder, tables)
+
+
 def _comparable(value: object) -> object:
     if isinstance(value, float):
         return float(f"{value:.10g}")
@@ -61,6 +71,10 @@ def bag(result: DataFrame) -> Counter:
     return Counter(rows_of(result))
 
 
+def assert_rows(result: DataFrame, *expected: tuple) -> None:
+    assert bag(result) == Counter(map(_comparable, expected))
+
+
 def values_of(result: DataFrame, name: str) -> list:
     return [value for (value,) in rows_of(result.select(name))]
 
@@ -89,14 +103,32 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows the stages that ``job`` runs write to a shuffle."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for ran in jobs for stage in ran.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
 def plan_of(result: DataFrame) -> str:
