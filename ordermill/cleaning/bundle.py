@@ -19,6 +19,7 @@ from ordermill.operators.outcomes import (
     rejected_rows,
 )
 from ordermill.operators.reshape import stack_tables, union_all
+from ordermill.scratch import materialize
 from ordermill.sinks.split import write_split
 
 # The word in a source's name that selects its rules; the first match wins.
@@ -70,6 +71,16 @@ def clean_bundle(
     return cleaned
 
 
+def clean_each_once(bundle: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """:func:`clean_bundle` for a job that uses the parents too: they are written when cleaned."""
+    parents = {table.parent for table in TABLES} - {None}
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        return materialize(rows, role_of(name).name) if role_of(name) in parents else rows
+
+    return clean_bundle(bundle, keep)
+
+
 def _clean_keys(table: TableSpec, cleaned: Mapping[str, DataFrame]) -> DataFrame | None:
     sources = [clean_rows(rows) for name, rows in cleaned.items() if role_of(name) is table]
     return union_all(rows.select(*table.key) for rows in sources) if sources else None

@@ -1,4 +1,7 @@
-"""The cleaning jobs and single rules, run on the feeds of a dataset folder."""
+"""The cleaning jobs and single rules, run on the feeds of a dataset folder.
+
+Jobs that write their outputs apart do so in the new folder ``target``, or else in scratch space.
+"""
 
 from __future__ import annotations
 
@@ -18,26 +21,27 @@ from ordermill.sinks.split import write_split
 from ordermill.sources.dataset import Dataset
 
 
-def _delivered(rows: DataFrame) -> DataFrame:
-    target = scratch_folder(rows.sparkSession, "cleaned")
+def _delivered(rows: DataFrame, target: str | None) -> DataFrame:
+    target = target or scratch_folder(rows.sparkSession, "cleaned")
     return bundle.write_outcomes(rows, target).drop(DELIVERED_AT)
 
 
-def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every customer row with its outcome: earliest signup per email kept, bad emails rejected."""
-    return _delivered(feeds.clean_customers(Dataset(spark, data_dir)["raw_customers"]))
+    return _delivered(feeds.clean_customers(Dataset(spark, data_dir)["raw_customers"]), target)
 
 
-def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every order row, typed, with its outcome: it needs a valid status and a clean customer."""
     data = Dataset(spark, data_dir)
     customers = feeds.clean_customers(data["raw_customers"])
-    return _delivered(feeds.clean_orders(data["raw_orders"], customers))
+    return _delivered(feeds.clean_orders(data["raw_orders"], customers), target)
 
 
-def clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_order_items(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every item row, typed, with its outcome: it needs a positive quantity and a clean order."""
-    return _delivered(bundle.clean_bundle(Dataset(spark, data_dir).feeds())["order_items"])
+    cleaned = bundle.clean_bundle(Dataset(spark, data_dir).feeds())
+    return _delivered(cleaned["order_items"], target)
 
 
 def clean_generic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,18 +49,18 @@ def clean_generic(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.clean_generic(Dataset(spark, data_dir)["support_tickets"])
 
 
-def reject_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_cascade(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean all feeds and the tickets, parents first, and list every rejected row."""
     data = Dataset(spark, data_dir)
     tables = {**data.feeds(), "tickets": data["support_tickets"]}
-    cleaned = bundle.write_cleaned_bundle(tables, scratch_folder(spark, "cleaned"))
+    cleaned = bundle.write_cleaned_bundle(tables, target or scratch_folder(spark, "cleaned"))
     rejects = bundle.gather_rejects(cleaned, RECORD_NO, "customer_id", "order_id")
     return rejects.select("table_name", RECORD_NO, "reject_reason", "customer_id", "order_id")
 
 
-def reject_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_missing_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine feed rows without a complete primary key, and name the columns they lack."""
-    target = scratch_folder(spark, "keyed")
+    target = target or scratch_folder(spark, "keyed")
 
     def set_aside(name: str, rows: DataFrame) -> DataFrame:
         key = bundle.role_of(name).key

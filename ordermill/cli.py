@@ -9,13 +9,15 @@ from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from ordermill.plans.batch_run import LOAD_MODES, StageFailed, run_batch
+from ordermill.plans.batch_run import LOAD_MODES, StageFailed, run_batch, run_to_database
+from ordermill.plans.erasure import erase_customers
 from ordermill.plans.views import VIEWS, publish_views, read_view
 from ordermill.session import build_session
 from ordermill.sinks.database import Database
 from ordermill.sinks.warehouse import Warehouse
-from ordermill.sources.manifest import read_manifest
+from ordermill.sources.manifest import read_manifest, read_source
 
 _PACKAGES = ("sources", "cleaning", "plans", "quality", "analytics", "streaming", "learning")
 
@@ -39,6 +41,10 @@ def _warehouse(arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(_session(), arguments.target, arguments.prefix)
 
 
+def _database(arguments: argparse.Namespace) -> Database:
+    return Database(_session(), arguments.url, connections=arguments.connections)
+
+
 def _setup(arguments: argparse.Namespace) -> None:
     """Create the layers and landing tables where they are absent."""
     _warehouse(arguments).set_up()
@@ -47,7 +53,12 @@ def _setup(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Read, clean and load a manifest's files, then publish the views."""
     manifest = read_manifest(arguments.manifest)
-    run_batch(manifest, _warehouse(arguments), arguments.batch, arguments.mode)
+    warehouse = _warehouse(arguments)
+    if arguments.url:
+        database = _database(arguments)
+        run_to_database(manifest, database, warehouse, arguments.batch, arguments.skip_existing)
+    else:
+        run_batch(manifest, warehouse, arguments.batch, arguments.mode)
 
 
 def _publish(arguments: argparse.Namespace) -> None:
@@ -63,10 +74,18 @@ def _show(arguments: argparse.Namespace) -> None:
 
 
 def _export(arguments: argparse.Namespace) -> None:
-    """Add the landing rows that it lacks to a relational database."""
+    """Append the landing tables to a relational database, and publish the views there."""
     warehouse = _warehouse(arguments)
     landed = {table.name: warehouse.landing(table).read() for table in warehouse.tables}
-    Database(warehouse.spark, arguments.url, connections=arguments.connections).load(landed)
+    _database(arguments).load(landed, arguments.skip_existing)
+    _database(arguments).publish_views()
+
+
+def _erase(arguments: argparse.Namespace) -> None:
+    """Remove customers with their orders, and print the outdated folders left to delete."""
+    requests = read_source(_session(), arguments.requests, StructType().add("email", "string"))
+    for folder in erase_customers(_warehouse(arguments), requests):
+        print(folder)
 
 
 def _list(arguments: argparse.Namespace) -> None:
@@ -77,7 +96,11 @@ def _list(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run one query on a dataset folder."""
-    result = all_queries()[arguments.name](_session(), arguments.data)
+    query = all_queries()[arguments.name]
+    options = {"target": arguments.target} if arguments.target else {}
+    if options and "target" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{arguments.name} writes nothing but its result; leave out --target")
+    result = query(_session(), arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -90,6 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--target", required=True, help="folder of the warehouse")
     target.add_argument("--prefix", default="", help="prefix for its catalog layers")
+    jdbc = argparse.ArgumentParser(add_help=False)
+    jdbc.add_argument("--connections", type=int, default=Database.connections)
+    jdbc.add_argument("--skip-existing", action="store_true", help="skip keys the database has")
 
     def command(action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, purpose = action.__name__.lstrip("_"), action.__doc__
@@ -98,20 +124,24 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_setup, target)
-    run = command(_run, target)
+    run = command(_run, target, jdbc)
     run.add_argument("--manifest", required=True, help="JSON or YAML file that names the sources")
-    run.add_argument("--mode", choices=LOAD_MODES, default="quarantine", help="conflict handling")
+    kind = run.add_mutually_exclusive_group()
+    kind.add_argument("--mode", choices=LOAD_MODES, default="quarantine", help="conflict handling")
+    kind.add_argument("--url", help="JDBC URL of a database to load instead of the landing folder")
     run.add_argument("--batch", help="name of this batch; give it again to finish a stopped run")
     command(_publish, target)
     command(_show, target).add_argument("view", choices=VIEWS)
-    export = command(_export, target)
+    export = command(_export, target, jdbc)
     export.add_argument("--url", required=True, help="JDBC URL of a PostgreSQL or Derby database")
-    export.add_argument("--connections", type=int, default=Database.connections)
+    erase = command(_erase, target)
+    erase.add_argument("--requests", required=True, help="CSV or JSON Lines file of emails")
     command(_list)
     query = command(_query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="folder with the dataset's Parquet tables")
     query.add_argument("--output", help="new folder for the result; without it, print some rows")
+    query.add_argument("--target", help="new folder for the query's tables, rejects and reports")
     return parser
 
 

@@ -12,9 +12,9 @@ from ordermill.sinks.split import write_report
 from ordermill.sources.dataset import Dataset
 
 
-def order_loss_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_loss_risk(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The risk of cancellation or refund for each order of the last 60 days."""
-    target = scratch_folder(spark, "loss-risk")
+    target = target or scratch_folder(spark, "loss-risk")
     risks = loss_risk.score_recent_orders(*Dataset(spark, data_dir).stored().values())
     scored = write_report(risks, f"{target}/risks")
     report_quality(loss_risk.risk_quality(scored), f"{target}/quality")
@@ -26,9 +26,9 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_customers(*Dataset(spark, data_dir).orders_and_items())
 
 
-def sku_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_recommendations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Ten new products for each customer, learnt without the last 60 days."""
-    target = scratch_folder(spark, "recommendations")
+    target = target or scratch_folder(spark, "recommendations")
     bought = recommendations.purchases(*Dataset(spark, data_dir).orders_and_items())
     best = write_report(recommendations.recommend(bought.where("training")), f"{target}/best")
     report_quality(recommendations.recommendation_quality(best, bought), f"{target}/quality")
@@ -40,9 +40,11 @@ def daily_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest_forecast(*Dataset(spark, data_dir).orders_and_items())
 
 
-def learned_customer_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_customer_matching(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Every delivered or stored account with the person it most likely belongs to."""
-    data, target = Dataset(spark, data_dir), scratch_folder(spark, "matching")
+    data, target = Dataset(spark, data_dir), target or scratch_folder(spark, "matching")
     sources = data["raw_customers"], data["stored_customers"]
     pairs = write_report(matching.score_account_pairs(*sources), f"{target}/pairs")
     report_quality(matching.matching_quality(pairs), f"{target}/quality")

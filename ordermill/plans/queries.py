@@ -1,5 +1,6 @@
-"""The warehouse jobs, run from a dataset folder into a new warehouse in scratch space.
+"""The warehouse jobs, run from a dataset folder into a new warehouse.
 
+It is in the folder ``target``, or without one in scratch space.
 Where a job needs a filled target, the dataset's stored tables are its earlier contents.
 """
 
@@ -8,13 +9,15 @@ from __future__ import annotations
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.analytics.revenue import daily_metrics
 from ordermill.analytics.sales import status_summary
-from ordermill.cleaning.bundle import UNIQUE_ONCE_CLEAN, clean_bundle
+from ordermill.cleaning.bundle import UNIQUE_ONCE_CLEAN, clean_each_once
+from ordermill.functions.text import fold
 from ordermill.model import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, TableSpec
 from ordermill.operators.reshape import stack_tables
-from ordermill.plans import load, monthly, refresh, replay, strict, upsert, views
+from ordermill.plans import erasure, load, monthly, refresh, replay, strict, upsert, views
 from ordermill.scratch import materialize, scratch_folder
 from ordermill.sinks.database import Database, embedded_database
 from ordermill.sinks.tables import Store
@@ -25,91 +28,113 @@ _STORED = "stored"
 _FEEDS = "feeds"
 
 
-def setup_landing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def setup_landing_tables(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Set up a warehouse, fill it, set it up again, and describe its landing columns."""
-    warehouse = Warehouse.temporary(spark).set_up()
+    warehouse = Warehouse.temporary(spark, target).set_up()
     warehouse.append_trusted(Dataset(spark, data_dir).stored(), _STORED)
     return warehouse.set_up().describe()
 
 
-def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_views(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the views over empty tables, fill the tables, and total what the views then show."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, target)
     views.publish_views(warehouse)
     warehouse.append_trusted(Dataset(spark, data_dir).stored(), _STORED)
     return views.view_totals(warehouse)
 
 
-def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_with_quarantine(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Load the clean feed rows into empty tables; tell for each if it landed, or why not."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark, target)
     load.clean_and_load(warehouse, Dataset(spark, data_dir).feeds(), _FEEDS)
     return load.batch_ledger(warehouse, _FEEDS)
 
 
-def load_skip_existing(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_skip_existing(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add the loadable feed rows to the stored ones, skipping those that conflict."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark, target)
     warehouse.append_trusted(data.stored(), _STORED)
-    batch = load.consistent_batch(warehouse, clean_bundle(data.feeds()), UNIQUE_ONCE_CLEAN)
+    batch = load.consistent_batch(warehouse, clean_each_once(data.feeds()), UNIQUE_ONCE_CLEAN)
     load.load_skip_existing(warehouse, batch, _FEEDS)
     return load.batch_ledger(warehouse, _FEEDS, landed_as="inserted")
 
 
-def load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_strict(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Two all-or-nothing loads, first of the stored tables and then of the clean feed rows."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark, target)
     first = strict.load_strict(warehouse, data.stored(), _STORED)
-    second = strict.load_strict(warehouse, clean_bundle(data.feeds()), _FEEDS)
+    second = strict.load_strict(warehouse, clean_each_once(data.feeds()), _FEEDS)
     attempts = {1: strict.verdict_table(spark, first), 2: strict.verdict_table(spark, second)}
     return stack_tables(attempts, "attempt")
 
 
-def _upserted(data: Dataset, table: TableSpec) -> DataFrame:
+def _upserted(data: Dataset, table: TableSpec, target: str | None) -> DataFrame:
     """Upsert ``table`` after its ancestors, whose merged rows it may refer to."""
     names = [spec.name for spec in TABLES[: TABLES.index(table) + 1]]
     raw, stored = data.feeds(), data.stored()
-    warehouse = Warehouse.temporary(data.spark)
+    warehouse = Warehouse.temporary(data.spark, target)
     warehouse.append_trusted({name: stored[name] for name in names}, _STORED)
     load.clean_and_load(warehouse, {name: raw[name] for name in names}, _FEEDS, upsert.upsert_table)
     return upsert.merged_table(warehouse, table, _FEEDS)
 
 
-def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The stored customers after merging the feed into them by id, with emails still unique."""
-    return _upserted(Dataset(spark, data_dir), CUSTOMERS)
+    return _upserted(Dataset(spark, data_dir), CUSTOMERS, target)
 
 
-def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The stored orders after merging in the newest valid version of each delivered order."""
-    return _upserted(Dataset(spark, data_dir), ORDERS)
+    return _upserted(Dataset(spark, data_dir), ORDERS, target)
 
 
-def upsert_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_order_items(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The stored order lines after merging in the delivered corrections and new lines."""
-    return _upserted(Dataset(spark, data_dir), ORDER_ITEMS)
+    return _upserted(Dataset(spark, data_dir), ORDER_ITEMS, target)
 
 
-def incremental_monthly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_monthly_loads(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Clean and load the feeds month by month, and return the journal of those runs."""
-    return monthly.load_by_month(Warehouse.temporary(spark), Dataset(spark, data_dir).feeds())
+    feeds = Dataset(spark, data_dir).feeds()
+    return monthly.load_by_month(Warehouse.temporary(spark, target), feeds)
 
 
-def replay_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_rejected_orders(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Write the feeds' rejects, then retry the orders without a customer against stored ones."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    cleaned = clean_bundle(data.feeds())
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark, target)
+    cleaned = clean_each_once(data.feeds())
     children = {table.name: cleaned[table.name] for table in (ORDERS, ORDER_ITEMS)}
     load.keep_rejects(warehouse, children, _FEEDS)
     replay.replay_rejects(warehouse, data["stored_customers"], "replay")
     return replay.replay_report(warehouse, "replay")
 
 
-def refresh_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def erase_customers(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Erase the stored customers who wrote about their account, and count what each has left."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark, target)
+    warehouse.append_trusted(data.stored(), _STORED)
+    requests = data["support_tickets"].where(fold(F.col("topic")) == "account")
+    erasure.erase_customers(warehouse, requests)
+    before = erasure.customer_footprints(*data.stored().values())
+    after = erasure.customer_footprints(*(warehouse.landing(table).read() for table in TABLES))
+    return erasure.erasure_report(before, after)
+
+
+def refresh_daily_metrics(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Write the stored orders' daily table, then apply the feed's late status changes to it."""
     data = Dataset(spark, data_dir)
     orders, items = data.orders_and_items()
-    table = refresh.daily_table(Store(spark, scratch_folder(spark, "marts")))
+    table = refresh.daily_table(Store(spark, target or scratch_folder(spark, "marts")))
     table.replace(daily_metrics(orders, items))
     return refresh.refresh_daily_table(table, orders, items, data["raw_orders"])
 

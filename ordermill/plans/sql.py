@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from ordermill.analytics import sql as reports
 from ordermill.cleaning.sql import CLEANED_FEEDS
-from ordermill.functions.sql import LINE_VALUE, boolean, code, utc, valid_email
+from ordermill.functions.sql import LINE_VALUE, boolean, code, folded, utc, valid_email
 from ordermill.model import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, TableSpec
 
 _CUSTOMER_FAULT = f"""CASE
@@ -333,3 +333,19 @@ REFRESH_DAILY_METRICS = f"""
     FROM ({reports.daily_figures("sold_now")}) refreshed
     LEFT JOIN ({reports.daily_figures("sold_lines")}) earlier USING (date)
 """
+
+ERASE_CUSTOMERS = f"""
+    WITH asked AS (
+        SELECT {folded("email")} AS address FROM support_tickets WHERE {folded("topic")} = 'account'
+    ), counted AS (
+        SELECT customer_id, email, count(DISTINCT order_id) AS orders_before,
+               count(line_no) AS items_before
+        FROM stored_customers
+        LEFT JOIN stored_orders USING (customer_id)
+        LEFT JOIN stored_order_items USING (order_id)
+        GROUP BY ALL
+    )
+    SELECT customer_id, erased, orders_before, items_before,
+           if(erased, 0, orders_before) AS orders_after, if(erased, 0, items_before) AS items_after
+    FROM (SELECT *, {folded("email")} IN (FROM asked WHERE address <> '') AS erased FROM counted)
+"""

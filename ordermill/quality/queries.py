@@ -33,9 +33,9 @@ def _outcomes(data: Dataset) -> dict[str, DataFrame]:
     return clean_bundle(data.feeds(), keep)
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Missing and unreadable values per required column; the rows concerned are written aside."""
-    target = scratch_folder(spark, "null-violations")
+    target = target or scratch_folder(spark, "null-violations")
 
     def check(name: str, rows: DataFrame) -> DataFrame:
         violations = write_report(checks.null_violations(rows, role_of(name)), f"{target}/{name}")
@@ -124,12 +124,15 @@ def rejected_revenue_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.lost_revenue_by_cause(*_outcomes(Dataset(spark, data_dir)).values())
 
 
-def repoint_superseded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def repoint_superseded_orders(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Orders lost with a duplicate customer, and the surviving account that could take them."""
     data = Dataset(spark, data_dir)
     labelled = feeds.clean_customers(data["raw_customers"]).select("customer_id", "email", OUTCOME)
     customers = materialize(labelled, "customers")
-    survivor_map = write_report(identity.survivors(customers), scratch_folder(spark, "survivors"))
+    target = target or scratch_folder(spark, "survivors")
+    survivor_map = write_report(identity.survivors(customers), target)
     return identity.repoint_orders(feeds.clean_orders(data["raw_orders"], customers), survivor_map)
 
 

@@ -87,6 +87,7 @@ class BatchTable:
 
     def __init__(self, store: Store, name: str, schema: StructType | str):
         self.store = store
+        self.name = name
         self.path = f"{store.root}/{name}"
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -107,8 +108,8 @@ class BatchTable:
         """Where the batch was committed, in whichever version."""
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"A batch name takes letters, digits, '.', '_' and '-', not {batch!r}")
-        folders = (f"{version}/{batch}" for version in reversed(self.versions()))
-        return next(filter(self.store.files.exists, folders), None)
+        holders = filter(_VERSION_NAME.fullmatch, self.store.files.children_with(self.path, batch))
+        return max((f"{self.path}/{version}/{batch}" for version in holders), default=None)
 
     def has(self, batch: str) -> bool:
         return self.batch_folder(batch) is not None
@@ -157,6 +158,16 @@ class BatchTable:
             for version in self.versions()[: -self.store.keep_versions]:
                 self.store.files.remove_if_own(version)
 
+    def drop_earlier_versions(self) -> list[str]:
+        """Delete the replaced batches that this store wrote, and return those of other runs."""
+        files, others = self.store.files, []
+        for version in self.versions()[:-1]:
+            files.remove_if_own(version)
+            for batch in files.children(version):
+                files.remove_if_own(f"{version}/{batch}")
+            others += (f"{version}/{batch}" for batch in files.children(version))
+        return others
+
     def _version_folder(self, number: int) -> str:
         return f"{self.path}/v{number:09d}"
 
@@ -167,13 +178,14 @@ class KeyedTable:
 
     Updates are appended to ``log``, and reading keeps the highest ``version`` of each key. They are
     merged into the base rows only once they amount to ``merge_at`` of their size, so a large table
-    is not rewritten for every small batch.
+    is not rewritten for every small batch, and never before there are ``min_batches``.
     """
 
     log: BatchTable
     keys: Sequence[str]
     version: str
     merge_at: float = 0.25
+    min_batches: int = 2
 
     def begin_with(self, rows: DataFrame) -> None:
         """Write the first base rows, one per key. Later calls do nothing."""
@@ -188,5 +200,5 @@ class KeyedTable:
     def merge_if_due(self) -> None:
         location, batches, size = self.log.location(), self.log.batches(), self.log.store.files.size
         base = sum(size(f"{location}/{name}") for name in batches if name.startswith(_BASE))
-        if len(batches) > 1 and size(location) - base >= self.merge_at * base:
+        if len(batches) >= self.min_batches and size(location) - base >= self.merge_at * base:
             self.log.replace(self.read(), _BASE + new_batch_name())

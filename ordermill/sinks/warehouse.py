@@ -111,12 +111,12 @@ class Warehouse(Store):
         self.structured_layer = f"{prefix}structured"
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in scratch space, under layer names of its own.
+    def temporary(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
+        """A warehouse under layer names of its own, which stay behind in a lasting metastore.
 
-        Its files go when the application ends. In a lasting metastore, its ``tmp_`` layers stay.
+        Without a ``root`` it is new and empty, and its files go when the application ends.
         """
-        return cls(spark, scratch_folder(spark, "warehouse"), f"tmp_{uuid4().hex[:12]}_")
+        return cls(spark, root or scratch_folder(spark, "warehouse"), f"tmp_{uuid4().hex[:12]}_")
 
     def set_up(self) -> Warehouse:
         """Create both layers and the landing tables where absent. No loaded row is touched."""

@@ -10,9 +10,16 @@ import pytest
 
 from ordermill import cli
 from ordermill.model import CUSTOMERS, ORDER_ITEMS, ORDERS
-from ordermill.plans.batch_run import StageFailed, run_batch
+from ordermill.plans.batch_run import (
+    StageFailed,
+    broken_lines,
+    line_ledger,
+    refused_files,
+    run_batch,
+)
 from ordermill.plans.views import read_view
-from tests.support import rows_of, values_of
+from ordermill.sinks.database import embedded_database
+from tests.support import assert_rows, rows_of, values_of
 
 FILES = {
     "items.csv": """sku,order_id,line_no,quantity,unit_price,category
@@ -107,6 +114,58 @@ def test_a_bad_file_stops_the_run_before_the_target_is_touched(tmp_path, warehou
     assert not warehouse.files.exists(warehouse.root)
 
 
+def run_from_command_line(warehouse, tmp_path, tables, *words):
+    (path := tmp_path / "manifest.json").write_text(json.dumps({"tables": tables}))
+    place = ["--target", warehouse.root, "--prefix", warehouse.prefix]
+    return cli.main(["run", "--manifest", str(path), *place, *words])
+
+
+def test_a_manifest_can_ask_for_padding_quarantine_and_time_layouts(warehouse, tmp_path):
+    customers = {
+        "a.csv": 'customer_id,email,signup_date,notes\n1,a@x.io,4 Mar 2025\n\n"cut\nA-7,b@x.io\n',
+        "b.csv": "email,EMAIL\nc@x.io,c@x.io\n",
+    }
+    manifest_of(tmp_path / "all.csv", customers)
+    order = '{"order_id": %d, "customer_id": 1, "order_ts": "03/04/2025", "status": "placed"}\n'
+    orders = {"a.jsonl": order % 1 + "{\n", "b.jsonl": order % 2, "c.jsonl": order % 3}
+    paths = manifest_of(tmp_path / "orders", orders)
+    tolerant = {"pad_short_rows": True, "quarantine_broken_lines": True}
+    tables = {
+        "customers": {"path": f"{tmp_path}/all.csv", "time_layouts": ["d MMM yyyy"]} | tolerant,
+        "orders_a": {"path": paths["a"], "time_layouts": ["yyyyMMdd", "MM/dd/yyyy"]} | tolerant,
+        "orders_b": {"path": paths["b"], "time_layouts": ["dd/MM/yyyy", "MM/dd/yyyy"]},
+        "orders_c": paths["c"],
+    }
+    assert run_from_command_line(warehouse, tmp_path, tables, "--batch", "one") == 0
+
+    landed = warehouse.landing(ORDERS).read().select("order_id", "order_ts")
+    assert_rows(landed, (1, datetime(2025, 3, 4)), (2, datetime(2025, 4, 3)))
+    assert values_of(warehouse.quarantine(ORDERS).read(), "order_id") == [3]
+    assert values_of(warehouse.quarantine(CUSTOMERS).read(), "unfit_values.customer_id") == ["A-7"]
+    assert values_of(refused_files(warehouse).read(), "reason") == ["colliding_names"]
+    kept_texts = broken_lines(warehouse).read().select("line_text")
+    assert_rows(kept_texts, ('"cut',), ("c@x.io,c@x.io",), ("{",))
+    assert_rows(
+        line_ledger(warehouse, "one").drop("source_file"),
+        ("customers", 2, 1, "loaded"),
+        ("customers", 4, None, "malformed"),
+        ("customers", 5, None, "missing_value"),
+        ("customers", 2, None, "refused_file"),
+        ("orders", 1, 1, "loaded"),
+        ("orders_a", 2, None, "malformed"),
+    )
+
+
+def test_a_database_can_be_the_target(spark, manifest, warehouse, tmp_path):
+    with embedded_database(spark) as database:
+        for exit_code in (0, 1):
+            words = "--url", database.url, "--batch", "one"
+            assert run_from_command_line(warehouse, tmp_path, manifest, *words) == exit_code
+        revenue = database.read_view("sku_revenue")
+        assert_rows(revenue, ("GIFT", 1, 0), ("LAMP", 3, 60.75), ("SAW", 1, 10))
+    assert sorted(values_of(warehouse.rejects(ORDERS).read(), "order_id")) == [14, 15]
+
+
 def test_command_line(spark, manifest, warehouse, tmp_path, capsys):
     def run(*words):
         return cli.main([*words, "--target", warehouse.root, "--prefix", warehouse.prefix])
