@@ -14,16 +14,18 @@ from ordermill.operators.ranking import newest
 from ordermill.scratch import materialize
 from ordermill.sinks.tables import BatchTable, Store
 
+_APPLIED_SCHEMA = f"order_id bigint, applied struct<{RECORD_NO}: bigint, status: string>"
+
 
 def daily_table(store: Store) -> BatchTable:
     return store.table("daily_metrics", DAILY_SCHEMA)
 
 
 def latest_statuses(order_feed: DataFrame) -> DataFrame:
-    """``new_status`` per order id: the valid status that the feed delivered last."""
+    """``delivered`` per order id: the last record number with a valid status, and that status."""
     valid = clean_rows(normalize_orders(order_feed)).where(F.isnotnull("order_id"))
     latest = newest(valid, ["order_id"], RECORD_NO)
-    return latest.select("order_id", F.col("status").alias("new_status"))
+    return latest.select("order_id", F.struct(RECORD_NO, "status").alias("delivered"))
 
 
 def refresh_daily_table(
@@ -31,25 +33,35 @@ def refresh_daily_table(
 ) -> DataFrame:
     """Apply the feed's status changes to a daily table that was built from ``orders``.
 
-    ``order_feed`` must hold all changes that ``orders`` lacks. Only the dates on which an order
-    changed are recomputed, from their orders rather than by adjusting totals, so applying the same
-    changes twice is harmless. A date left without sales disappears. Returns the new table, with
-    ``changed`` set on new and altered dates.
+    The record last applied to each order is kept beside the table, so ``order_feed`` may hold all
+    changes or only new ones, and a status may return. Only the dates of orders with another record
+    are recomputed, from their orders rather than by adjusting totals. The records are noted after
+    the table is replaced, so repeating a run, stopped or not, is harmless. A date left without
+    sales disappears. Returns the new table, with ``changed`` set on new and altered dates.
     """
+    applied = table.store.table(f"{table.name}_statuses", _APPLIED_SCHEMA)
     dated = orders.withColumn("date", utc_date(F.col("order_ts")))
-    differing = dated.join(latest_statuses(order_feed), "order_id").where("new_status <> status")
-    changes = materialize(differing.select("order_id", "date", "new_status"), "status-changes")
+    is_later = f"delivered <> applied AND delivered.{RECORD_NO} >= applied.{RECORD_NO}"
+    is_news = F.isnull("applied") | F.expr(is_later)
+    known = latest_statuses(order_feed).join(applied.read(), "order_id", "full")
+    statuses = known.join(dated, "order_id").select(
+        "order_id",
+        F.when(is_news, F.col("delivered")).otherwise(F.col("applied")).alias("applied"),
+        F.when(is_news, F.col("date")).alias("date"),
+    )
+    statuses = materialize(statuses, "statuses")
     # The calendar bounds this broadcast.
-    dates = F.broadcast(changes.select("date").distinct())
+    dates = F.broadcast(statuses.select("date").distinct())
 
     affected = dated.join(dates, "date", "left_semi")
     their_items = items.join(affected, "order_id", "left_semi")
-    updated = affected.join(changes.drop("date"), "order_id", "left").withColumn(
-        "status", F.coalesce("new_status", "status")
+    updated = affected.join(statuses.drop("date"), "order_id", "left").withColumn(
+        "status", F.coalesce("applied.status", "status")
     )
     before = table.read()
     untouched = before.join(dates, "date", "left_anti")
     table.replace(untouched.unionByName(daily_metrics(updated, their_items)))
+    applied.replace(statuses)
 
     figures = F.struct("orders_count", "total_revenue")
     compared = table.read().join(before.select("date", figures.alias("before")), "date", "left")

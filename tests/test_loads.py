@@ -214,6 +214,24 @@ def test_refresh_adds_alters_and_removes_dates(spark, warehouse):
         assert sorted(rows_of(refreshed)) == [(*day, flag) for day, flag in zip(days, changed)]
 
 
+@pytest.mark.parametrize("whole_feed", [True, False])
+def test_a_status_and_a_removed_date_can_return(spark, warehouse, whole_feed):
+    stored = [(n, datetime(2025, 1, day), "placed") for n, day in enumerate((1, 1, 1, 2))]
+    orders = frame(spark, "order_id bigint, order_ts timestamp, status string", stored)
+    items = orders.selectExpr("order_id", "1 AS quantity", "5.00 AS unit_price")
+    table = refresh.daily_table(warehouse)
+    table.replace(daily_metrics(orders, items))
+
+    def refreshed(*records):
+        feed = frame(spark, "record_no bigint, order_id bigint, status string", records)
+        return sorted(rows_of(refresh.refresh_daily_table(table, orders, items, feed)))
+
+    cancelled = [(n, n, "cancelled") for n in (1, 2, 3)]
+    assert refreshed(*cancelled) == [(date(2025, 1, 1), 1, 5, 5, True)]
+    again = refreshed(*cancelled * whole_feed, (4, 1, "placed"), (5, 3, "placed"), (0, 2, "placed"))
+    assert again == [(date(2025, 1, 1), 2, 10, 5, True), (date(2025, 1, 2), 1, 5, 5, True)]
+
+
 def test_views_store_nothing_and_follow_the_tables(spark, odd, warehouse):
     for _ in range(2):
         views.publish_views(warehouse)
