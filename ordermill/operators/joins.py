@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.reshape import stack_tables
 from ordermill.scratch import materialize
 from ordermill.session import shuffle_partitions
 
@@ -53,21 +54,28 @@ def flag_matches(
     return matched.withColumn(flag, F.isnotnull(flag))
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, rows_per_salt: int
+def spread_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 256
 ) -> DataFrame:
-    """An inner join that balances itself, for a ``table`` that may be a stream.
+    """An inner join that stays balanced when a key is frequent on both sides.
 
-    One pass counts ``rows`` per key. Only keys with more than ``rows_per_salt`` are cut up, by
-    their ``spread_by`` column and at most once per shuffle partition, and only their rows of
-    ``table`` are repeated.
+    Adaptive execution judges skew by a join's input, not by the pairs it makes. Here each side of
+    a frequent key is cut into tiles of about ``tile`` rows, every two tiles meet under a key of
+    their own, and these are dealt over a fixed number of tasks.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    needed = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(partitions)).alias("_salts")
-    heavy = broadcast_if_small(rows.groupBy(key).agg(needed).where("_salts > 1"))
-
-    salts = F.coalesce("_salts", F.lit(1))
-    cut = rows.join(heavy, key, "left").withColumn("_salts", F.pmod(F.xxhash64(spread_by), salts))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    repeated = table.join(heavy, key, "left").withColumn("_salts", every_salt)
-    return repeated.join(cut, [key, "_salts"]).drop("_salts")
+    sides = {"_left": left, "_right": right}
+    counted = stack_tables({side: rows.select(*keys) for side, rows in sides.items()}, "_side")
+    tiles = (F.ceil(F.count_if(F.col("_side") == side) / tile).alias(side) for side in sides)
+    uneven = counted.groupBy(*keys).agg(*tiles).where("_left > 1 OR _right > 1")
+    frequent = broadcast_if_small(uneven)
+
+    def dealt(own: str, other: str) -> DataFrame:
+        rows = sides[own].dropna(subset=list(keys))
+        chosen = F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, F.lit(1)))
+        each = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))
+        matched = rows.join(frequent, list(keys), "left").where(f"{other} IS DISTINCT FROM 0")
+        tiled = matched.withColumn(own, chosen).withColumn(other, each)
+        return tiled.repartition(shuffle_partitions(rows.sparkSession), *keys, *sides)
+
+    pairs = dealt("_left", "_right").join(dealt("_right", "_left").hint("merge"), [*keys, *sides])
+    return pairs.drop(*sides)

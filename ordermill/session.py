@@ -38,7 +38,10 @@ START_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streaming state has a row per customer, more than the default store could hold on the heap.
+}
+
+# Streaming state has a row per customer, more than the default store could hold on the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -46,14 +49,17 @@ START_SETTINGS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the job settings and broadcast limits, unless the session has chosen its own."""
-    for name, value in JOB_SETTINGS.items():
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the job settings and broadcast limits, unless the session has chosen its own."""
+    set_unless_chosen(spark, JOB_SETTINGS)
     if all(spark.conf.get(name, None) is None for name in BROADCAST_LIMITS):
-        for name, value in BROADCAST_LIMITS.items():
-            spark.conf.set(name, value)
+        set_unless_chosen(spark, BROADCAST_LIMITS)
     return spark
 
 

@@ -1,0 +1,60 @@
+"""Narrowing a large table to the part that one micro-batch touches, before anything is shuffled."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property, reduce
+from itertools import pairwise
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ordermill.operators.joins import broadcast_if_small, lookup
+
+# Joining the closest ranges beyond this many keeps the scan's filter short, and only widens it.
+_MOST_RANGES = 16
+
+
+@dataclass(frozen=True)
+class Footprint:
+    """The ``keys`` of some written ``rows``, and the ranges of their whole-number ``position``."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    position: str
+
+    @cached_property
+    def ranges(self) -> list[tuple[int, int]]:
+        """A few ranges that hold all positions, so that one late row does not span all history.
+
+        Positions are binned by the logarithm of their distance from the median, which bounds the
+        number of bins at any scale. The ranges are what the widest gaps between bins leave.
+        """
+        position = F.col(self.position)
+        median = self.rows.agg(F.percentile_approx(position.cast("double"), 0.5, 100)).scalar()
+        scale = F.floor(8 * F.asinh(position - median)).alias("scale")
+        binned = self.rows.select(position, scale).dropna().groupBy("scale")
+        bins = sorted(row[1:] for row in binned.agg(F.min(position), F.max(position)).collect())
+        gaps = [(below[1], above[0]) for below, above in pairwise(bins)]
+        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1])
+        ends = [bins[0][0], *(end for gap in widest for end in gap), bins[-1][1]] if bins else []
+        return list(zip(ends[::2], ends[1::2]))
+
+    def overlaps(self, low: str, high: str, margin: int = 0) -> Column:
+        """Whether the span between two columns comes within ``margin`` of one of the ranges."""
+        touches = (
+            (F.col(high) >= first - margin) & (F.col(low) <= last + margin)
+            for first, last in self.ranges
+        )
+        return reduce(or_, touches, F.lit(False))
+
+    @cached_property
+    def _distinct_keys(self) -> DataFrame:
+        return broadcast_if_small(self.rows.select(*self.keys).distinct())
+
+    def narrow(self, table: DataFrame, position: str, margin: int = 0) -> DataFrame:
+        """The rows of ``table`` with one of the keys. The ranges let its scan skip the others."""
+        in_range = table.where(self.overlaps(position, position, margin))
+        return lookup(in_range, self._distinct_keys, self.keys, "left_semi")

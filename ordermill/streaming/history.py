@@ -1,12 +1,14 @@
 """Remembering a stream's past in tables instead of executor state.
 
 Without a watermark, Spark would hold every record in its state store for good. A Parquet log is
-far cheaper. With an index of the range that each batch covers, a new batch opens only those it
-overlaps, so its cost does not grow with the age of the stream.
+far cheaper. An index has the ranges that each batch covers, so a new batch opens only the batches
+it overlaps, and shuffles only their rows with one of its own keys. Batches whose positions are
+scattered over all history still have to scan it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,40 +16,45 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.reshape import single_row
 from ordermill.sinks.tables import Store
+from ordermill.streaming.footprint import Footprint
 
 _POSITION = "position"
 
 
 class LoggedBatch(NamedTuple):
-    """A batch as written, the rows of earlier batches in its range, and the ends of that range."""
+    """A batch as written, the rows of earlier batches that it touches, and its footprint."""
 
     rows: DataFrame
     earlier: DataFrame
-    low: int
-    high: int
+    footprint: Footprint
 
 
 class History:
-    """An append-only log whose rows have a whole-number ``position``, such as an id or a time."""
+    """An append-only log, looked up by ``keys`` and a whole-number ``position`` such as a time."""
 
-    def __init__(self, store: Store, name: str, schema: str, position: Column):
+    def __init__(self, store: Store, name: str, schema: str, keys: Sequence[str], position: Column):
         self.store = store
+        self.keys = keys
         self.position = position
         self.log = store.table(name, f"{schema}, {_POSITION} bigint")
         self.index = store.table(f"{name}_index", "batch string, low bigint, high bigint")
 
     def add(self, rows: DataFrame, batch: str, margin: int = 0) -> LoggedBatch:
-        """Log a batch once. Its range is that of its positions, widened by ``margin``."""
-        self.log.append(rows.withColumn(_POSITION, self.position), batch)
+        """Log a batch once. It touches rows with its keys within ``margin`` of its positions."""
+        placed = rows.withColumn(_POSITION, self.position)
+        self.log.append(placed.sortWithinPartitions(_POSITION), batch)
         written = self.log.read(batch)
-        first, last = written.agg(F.min(_POSITION), F.max(_POSITION)).fillna(0).first()
+        footprint = Footprint(written, self.keys, _POSITION)
+
         index = self.index.read().where(F.col("batch") != batch)
-        entry = single_row(self.store.spark, batch=batch, low=first, high=last)
-        self.index.replace(index.unionByName(entry).coalesce(1), batch)
+        ranges = F.lit(list(map(list, footprint.ranges))).cast("array<array<bigint>>")
+        entries = single_row(self.store.spark, batch=batch).withColumn("ends", F.explode(ranges))
+        entries = entries.selectExpr("batch", "ends[0]", "ends[1]")
+        self.index.replace(index.union(entries).coalesce(1), batch)
 
-        low, high = first - margin, last + margin
-        overlapping = index.where((F.col("low") <= high) & (F.col("high") >= low)).collect()
+        overlapping = index.where(footprint.overlaps("low", "high", margin)).collect()
         location = self.log.location()
-        folders = [f"{location}/{each.batch}" for each in overlapping]
+        folders = sorted({f"{location}/{entry.batch}" for entry in overlapping})
         past = self.store.scan(folders, self.log.schema)
-        return LoggedBatch(written, past.where(F.col(_POSITION).between(low, high)), low, high)
+        earlier = footprint.narrow(past, _POSITION, margin) if folders else past
+        return LoggedBatch(written, earlier, footprint)

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.cleaning.feeds import type_measures
 from ordermill.functions.conditions import any_of
 from ordermill.functions.times import micros_apart, seconds_apart
 from ordermill.model import DELIVERED_AT, ORDER_ITEMS, RECORD_NO
-from ordermill.operators.joins import flag_matches
+from ordermill.operators.joins import flag_matches, spread_join
 from ordermill.operators.reshape import stack_tables
+from ordermill.scratch import materialize
 from ordermill.streaming.history import History
 from ordermill.streaming.job import StreamJob
 
@@ -20,6 +21,10 @@ _FAULTS = ("missing_keys", "invalid_quantities", "negative_prices")
 _COUNTS = ("row_count", "record_count", *_FAULTS)
 
 
+def _delivery_micros() -> Column:
+    return F.unix_micros(DELIVERED_AT)
+
+
 class ItemFaultCounts(StreamJob):
     """Counts rows, distinct records and faulty records in sliding windows of delivery time.
 
@@ -35,7 +40,7 @@ class ItemFaultCounts(StreamJob):
         self.slide = slide
         flags = ", ".join(f"{name} boolean" for name in _FAULTS)
         record = f"record_no bigint, delivered_at timestamp, copies bigint, {flags}"
-        self.history = History(self.store, "records", record, F.unix_micros(DELIVERED_AT))
+        self.history = History(self.store, "records", record, [RECORD_NO], _delivery_micros())
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         self.windows = self.store.table("fault_counts", f"window_start timestamp, {counts}")
 
@@ -84,20 +89,24 @@ class ItemOrderMatcher(StreamJob):
         super().__init__(spark, target)
         self.tolerance_micros = tolerance // timedelta(microseconds=1)
         record = "feed string, record_no bigint, order_id bigint, delivered_at timestamp"
-        self.history = History(self.store, "arrivals", record, F.unix_micros(DELIVERED_AT))
+        self.history = History(self.store, "arrivals", record, ["order_id"], _delivery_micros())
         pair = "item_record_no bigint, order_record_no bigint, order_id bigint, wait_seconds bigint"
         self.matched = self.store.table("matched", pair)
         self.unmatched = self.store.table("unmatched_on_arrival", pair)
 
     def write(self, rows: DataFrame, batch: str) -> None:
         arrived = self.history.add(rows.distinct(), batch, margin=self.tolerance_micros)
-        earlier = arrived.earlier.distinct()
-        new = arrived.rows.join(earlier, ["feed", RECORD_NO], "left_anti")
-
-        of_new_items = self._pairs(new, earlier.unionByName(new), "left")
-        pairs = of_new_items.unionByName(self._pairs(earlier, new, "inner"))
-        alone = {self.unmatched: F.isnull("order_record_no")}
-        self.store.route(pairs, batch, alone, otherwise=self.matched)
+        copies = stack_tables({"now": arrived.rows, "earlier": arrived.earlier}, "arrival")
+        is_new = F.bool_and(F.col("arrival") == "now").alias("is_new")
+        records = materialize(copies.groupBy(*rows.columns).agg(is_new), "arrivals")
+        items = records.where("feed = 'item'").withColumnRenamed(RECORD_NO, "item_record_no")
+        orders = records.where("feed = 'order'").withColumnRenamed(RECORD_NO, "order_record_no")
+
+        self.matched.append(self._new_pairs(items, orders), batch)
+        partnered = self.matched.read(batch).select("item_record_no").distinct()
+        alone = items.where("is_new").join(partnered, "item_record_no", "left_anti")
+        no_order = dict.fromkeys(("order_record_no", "wait_seconds"), F.lit(None))
+        self.unmatched.append(alone.withColumns(no_order), batch)
 
     def read(self) -> DataFrame:
         """All pairs, and one row without an order for each item that is still unmatched."""
@@ -106,28 +115,28 @@ class ItemOrderMatcher(StreamJob):
         waiting = self.unmatched.read().join(partnered, "item_record_no", "left_anti")
         return matched.unionByName(waiting)
 
-    def _pairs(self, item_side: DataFrame, order_side: DataFrame, how: str) -> DataFrame:
-        """Join on order and time slot, so records of a busy order meet only their neighbours."""
-        micros, width = F.unix_micros(DELIVERED_AT), self.tolerance_micros
-        slot = micros - F.pmod(micros, F.lit(width))
-        items = item_side.where(F.col("feed") == "item").select(
+    def _new_pairs(self, items: DataFrame, orders: DataFrame) -> DataFrame:
+        """Join on order and time slot, so records of a busy order meet only their neighbours.
+
+        Earlier records of both sides have met already, so an earlier order meets new items only.
+        """
+        width = self.tolerance_micros
+        slot = _delivery_micros() - F.pmod(_delivery_micros(), F.lit(width))
+        items = items.select(
             "order_id",
             slot.alias("slot"),
-            F.col(RECORD_NO).alias("item_record_no"),
+            "is_new",
+            "item_record_no",
             F.col(DELIVERED_AT).alias("item_at"),
         )
-        orders = order_side.where(F.col("feed") == "order").select(
-            F.col("order_id").alias("own_id"),
-            F.explode(F.array(slot - width, slot, slot + width)).alias("near_slot"),
-            F.col(RECORD_NO).alias("order_record_no"),
+        orders = orders.select(
+            "order_id",
+            F.explode(F.array(slot - width, slot, slot + width)).alias("slot"),
+            F.explode(F.expr("if(is_new, array(true, false), array(true))")).alias("is_new"),
+            "order_record_no",
             F.col(DELIVERED_AT).alias("order_at"),
         )
         times = F.col("item_at"), F.col("order_at")
-        matches = [
-            F.col("order_id") == F.col("own_id"),
-            F.col("slot") == F.col("near_slot"),
-            F.abs(micros_apart(*times)) <= width,
-        ]
-        wait = seconds_apart(*times).alias("wait_seconds")
-        pairs = items.join(orders, matches, how)
-        return pairs.select("item_record_no", "order_record_no", "order_id", wait)
+        pairs = spread_join(items, orders, ["order_id", "slot", "is_new"])
+        in_time = pairs.where(F.abs(micros_apart(*times)) <= width)
+        return in_time.withColumn("wait_seconds", seconds_apart(*times))

@@ -7,7 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.scratch import scratch_folder
+from ordermill.scratch import scratch_folder, working_space
+from ordermill.session import STATE_SETTINGS, set_unless_chosen
 from ordermill.sinks.tables import BatchTable, Store
 
 # Tables that are replaced on every batch keep this many versions, for readers still at work.
@@ -42,12 +43,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process new rows every ``interval``, or without one, stop after those available now."""
+        set_unless_chosen(stream.sparkSession, STATE_SETTINGS)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.root}/_checkpoint")
-            .foreachBatch(lambda rows, number: self.write(rows, f"batch-{number:09d}"))
+            .foreachBatch(self._process)
             .trigger(**trigger)
             .start()
         )
@@ -57,6 +59,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
+    def _process(self, rows: DataFrame, number: int) -> None:
+        with working_space(self.store.spark):
+            self.write(rows, f"batch-{number:09d}")
+
 
 def is_replay(rows: DataFrame, table: BatchTable, batch: str) -> bool:
     """Whether ``table`` has the batch. If so, ``rows`` still run, so that their state is saved."""

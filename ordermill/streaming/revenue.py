@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from ordermill.analytics.revenue import DAILY_SCHEMA, sum_by_date
 from ordermill.analytics.sales import best_seller_order, is_sold, order_totals, units_and_revenue
 from ordermill.functions.times import utc_date, utc_week
-from ordermill.operators.joins import flag_matches, salted_join
+from ordermill.operators.joins import flag_matches
 from ordermill.operators.ranking import newest, top_per_group
+from ordermill.scratch import materialize
+from ordermill.sinks.tables import KeyedTable
+from ordermill.streaming.footprint import Footprint
 from ordermill.streaming.history import History
-from ordermill.streaming.job import StreamJob, is_replay
+from ordermill.streaming.job import StreamJob
 
 _PARTS_SCHEMA = "order_id bigint, revenue decimal(38,2)"
+_WEEK_AND_SKU = ("week_start", "sku")
+_TOTALS_SCHEMA = "week_start date, day int, sku string, units_sold bigint, revenue decimal(38,2)"
 _RANKING_SCHEMA = (
     "week_start date, sku_rank int, sku string, units_sold bigint, revenue decimal(38,2)"
 )
@@ -29,12 +34,13 @@ class DailyMetrics(StreamJob):
     def __init__(self, spark: SparkSession, target: str | None, orders: DataFrame):
         super().__init__(spark, target)
         self.orders = orders
-        self.history = History(self.store, "order_parts", _PARTS_SCHEMA, F.col("order_id"))
+        key = "order_id"
+        self.history = History(self.store, "order_parts", _PARTS_SCHEMA, [key], F.col(key))
         self.daily = self.store.table("daily_metrics", DAILY_SCHEMA)
 
     def write(self, rows: DataFrame, batch: str) -> None:
         parts = self.history.add(order_totals(rows), batch)
-        orders = self.orders.where(is_sold() & F.col("order_id").between(parts.low, parts.high))
+        orders = parts.footprint.narrow(self.orders.where(is_sold()), "order_id")
         flagged = flag_matches(parts.rows, parts.earlier, ["order_id"], "counted")
         additions = flagged.join(orders, "order_id").select(
             utc_date(F.col("order_ts")).alias("date"),
@@ -51,41 +57,44 @@ class DailyMetrics(StreamJob):
 class WeeklyTopSkus(StreamJob):
     """Keeps each week's best products from a stream of orders, given the static ``items``.
 
-    Spark's state holds the totals of every week and sku. Totals only grow, so the new ranking is
-    found among the old ranking and the totals that the batch changed.
+    A batch reads only the lines of its own orders, and logs the new totals of the weeks and skus
+    that they change. Totals only grow, so the new ranking is found among the old ranking and those.
     """
 
-    output_mode = "update"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        target: str | None,
-        items: DataFrame,
-        count: int = 10,
-        lines_per_task: int = 10_000,
-    ):
+    def __init__(self, spark: SparkSession, target: str | None, items: DataFrame, count: int = 10):
         super().__init__(spark, target)
         self.items = items
         self.count = count
-        self.lines_per_task = lines_per_task
+        log = self.store.table("weekly_sku_totals", _TOTALS_SCHEMA)
+        self.totals = KeyedTable(log, _WEEK_AND_SKU, "units_sold", min_batches=16)
         self.ranking = self.store.table("weekly_top_skus", _RANKING_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        week = utc_week(F.col("order_ts")).alias("week_start")
-        orders = stream.where(is_sold()).select("order_id", week)
-        # Stateful queries run without adaptive execution, so huge orders are salted by hand.
-        sold = salted_join(self.items, orders, "order_id", "line_no", self.lines_per_task)
-        return sold.groupBy("week_start", "sku").agg(*units_and_revenue())
+        week = utc_week(F.col("order_ts"))
+        sold = stream.where(is_sold())
+        return sold.select("order_id", week.alias("week_start"), F.unix_date(week).alias("day"))
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        if is_replay(rows, self.ranking, batch):
-            return
-        known = self.ranking.read().drop("sku_rank").unionByName(rows)
-        contenders = newest(known, ["week_start", "sku"], "units_sold")
+        if not self.totals.log.has(batch):
+            self.totals.log.append(self._new_totals(materialize(rows, "orders")), batch)
+        known = self.ranking.read().unionByName(self.totals.log.read(batch), True)
+        contenders = newest(known, _WEEK_AND_SKU, "units_sold")
         order = best_seller_order()
         best = top_per_group(contenders, ["week_start"], order, self.count, "sku_rank")
         self.ranking.replace(best, batch)
+        self.totals.merge_if_due()
 
     def read(self) -> DataFrame:
         return self.ranking.read()
+
+    def _new_totals(self, orders: DataFrame) -> DataFrame:
+        lines = Footprint(orders, ["order_id"], "order_id").narrow(self.items, "order_id")
+        keys, measures = [*_WEEK_AND_SKU, "day"], ("units_sold", "revenue")
+        added = orders.join(lines, "order_id").groupBy(keys).agg(*units_and_revenue())
+        if not self.totals.log.batches():
+            return added
+        added = materialize(added, "sold")
+        logged = Footprint(added, _WEEK_AND_SKU, "day").narrow(self.totals.log.read(), "day")
+        before = logged.groupBy(keys).agg(*(F.max(name).alias(name) for name in measures))
+        both = added.unionByName(before).groupBy(keys)
+        return both.agg(*(F.sum(name).alias(name) for name in measures))

@@ -15,7 +15,7 @@ from ordermill.analytics import baskets
 from ordermill.analytics import queries as analytics
 from ordermill.analytics import sql as analytics_sql
 from ordermill.operators.graph import connected_components
-from ordermill.operators.joins import salted_join
+from ordermill.operators.joins import spread_join
 from ordermill.operators.merge import merge
 from ordermill.operators.ordered import order_groups
 from ordermill.operators.ranking import keep_first
@@ -82,9 +82,10 @@ def test_ordered_queries_hold_across_slices(spark, odd_dir, queries, sql, name):
     assert_matches_sql(result, odd_dir, getattr(sql, name.upper()))
 
 
-def test_salted_join_agrees_with_a_plain_join(spark, skewed):
-    table = frame(spark, "key bigint, label string", [(3, "hot"), (3, "again"), (1, "cold")])
-    assert bag(salted_join(skewed, table, "key", "id", 30)) == bag(table.join(skewed, "key"))
+def test_spread_join_agrees_with_a_plain_join(skewed):
+    left = skewed.select("key", "id")
+    right = skewed.where("id % 4 = 0").selectExpr("key", "id AS b")
+    assert bag(spread_join(left, right, ["key"], tile=8)) == bag(left.join(right, "key"))
 
 
 def test_merge_replaces_with_nulls_and_tells_what_changed(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -14,7 +15,7 @@ from ordermill.streaming.customers import CurrentCustomers
 from ordermill.streaming.items import ItemFaultCounts, ItemOrderMatcher, arrivals
 from ordermill.streaming.orders import CurrentOrders, OrderIntake
 from ordermill.streaming.revenue import DailyMetrics, WeeklyTopSkus
-from tests.support import assert_matches_sql, stopped_at
+from tests.support import assert_matches_sql, rows_shuffled, stopped_at
 
 DELIVERIES = 4
 
@@ -52,7 +53,7 @@ JOBS = {
         sql.STREAM_DAILY_METRICS,
     ),
     "ranking": (
-        lambda spark, target, data: WeeklyTopSkus(spark, target, data["stored_order_items"], 3, 2),
+        lambda spark, target, data: WeeklyTopSkus(spark, target, data["stored_order_items"], 3),
         ["stored_orders"],
         "weekly_top_skus",
         f"SELECT * FROM ({sql.STREAM_TOP_SKUS}) WHERE sku_rank <= 3",
@@ -97,6 +98,42 @@ def test_result_survives_shuffled_deliveries_and_stops(spark, odd, odd_dir, tmp_
     assert_matches_sql(run(), odd_dir, expected)
 
 
+@pytest.mark.parametrize("name", ["intake", "matches", "daily", "ranking"])
+def test_a_batch_with_a_late_row_shuffles_no_more_than_its_own_size_needs(spark, tmp_path, name):
+    size, late = 100, 0
+    facts = spark.range(50_000).selectExpr(
+        *(f"id AS {key}" for key in ("order_id", "customer_id", "record_no", "file_id")),
+        *(f"timestamp_seconds(id * 3600) AS {time}" for time in ("order_ts", "delivered_at")),
+        "'placed' AS status",
+        "string(id) AS sku",
+        "1 AS line_no",
+        "1 AS quantity",
+        "2.50 AS unit_price",
+        "to_json(named_struct('customer_id', id, 'status', 'placed')) AS line_text",
+    )
+
+    def table(rows, table_name):
+        return rows.select([c for c in rows.columns if c in str(SCHEMAS[table_name])])
+
+    build, streamed, *_ = JOBS[name]
+    job = build(spark, str(tmp_path), {key: table(facts, key) for key in SCHEMAS})
+    for number in range(5):
+        rows = facts.where(f"order_id DIV {size} = {number} OR order_id = {late}")
+        batch = [table(rows, key) for key in streamed]
+        batch = job.prepare(arrivals(*batch) if len(batch) > 1 else batch[0])
+        shuffled = rows_shuffled(spark, partial(job.write, batch, f"batch-{number}"))
+        if number == 1:
+            early = shuffled
+    assert shuffled <= 1.1 * early < 40 * size
+
+
+def test_state_leaves_the_heap_unless_the_session_has_chosen(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    stream = Dataset(session, odd_dir).stream("raw_customers")
+    CurrentCustomers(session, str(tmp_path)).catch_up(stream)
+    assert any(tmp_path.rglob("*.changelog")) and not any(tmp_path.rglob("*.delta"))
+
+
 def test_a_missing_table_is_an_error_rather_than_an_idle_stream(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         Dataset(spark, str(tmp_path)).stream(next(iter(SCHEMAS)))
