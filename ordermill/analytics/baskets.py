@@ -17,7 +17,8 @@ from ordermill.functions.numbers import ratio
 from ordermill.operators.joins import broadcast_if_small, flag_matches, lookup
 from ordermill.operators.ranking import top_per_group
 from ordermill.operators.reshape import union_all
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize, working_space
+from ordermill.session import shuffle_partitions
 
 
 def basket_entries(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -37,8 +38,8 @@ def _deferred_baskets(large_entries: DataFrame, count: int) -> DataFrame:
     return largest.groupBy("sku").agg(F.collect_list("order_id").alias("deferred"))
 
 
-def _count_pairs(entries: DataFrame, tile_size: int) -> DataFrame:
-    """In how many baskets each pair of the given entries meets.
+def meetings_in_baskets(entries: DataFrame, tile_size: int) -> DataFrame:
+    """``sku_a`` and ``sku_b`` once for each basket in which the given entries have both.
 
     A large basket is hashed into tiles of about ``tile_size`` skus, and each pair of tiles is a row
     of its own, so neither an array nor the work of one task grows with the basket.
@@ -50,12 +51,14 @@ def _count_pairs(entries: DataFrame, tile_size: int) -> DataFrame:
     own = tiles.select("order_id", "skus", F.col("tile").alias("own_tile"))
     visiting = own.withColumn("tile", F.explode(F.sequence(F.lit(0), "own_tile")))
     meetings = visiting.join(tiles.withColumnRenamed("skus", "others"), ["order_id", "tile"])
+    # The rows are small until they are exploded, so adaptive execution would merge their tasks.
+    tasks = shuffle_partitions(entries.sparkSession)
     return (
-        meetings.withColumn("sku", F.explode("skus"))
+        meetings.repartition(tasks, "order_id", "own_tile", "tile")
+        .withColumn("sku", F.explode("skus"))
         .withColumn("other", F.explode("others"))
         .where((F.col("own_tile") != F.col("tile")) | (F.col("sku") < F.col("other")))
-        .groupBy(F.least("sku", "other").alias("sku_a"), F.greatest("sku", "other").alias("sku_b"))
-        .agg(F.count("*").alias("pair_orders"))
+        .select(F.least("sku", "other").alias("sku_a"), F.greatest("sku", "other").alias("sku_b"))
     )
 
 
@@ -96,7 +99,9 @@ def sku_pairs(entries: DataFrame, min_orders: int = 3, tile_size: int = 32) -> D
     skus = broadcast_if_small(skus.withColumn("deferred", F.coalesce("deferred", F.array())))
 
     sized = lookup(lookup(entries, skus, ["sku"], "inner"), large, ["order_id"])
-    pairs = _count_pairs(sized.where(~F.array_contains("deferred", F.col("order_id"))), tile_size)
+    undeferred = sized.where(~F.array_contains("deferred", F.col("order_id")))
+    meetings = meetings_in_baskets(undeferred, tile_size)
+    pairs = meetings.groupBy("sku_a", "sku_b").agg(F.count("*").alias("pair_orders"))
     for side in "ab":
         named = skus.toDF(*(f"{name}_{side}" for name in skus.columns))
         pairs = lookup(pairs, named, [f"sku_{side}"], "inner")
@@ -164,7 +169,9 @@ def frequent_sku_sets(
         .agg(rarest_first.alias("options"))
         .withColumns({"chosen": F.array().cast("array<string>"), "baskets": F.lit(1)})
     )
-    return union_all(_sets_by_size(_merged(baskets), threshold)).select(
+    with working_space(entries.sparkSession) as keep:
+        sets = keep(union_all(_sets_by_size(_merged(baskets), threshold)), "sku-sets")
+    return sets.select(
         F.sort_array(F.array_append("chosen", F.col("sku"))).alias("skus"),
         (F.size("chosen") + 1).alias("set_size"),
         "orders_count",

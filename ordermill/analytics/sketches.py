@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.analytics.sales import sales, sold_lines
 from ordermill.functions.times import utc_month
+from ordermill.scratch import materialize
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -41,20 +42,28 @@ def estimate_buyers(sketches: DataFrame) -> DataFrame:
 def order_value_quantiles(
     orders: DataFrame, items: DataFrame, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Percentiles of the value of each month's sales.
+    """Percentiles of the value of each month's sales. Each is the exact value of an actual order.
 
-    Each is the value of an actual order, to the 15 digits that the sketch's doubles hold.
+    The sketch works on doubles. A second pass finds the values that its estimate stands for, and
+    of several that agree in all of a double's digits, takes the one nearest to the wanted rank.
     """
+    month, rounded = utc_month(F.col("order_ts")), F.col("revenue").cast("double")
+    values = sales(orders, items).select(month.alias("order_month"), "revenue")
+    values = materialize(values, "order-values")
     fractions = [percent / 100 for percent in percents]
-    months = (
-        sales(orders, items)
-        .groupBy(utc_month(F.col("order_ts")).alias("order_month"))
-        .agg(
-            F.lit(list(percents)).alias("pct"),
-            F.count("*").alias("orders_count"),
-            F.percentile_approx("revenue", fractions, _QUANTILE_ACCURACY).alias("order_value"),
-        )
+    months = values.groupBy("order_month").agg(
+        F.lit(list(percents)).alias("pct"),
+        F.count("*").alias("orders_count"),
+        F.percentile_approx(rounded, fractions, _QUANTILE_ACCURACY).alias("estimate"),
     )
-    per_percent = F.inline(F.arrays_zip("pct", "order_value"))
-    listed = months.select("order_month", "orders_count", per_percent)
-    return listed.select("order_month", "pct", "orders_count", "order_value")
+    per_percent = F.inline(F.arrays_zip("pct", "estimate"))
+    # The calendar bounds this broadcast.
+    estimates = F.broadcast(months.select("order_month", "orders_count", per_percent))
+
+    keys = ["order_month", "pct", "orders_count"]
+    candidate = F.when(rounded == F.col("estimate"), F.col("revenue")).alias("value")
+    up_to_estimate = values.join(estimates, "order_month").where(rounded <= F.col("estimate"))
+    rank = F.sum("count").over(Window.partitionBy(keys).orderBy(F.asc_nulls_first("value")))
+    ranked = up_to_estimate.groupBy(*keys, candidate).count().withColumn("rank", rank)
+    reached = F.when(F.expr("100 * rank >= pct * orders_count"), F.col("value"))
+    return ranked.groupBy(keys).agg(F.coalesce(F.min(reached), F.max("value")).alias("order_value"))
