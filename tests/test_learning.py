@@ -219,3 +219,24 @@ def test_matching_finds_second_accounts_and_keeps_namesakes_apart(spark):
     assert sum(merged.get(1000 + person) == person for person in range(200, 280)) >= 72
     assert sum(account != 1000 + person for account, person in merged.items()) <= 5
     assert matching.matching_quality(pairs).first().area_under_roc > 0.85
+
+
+def test_no_count_of_accounts_and_no_namesake_hides_a_match(spark):
+    # Made-up people: one with many accounts, two namesakes, and strangers under a placeholder.
+    day, draw = date(2025, 1, 1), Random(5)
+    many = [(5000 + n, "una@shop.test", "Una Rowe", day + timedelta(40 * n)) for n in range(40)]
+    namesakes = [
+        (6000 + n, f"{local}@shop.test", "Vera Voss", day + timedelta(200 * n))
+        for n, local in enumerate(["vera.v", "unrelated", "mr.vera.v"])
+    ]
+    names = ("".join(draw.choices("abdegiklmnoprstu", k=12)) for _ in range(2000))
+    strangers = [(7000 + n, "till@shop.test", name, day) for n, name in enumerate(names)]
+    added = [(*account, "DE", None) for account in [*many, *namesakes, *strangers]]
+    accounts = frame(spark, CUSTOMERS.schema, [*people_with_second_accounts(), *added])
+
+    pairs = matching.score_account_pairs(accounts)
+    people = dict(rows_of(matching.resolve_people(accounts, pairs).drop("accounts_count")))
+    assert {people[5000 + n] for n in range(40)} == {5000}
+    assert [people[6000 + n] for n in range(3)] == [6000, 6001, 6000]
+    assert all(people[account] == account for account, *_ in strangers)
+    assert pairs.count() < 3 * len(people)
