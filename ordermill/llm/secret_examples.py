@@ -49,6 +49,12 @@ def _drawn(random: Random, alphabet: str, shortest: int, longest: int) -> str:
     return "".join(random.choices(alphabet, k=random.randint(shortest, longest)))
 
 
+def _invented_word(random: Random) -> str:
+    """Something pronounceable, so that words of languages the corpus lacks are harmless too."""
+    letters = ["bcdfghjklmnpqrstvwxyz", "aeiou", ascii_lowercase] * 3
+    return "".join(map(random.choice, letters[random.randint(0, 1) : random.randint(3, 9)]))
+
+
 def _secret(random: Random) -> tuple[str, str]:
     """A lead-in and a credential. A short one is a secret only by its lead-in."""
     lead = random.choice(_SECRET_NAMES) + random.choice(_JOINTS)
@@ -82,8 +88,9 @@ def _findings_in(text: str, count: int) -> Iterator[tuple[str, str, str, int]]:
     """The text's confirmed candidates, and ``count`` generated findings of each label."""
     yield from ((*snippet, 1) for _, snippet, sure in candidates(text, pattern_spans(text)) if sure)
     random = Random(text)
-    vocabulary = [*re.findall("[A-Za-z]{2,16}", text), *_HARMLESS_NAMES]
+    own_words = [*re.findall("[A-Za-z]{2,16}", text), *_HARMLESS_NAMES]
     for label in [0, 1] * count:
+        vocabulary = random.choice([own_words, [_invented_word(random) for _ in range(8)]])
         lead, value = _secret(random) if label else _harmless(random, vocabulary)
         at = random.randint(0, len(text))
         before = random.choices([f"{text[max(at - BEFORE, 0) : at]} ", ""], [9, 1])[0] + lead
