@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from ordermill.llm import bin_completion
 from ordermill.llm.batches import Texts, binary_view, offsets_of, owners
-from ordermill.llm.columns import free_name
 from ordermill.llm.encoder import SLICE_BYTES, Encoder
 from ordermill.scratch import materialize
 from ordermill.session import shuffle_partitions
@@ -70,7 +69,6 @@ def place_pieces(
     search ends when it is proven optimal, or after ``steps_per_piece`` fillings for each piece.
     The pieces are numbered and written first, so a repeated task packs them the same way again.
     """
-    group = free_name(pieces, "group")
     alone = {"sequence_id": 2 * F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
     numbered = materialize(pieces.withColumns(alone), "pieces")
     short = numbered.where(F.col("length") < capacity)
@@ -82,19 +80,19 @@ def place_pieces(
         bins = bin_completion.pack(rows["length"].to_pylist(), capacity, steps)
         sizes, firsts = np.fromiter(chain(*bins), np.int64), offsets_of(list(map(len, bins)))
         own_bin, starts, by_size = owners(firsts), offsets_of(sizes), np.argsort(sizes, stable=True)
-        placed = {
-            "sequence_id": 2 * (own_bin * groups + rows[group][0].as_py()) + 1,
-            "offset": starts[:-1] - starts[firsts[own_bin]],
-        }
-        for name, values in placed.items():
-            rows = rows.set_column(rows.schema.get_field_index(name), name, [values[by_size]])
-        return rows.drop_columns(group)
+        sequences = 2 * (own_bin * groups + rows["group"][0].as_py()) + 1
+        offsets = starts[:-1] - starts[firsts[own_bin]]
+        places = {"sequence_id": sequences[by_size], "offset": offsets[by_size]}
+        return pa.table({**places, "piece": rows["piece"]})
 
+    group = F.pmod(F.xxhash64("sequence_id"), F.lit(groups)).alias("group")
+    dealt = short.select(group, "length", *alone, F.struct("*").alias("piece"))
     # The rows are small but the search is not, so the tasks are not left to adaptive execution.
-    dealt = short.withColumn(group, F.pmod(F.xxhash64("sequence_id"), F.lit(groups)))
     tasks = min(4 * groups, shuffle_partitions(pieces.sparkSession))
-    packed = dealt.repartition(tasks, group).groupBy(group).applyInArrow(pack_group, short.schema)
-    return numbered.where(F.col("length") >= capacity).union(packed)
+    grouped = dealt.repartition(tasks, "group").groupBy("group")
+    packed = grouped.applyInArrow(pack_group, dealt.drop("group", "length").schema)
+    columns = (name if name in alone else F.col("piece")[name] for name in numbered.columns)
+    return numbered.where(F.col("length") >= capacity).union(packed.select(*columns))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
