@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import islice
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from uuid import UUID
@@ -85,8 +86,9 @@ def _harmless(random: Random, vocabulary: list[str]) -> tuple[str, str]:
 
 
 def _findings_in(text: str, count: int) -> Iterator[tuple[str, str, str, int]]:
-    """The text's confirmed candidates, and ``count`` generated findings of each label."""
-    yield from ((*snippet, 1) for _, snippet, sure in candidates(text, pattern_spans(text)) if sure)
+    """Up to ``count`` confirmed candidates, and as many generated findings of each label."""
+    found = candidates(text, pattern_spans(text))
+    yield from islice(((*snippet, 1) for _, snippet, confirmed in found if confirmed), count)
     random = Random(text)
     own_words = [*re.findall("[A-Za-z]{2,16}", text), *_HARMLESS_NAMES]
     for label in [0, 1] * count:

@@ -97,17 +97,21 @@ class SecretScanner:
 
     @classmethod
     def fit(
-        cls, findings: DataFrame, recall: float = 0.98, max_rows: int = 20_000
+        cls, findings: DataFrame, recall: float = 0.98, max_rows: int = 20_000, max_chars: int = 240
     ) -> SecretScanner:
-        """Learn from at most ``max_rows`` distinct labelled findings, chosen by their hashes.
+        """Learn from a sample of at most ``max_rows`` labelled findings, of ``max_chars`` each.
 
         A finding has its ``value``, the text ``before`` and ``after`` it, and the ``label`` 1 for a
         secret or 0. A quarter of the values are held out. They calibrate the network, and set the
         highest threshold that still finds the share ``recall`` of their secrets. Without examples
         of both labels in either part, only the patterns apply.
         """
-        parts = [or_empty(name).alias(name) for name in Snippet._fields]
-        known = findings.select(*parts, F.col("label").cast("int")).where("label IN (0, 1)")
+        known = findings.where("label IN (0, 1)").select(
+            F.right(or_empty("before"), F.lit(BEFORE)).alias("before"),
+            F.left(or_empty("value"), F.lit(max_chars)).alias("value"),
+            F.left(or_empty("after"), F.lit(AFTER)).alias("after"),
+            F.col("label").cast("int"),
+        )
         sample = known.distinct().orderBy(F.xxhash64(*known.columns)).limit(max_rows)
         rows = sorted(sample.withColumn("held_out", fold("value", 4) == 0).collect())
         if len({(row.label, row.held_out) for row in rows}) < 4:
