@@ -11,14 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.corpus import Corpus, configure_for_texts
+from ordermill.llm.corpus import Corpus, configure_for_texts, tokenizer_file
 from ordermill.llm.decontamination import Benchmark
+from ordermill.llm.encoder import Encoder
+from ordermill.llm.packing import cut_pieces, place_pieces
 from ordermill.llm.quality_rules import NgramModel, QualityRules
-from ordermill.llm.queries import packing_plan
+from ordermill.llm.queries import PACKING_TOKENIZER
 from ordermill.llm.secret_examples import starter_findings
 from ordermill.llm.secret_scan import SecretScanner
 from ordermill.llm.simhash import SimHash
-from ordermill.scratch import materialize
+from ordermill.scratch import scratch_folder, working_space
+from ordermill.sinks.split import write_report
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +51,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 2,048, one row per piece."""
+    """One row per piece: its token ``ids`` and their place in a sequence of 2,048."""
     configure_for_texts(spark)
-    return packing_plan(docs)
+    placed = place_pieces(cut_pieces(docs, Encoder(tokenizer_file(PACKING_TOKENIZER))))
+    return placed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -62,9 +66,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a corpus's documents, each to the written result of the one before."""
-    docs = Corpus(spark, sf_dir)["documents"]
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to a corpus's documents, each to the written result of the one before.
+
+    The results go to ``<target>/<stage name>``, or without a ``target`` to scratch space.
+    """
+    docs, target = Corpus(spark, sf_dir)["documents"], target or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with working_space(spark):
+            docs = write_report(stage(spark, docs, sf_dir), f"{target}/{name}")
     return docs
