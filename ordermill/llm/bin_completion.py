@@ -80,8 +80,12 @@ class _Stock:
     def __iter__(self) -> Iterator[int]:
         return (size for size in _descending(self.present) for _ in range(self.counts[size]))
 
-    def fillings(self, room: int, spare: int) -> Iterator[Bin]:
-        """The ways to fill ``room`` that leave at most ``spare`` of it, the fullest first."""
+    def fillings(self, room: int) -> Iterator[Bin]:
+        """The ways to fill ``room``, the fullest first.
+
+        One item that fits exactly dominates all others. Exact pairs come next, as they are cheap to
+        find and mostly enough.
+        """
         if self.counts[room]:
             yield (room,)
             return
@@ -115,8 +119,6 @@ class _Stock:
                         yield (size,) * copies + rest
 
         for total in _descending(reachable[-1]):
-            if room - total > spare:
-                break
             ways = adding_up(total, len(sizes))
             yield from (way for way in ways if total < room or len(way) != 2)
 
@@ -133,43 +135,62 @@ class _Stock:
         return bool(self.present & (of_several | larger))
 
 
+class _Branch:
+    """The bins closed so far, and for each bin begun its largest item and its untried fillings."""
+
+    def __init__(self, sizes: Sequence[int], capacity: int):
+        self.stock, self.capacity = _Stock(sizes, capacity), capacity
+        self.closed: list[Bin] = []
+        self.wasted = 0
+        self._begun: list[tuple[int, Iterator[Bin]]] = []
+
+    def is_complete(self) -> bool:
+        return not self.stock.present and len(self._begun) == len(self.closed)
+
+    def step(self, allowed_waste: int) -> bool:
+        """Try one filling for the next bin, or go back if it has none left. False at the end."""
+        stock, spare = self.stock, allowed_waste - self.wasted
+        if len(self._begun) == len(self.closed):
+            if not stock.present:
+                return self._reopen()
+            largest = stock.present.bit_length() - 1
+            stock.change([largest], -1)
+            self._begun.append((largest, stock.fillings(self.capacity - largest)))
+
+        largest, fillings = self._begun[-1]
+        filling = next(fillings, None)
+        # The fillings only get worse, so the first that wastes too much ends them all.
+        if filling is None or (waste := self.capacity - largest - sum(filling)) > spare:
+            self._begun.pop()
+            stock.change([largest], 1)
+            return self._reopen()
+
+        stock.change(filling, -1)
+        if stock.improves(filling, waste):
+            stock.change(filling, 1)
+        else:
+            self.closed.append((largest, *filling))
+            self.wasted += waste
+        return True
+
+    def _reopen(self) -> bool:
+        if not self.closed:
+            return False
+        reopened = self.closed.pop()
+        self.stock.change(reopened[1:], 1)
+        self.wasted -= self.capacity - sum(reopened)
+        return True
+
+
 def pack(sizes: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
     """Bins for sizes from 1 to ``capacity``: the fewest, if ``max_steps`` fillings decide that."""
-    stock, total = _Stock(sizes, capacity), sum(sizes)
-    best, bound = best_fit(stock, capacity), fewest_bins(sizes, capacity)
+    branch, total = _Branch(sizes, capacity), sum(sizes)
+    best, bound = best_fit(branch.stock, capacity), fewest_bins(sizes, capacity)
     trial_every = next_trial = len(best) // _BEST_FIT_TRIALS + 1
-    closed: list[Bin] = []
-    choices: list[tuple[int, Iterator[Bin]]] = []
-    wasted = 0
-
     for _ in range(max_steps):
-        if len(best) == bound:
-            break
-        spare = (len(best) - 1) * capacity - total - wasted
-        if len(choices) == len(closed) and stock.present:
-            largest = stock.present.bit_length() - 1
-            stock.change([largest], -1)
-            choices.append((largest, stock.fillings(capacity - largest, spare)))
-
-        if len(choices) > len(closed):
-            largest, fillings = choices[-1]
-            filling = next(fillings, None)
-            if filling is not None and (waste := capacity - largest - sum(filling)) <= spare:
-                stock.change(filling, -1)
-                if stock.improves(filling, waste):
-                    stock.change(filling, 1)
-                    continue
-                closed.append((largest, *filling))
-                wasted += waste
-                if len(closed) == next_trial or not stock.present:
-                    best = min(best, closed + best_fit(stock, capacity), key=len)
-                    next_trial += trial_every
-                continue
-            stock.change([choices.pop()[0]], 1)
-
-        if not closed:
+        if len(best) == bound or not branch.step((len(best) - 1) * capacity - total):
             break
-        reopened = closed.pop()
-        stock.change(reopened[1:], 1)
-        wasted -= capacity - sum(reopened)
+        if len(branch.closed) == next_trial or branch.is_complete():
+            best = min(best, branch.closed + best_fit(branch.stock, capacity), key=len)
+            next_trial += trial_every
     return best

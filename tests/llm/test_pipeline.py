@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ordermill.concurrency import side_by_side
 from ordermill.llm import queries
+from ordermill.llm.__main__ import main
 from ordermill.llm.corpus import Corpus
 from ordermill.scratch import materialize
 from tests.llm.samples import SCHEMAS, junk, odd_documents, prose, with_clashes, write_corpus
@@ -62,6 +63,7 @@ def test_each_stage_removes_its_faults_and_nothing_else(spark, tmp_path):
     assert [row[:4] for row in bag(redacted) - bag(unleaked)] == [(303, masked, None, len(masked))]
     assert bag(packed.where("piece = 0").select("doc_id")) == bag(unleaked.select("doc_id"))
     assert max(values_of(packed, "piece")) > 10
+    assert packed.where("length(ids) <> 4 * length").isEmpty()
 
 
 @pytest.mark.parametrize("row_count", [0, 1], ids=["no rows", "only nulls"])
@@ -70,3 +72,10 @@ def test_every_query_accepts_tables_without_content(spark, tmp_path, row_count):
     jobs = dict(enumerate(QUERIES))
     results = side_by_side(spark, lambda _, query: rows_of(query(spark, folder)), jobs)
     assert [len(rows) for rows in results.values()] == [row_count] * 10 + [0]
+
+
+def test_the_command_line_writes_files_and_their_report(spark, tmp_path):
+    folder = write_corpus(tmp_path, pages=[(1, "http://a.test/", "<p>Hello</p>")])
+    main(["archived_pages", "--data", folder, "--output", f"{folder}/a", "--target", f"{folder}/b"])
+    assert values_of(spark.read.parquet(f"{folder}/a"), "payload_bytes") == [12]
+    assert (tmp_path / "b" / "00000-00000.warc.gz").exists()
