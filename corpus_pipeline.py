@@ -8,6 +8,8 @@ operator; an empty table passes through all of them.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from ordermill.llm.secret_examples import starter_findings
 from ordermill.llm.secret_scan import SecretScanner
 from ordermill.llm.simhash import SimHash
 from ordermill.scratch import scratch_folder, working_space
+from ordermill.session import build_session
 from ordermill.sinks.split import write_report
 
 
@@ -76,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
         with working_space(spark):
             docs = write_report(stage(spark, docs, sf_dir), f"{target}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("--data", required=True, help="folder with the corpus's tables")
+    parser.add_argument("--target", required=True, help="new folder for the stages' results")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.target)
