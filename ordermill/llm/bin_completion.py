@@ -84,16 +84,15 @@ class _Stock:
         """The ways to fill ``room``, the fullest first.
 
         One item that fits exactly dominates all others. Exact pairs come next, as they are cheap to
-        find and mostly enough.
+        find and mostly enough; plentiful sizes first, so that they are not all left to the end.
         """
         if self.counts[room]:
             yield (room,)
             return
-        for size in _descending(self.present & self._mirrored >> self.capacity - room):
-            if 2 * size < room:
-                break
-            if 2 * size > room or self.counts[size] > 1:
-                yield size, room - size
+        paired = self.present & self._mirrored >> self.capacity - room & _up_to(room // 2)
+        pairs = [(room - size, size) for size in _descending(paired)]
+        pairs.sort(key=lambda pair: -self.counts[pair[0]] - self.counts[pair[1]])
+        yield from (pair for pair in pairs if pair[0] > pair[1] or self.counts[pair[0]] > 1)
 
         # reachable[n] has the sums of the n smallest sizes, so no enumeration ends in a dead end.
         within = _up_to(room)
