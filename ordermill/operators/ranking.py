@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import broadcast_if_small, lookup
 from ordermill.operators.outcomes import OUTCOME, SUPERSEDED, is_clean, labelled, reject
 from ordermill.operators.reshape import column
+from ordermill.session import fits_one_task
 
 _SALT = "_salt"
+_COPIES = "_copies"
 
 # A group is cut into this many parts per input partition, so the parts multiply with the data,
 # up to a total whose winners one task compares with ease.
@@ -29,21 +32,29 @@ def keep_first(
 
     Nulls sort last and null keys form one group. Exact copies of the winner lose too.
 
-    Rows first compete within salted parts of their group, and only the winners of the parts meet.
-    The salt mixes the row's values with its input partition, so it spreads exact copies as well,
-    yet comes out the same when a lost task is run again.
+    The repeated keys are found from the keys alone, and only their rows are ranked. They first
+    compete within salted parts of their group, and only the winners of the parts meet. The salt
+    mixes the row's values with its input partition, so it spreads exact copies as well, yet comes
+    out the same when a lost task is run again. Input that one task could hold is simply ranked.
     """
     direction = F.desc_nulls_last if descending else F.asc_nulls_last
     order = [direction(column(name)) for name in order_by]
-    within_part = Window.partitionBy(*keys, OUTCOME, _SALT).orderBy(*order)
-    among_winners = Window.partitionBy(*keys, F.when(~is_clean(), column(_SALT))).orderBy(*order)
 
+    def outranked(rivals: DataFrame, *group: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*keys, *group).orderBy(*order))
+        return reject(rivals, rank > 1, others)
+
+    rows = labelled(rows)
+    if fits_one_task(rows):
+        return outranked(rows, OUTCOME)
+
+    counted = rows.groupBy(*keys).agg(F.count("*").alias(_COPIES))
+    repeated = broadcast_if_small(counted.where(F.col(_COPIES) > 1).drop(_COPIES))
     part = F.pmod(F.hash(*map(column, order_by)), F.lit(_PARTS_PER_PARTITION))
     salt = F.pmod(F.hash(F.spark_partition_id(), part), F.lit(_MOST_PARTS))
-    rows = labelled(rows).withColumn(_SALT, salt)
-    for window in (within_part, among_winners):
-        rows = reject(rows, F.row_number().over(window) > 1, others)
-    return rows.drop(_SALT)
+    rivals = lookup(rows, repeated, keys, "left_semi").withColumn(_SALT, salt)
+    ranked = outranked(outranked(rivals, OUTCOME, _SALT), F.when(~is_clean(), column(_SALT)))
+    return lookup(rows, repeated, keys, "left_anti").union(ranked.drop(_SALT))
 
 
 def first_by(value: Column, order_by: Sequence[str]) -> Column:

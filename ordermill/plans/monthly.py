@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.concurrency import side_by_side
 from ordermill.functions.times import utc_month
 from ordermill.model import DELIVERED_AT
 from ordermill.operators.reshape import stack_tables
 from ordermill.plans.load import clean_and_load
+from ordermill.scratch import scratch_folder, working_space
 from ordermill.sinks.tables import BatchTable
 from ordermill.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_MONTH = "delivery_month"
 _JOURNAL_SCHEMA = (
     "delivery_month date, table_name string, rows_delivered bigint, rows_inserted bigint, "
     "rows_after bigint"
@@ -29,25 +32,25 @@ def journal(warehouse: Warehouse) -> BatchTable:
     return warehouse.table("journal/monthly_loads", _JOURNAL_SCHEMA)
 
 
+def _filed_by_month(rows: DataFrame) -> DataFrame:
+    """The rows written once into a folder per UTC month, so that no month reads another's."""
+    dated = rows.withColumn(_MONTH, utc_month(F.col(DELIVERED_AT)))
+    folder = scratch_folder(rows.sparkSession, "months")
+    dated.write.partitionBy(_MONTH).parquet(folder)
+    return rows.sparkSession.read.schema(dated.schema).parquet(folder)
+
+
 def _deliveries(feeds: Mapping[str, DataFrame]) -> dict[date, dict[str, int]]:
     """The number of rows per UTC month and table."""
-    month = utc_month(F.col(DELIVERED_AT)).alias("month")
-    months = stack_tables({name: rows.select(month) for name, rows in feeds.items()})
+    months = stack_tables({name: rows.select(_MONTH) for name, rows in feeds.items()})
     delivered: dict[date, dict[str, int]] = {}
-    for first_day, name, count in months.groupBy("month", "table_name").count().collect():
+    for first_day, name, count in months.groupBy(_MONTH, "table_name").count().collect():
         if first_day is None:
             raise ValueError(f"{count} rows of {name} have no {DELIVERED_AT}")
         delivered.setdefault(first_day, dict.fromkeys(feeds, 0))[name] = count
     return delivered
 
 
-def _delivered_in(month: date) -> Column:
-    """A plain range, which the scan can use to skip the files of other months."""
-    start = datetime.combine(month, time(), timezone.utc)
-    end = (start + timedelta(days=31)).replace(day=1)
-    return (F.col(DELIVERED_AT) >= F.lit(start)) & (F.col(DELIVERED_AT) < F.lit(end))
-
-
 def _landed_counts(warehouse: Warehouse, delivered: Mapping[str, int], batch: str) -> DataFrame:
     """Counted from the committed files' footers, so the figures are right after a restart too."""
     counts = {}
@@ -70,14 +73,16 @@ def load_by_month(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -> DataF
     again, so give the job only months whose deliveries are complete.
     """
     finished = journal(warehouse.set_up())
+    feeds = side_by_side(warehouse.spark, lambda _, rows: _filed_by_month(rows), feeds)
     for month, delivered in sorted(_deliveries(feeds).items()):
         batch = f"month-{month:%Y-%m}"
         if finished.has(batch):
             log.info("%s is finished already", batch)
             continue
-        in_month = _delivered_in(month)
-        increment = {name: rows.where(in_month) for name, rows in feeds.items()}
-        clean_and_load(warehouse, increment, batch, incremental=True)
+        in_month = F.col(_MONTH) == month
+        increment = {name: rows.where(in_month).drop(_MONTH) for name, rows in feeds.items()}
+        with working_space(warehouse.spark):
+            clean_and_load(warehouse, increment, batch, incremental=True)
         counts = _landed_counts(warehouse, delivered, batch)
-        finished.append(counts.withColumn("delivery_month", F.lit(month)), batch)
+        finished.append(counts.withColumn(_MONTH, F.lit(month)), batch)
     return finished.read()

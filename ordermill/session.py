@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # For any session that runs the jobs. They change plans, never results.
 JOB_SETTINGS = {
@@ -68,6 +68,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` are computed from is within the session's size for a partition."""
+    spark = rows.sparkSession
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    limit = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size())) <= limit
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -25,6 +25,9 @@ from ordermill.sources.dataset import SCHEMAS
 # Keeps adaptive execution from merging the partitions of tiny inputs into one.
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+# Makes even a tiny input too large for one task, so that it gets the plans of a large one.
+SMALL_TASKS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"}
+
 
 def arrow_table(schema: StructType | str, rows: Iterable[Sequence]) -> pa.Table:
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

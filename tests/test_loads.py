@@ -17,7 +17,16 @@ from ordermill.plans import load, monthly, refresh, replay, strict, upsert, view
 from ordermill.plans.sql import INCREMENTAL_MONTHLY_LOADS, UPSERT_ORDER_ITEMS
 from ordermill.sinks.warehouse import Warehouse
 from ordermill.sources.dataset import Dataset
-from tests.support import assert_matches_sql, bag, frame, rows_of, stopped_at, values_of
+from tests.support import (
+    SMALL_TASKS,
+    assert_matches_sql,
+    bag,
+    frame,
+    rows_of,
+    settings,
+    stopped_at,
+    values_of,
+)
 
 OUTPUTS = ("landing", "quarantine", "rejects", "skipped")
 
@@ -67,6 +76,12 @@ def test_loading_cleaned_frames_equals_cleaning_while_loading(loaded, odd, wareh
     assert contents(warehouse) == contents(loaded)
 
 
+def test_the_plans_for_large_feeds_load_the_same_rows(spark, loaded, odd, warehouse):
+    with settings(spark, SMALL_TASKS):
+        load.clean_and_load(warehouse, odd.feeds(), "feeds")
+    assert contents(warehouse) == contents(loaded)
+
+
 def test_uncleaned_rows_meet_every_constraint(spark, warehouse):
     # Made-up customers, each with one fault.
     schema = "record_no bigint, email string, customer_id string, signup_date string"

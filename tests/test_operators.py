@@ -22,7 +22,15 @@ from ordermill.operators.ranking import keep_first
 from ordermill.quality import queries as quality
 from ordermill.quality import sql as quality_sql
 from ordermill.quality.identity import one_typo_apart
-from tests.support import MANY_PARTITIONS, assert_matches_sql, bag, frame, rows_of, settings
+from tests.support import (
+    MANY_PARTITIONS,
+    SMALL_TASKS,
+    assert_matches_sql,
+    bag,
+    frame,
+    rows_of,
+    settings,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -38,11 +46,13 @@ def skewed(spark):
     return spark.range(400, numPartitions=5).selectExpr(key, "id", "id * 37 % 11 - 5 AS amount")
 
 
+@pytest.mark.parametrize("task_size", [{}, SMALL_TASKS])
 @pytest.mark.parametrize("descending", [False, True])
-def test_keep_first_leaves_one_of_many_copies(spark, descending):
+def test_keep_first_leaves_one_of_many_copies(spark, descending, task_size):
     values = [(key, rank) for key in ("a", None) for rank in (None, 1, 2, 3)] * 50
     rows = frame(spark, "key string, rank int", values).repartition(6)
-    labelled = keep_first(rows, ["key"], ["rank"], descending=descending)
+    with settings(spark, task_size):
+        labelled = keep_first(rows, ["key"], ["rank"], descending=descending)
     best = 3 if descending else 1
     kept = labelled.where("outcome = 'clean'").drop("outcome")
     assert bag(kept) == {("a", best): 1, (None, best): 1}
