@@ -11,8 +11,10 @@ from ordermill.functions.conditions import any_of
 from ordermill.model import CUSTOMERS, DELIVERED_AT, ORDERS, RECORD_NO
 from ordermill.operators.outcomes import CLEAN, OUTCOME, is_rejected, reject
 from ordermill.operators.rules import reject_orphans
+from ordermill.scratch import materialize
 from ordermill.sinks.tables import KeyedTable
 from ordermill.sources.json_lines import parse_json_lines
+from ordermill.streaming.footprint import Footprint
 from ordermill.streaming.job import StreamJob
 
 
@@ -34,8 +36,9 @@ class OrderIntake(StreamJob):
         return normalize_orders(parsed.drop("malformed"))
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        key = CUSTOMERS.key
-        cleaned = reject_orphans(rows, self.customers, key, "missing_customer", unique=True)
+        key, rows = CUSTOMERS.key, materialize(rows, "orders")
+        customers = Footprint(rows, key, *key).narrow(self.customers, *key)
+        cleaned = reject_orphans(rows, customers, key, "missing_customer", unique=True)
         cleaned = cleaned.withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
         self.store.route(cleaned, batch, {self.rejects: is_rejected()}, otherwise=self.orders)
 

@@ -9,13 +9,14 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from ordermill.session import BROADCAST_LIMITS
 from ordermill.sources.dataset import SCHEMAS, Dataset
 from ordermill.streaming import sql
 from ordermill.streaming.customers import CurrentCustomers
 from ordermill.streaming.items import ItemFaultCounts, ItemOrderMatcher, arrivals
 from ordermill.streaming.orders import CurrentOrders, OrderIntake
 from ordermill.streaming.revenue import DailyMetrics, WeeklyTopSkus
-from tests.support import assert_matches_sql, rows_shuffled, stopped_at
+from tests.support import assert_matches_sql, rows_shuffled, settings, stopped_at
 
 DELIVERIES = 4
 
@@ -121,7 +122,8 @@ def test_a_batch_with_a_late_row_shuffles_no_more_than_its_own_size_needs(spark,
         rows = facts.where(f"order_id DIV {size} = {number} OR order_id = {late}")
         batch = [table(rows, key) for key in streamed]
         batch = job.prepare(arrivals(*batch) if len(batch) > 1 else batch[0])
-        shuffled = rows_shuffled(spark, partial(job.write, batch, f"batch-{number}"))
+        with settings(spark, dict.fromkeys(BROADCAST_LIMITS, "-1")):
+            shuffled = rows_shuffled(spark, partial(job.write, batch, f"batch-{number}"))
         if number == 1:
             early = shuffled
     assert shuffled <= 1.1 * early < 40 * size
