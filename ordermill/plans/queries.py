@@ -1,7 +1,7 @@
 """The warehouse jobs, run from a dataset folder into a new warehouse.
 
-It is in the folder ``target``, or without one in scratch space.
-Where a job needs a filled target, the dataset's stored tables are its earlier contents.
+It is in the folder ``target``, or without one in scratch space. Where a job needs a filled target,
+the dataset's stored tables are its earlier contents.
 """
 
 from __future__ import annotations
