@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 from ordermill.llm import golay
 from ordermill.llm.batches import Texts, bounded_runs, offsets_of, over_texts, ranges
 from ordermill.llm.columns import free_name
-from ordermill.operators.graph import connected_components
+from ordermill.operators.graph import component_leaders
 from ordermill.operators.joins import broadcast_if_small, lookup
 from ordermill.operators.ranking import top_per_group
 from ordermill.scratch import materialize
@@ -143,20 +143,19 @@ class SimHash:
         """Pairs of the distinct ``fingerprint`` values that connect what all near pairs connect."""
         return self._cells(fingerprints).mapInArrow(self._spanning_links, "first long, second long")
 
-    def _groups(self, prints: DataFrame) -> DataFrame:
-        """Per distinct fingerprint, its group's lowest fingerprint and lowest document."""
-        firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("component_id"))
-        firsts = materialize(firsts, "distinct-fingerprints")
-        nodes = firsts.select("fingerprint")
-        clusters = connected_components(nodes, self.links(nodes)).drop("cluster_size")
-        members = materialize(firsts.join(clusters, "fingerprint"), "near-groups")
-        lowest = members.groupBy("cluster_id").agg(F.min("component_id").alias("component_id"))
-        return lookup(members.drop("component_id"), lowest, ["cluster_id"], "inner")
-
     def _labelled(self, docs: DataFrame) -> DataFrame:
+        """Per row, its fingerprint, the one that is its group's ``leader``, and the lowest id."""
         prints = docs.select("doc_id", self.fingerprint("text").alias("fingerprint"))
         prints = materialize(prints, "fingerprints")
-        return lookup(prints, self._groups(prints), ["fingerprint"], "inner")
+        distinct = materialize(prints.select("fingerprint").distinct(), "distinct-fingerprints")
+        leaders = component_leaders(self.links(distinct)).toDF("fingerprint", "leader")
+        members = lookup(prints, broadcast_if_small(leaders), ["fingerprint"])
+        members = members.withColumn("leader", F.coalesce("leader", "fingerprint"))
+
+        groups = members.groupBy("leader").agg(F.min("doc_id"), F.count("*").alias("size"))
+        shared = broadcast_if_small(groups.where("size > 1").drop("size").toDF("leader", "lowest"))
+        labelled = lookup(members, shared, ["leader"])
+        return labelled.withColumn("component_id", F.coalesce("lowest", "doc_id")).drop("lowest")
 
     def components(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``fingerprint`` and ``component_id``, its group's lowest id, for every row.
@@ -188,7 +187,7 @@ class SimHash:
         rivals = rivals.withColumn(key, F.struct("doc_id", self.fingerprint("text").alias("bits")))
         leaders = labelled.where(leads).select(
             F.struct("doc_id", F.col("fingerprint").alias("bits")).alias(other),
-            F.col("cluster_id").alias(group),
+            F.col("leader").alias(group),
         )
         leading = rivals.join(leaders.distinct(), F.equal_null(key, other))
         winners = top_per_group(leading, [group], ["text"], 1, rank)
