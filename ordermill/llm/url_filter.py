@@ -79,7 +79,7 @@ def _grams(urls: DataFrame, order: int, *carried: Column | str) -> DataFrame:
     The spellings are dealt out first, because this multiplies rows. As bytes they can be cut at any
     position in constant time.
     """
-    spread = urls.repartition(shuffle_partitions(urls.sparkSession), "spelling").distinct()
+    spread = urls.distinct().repartition(shuffle_partitions(urls.sparkSession), "spelling")
     padded = F.concat(F.lit(_START * order), "spelling", F.lit(_END)).cast("binary")
     kept = spread.select(*carried, padded.alias("padded"))
     placed = kept.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("padded") - order)))
