@@ -2,8 +2,8 @@
 
 Each language has a probability for every piece of one fixed vocabulary. A lower-cased text's
 likelihood is the sum over all ways to spell it with pieces. No piece crosses white space, so that
-sum is a product over words, and each distinct word is worked out once. A run of more than 64 bytes
-without white space is read as several words; all of it still counts.
+sum is a product over words, and each distinct word is worked out once. The sum is exact for words
+of any length, such as whole paragraphs of a script without spaces.
 
 Training is expectation maximisation over the word counts of all labelled documents. Rows without
 a language or a word teach nothing. A text that is null or has no letter is ``und`` with score 0, as
@@ -23,17 +23,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.batches import (
-    Texts,
-    Words,
-    factorize,
-    offsets_of,
-    over_texts,
-    owners,
-    run_sums,
-)
+from ordermill.llm.batches import Texts, Words, factorize, over_texts, run_sums
 from ordermill.llm.columns import with_fields
-from ordermill.llm.lattice import LEAST_PROBABILITY, LONGEST_WORD, Lattice, Vocabulary
+from ordermill.llm.lattice import LEAST_PROBABILITY, Lattice, Vocabulary
 from ordermill.scratch import materialize
 
 UNDETERMINED = "und"
@@ -42,11 +34,7 @@ _SLICE_BYTES = 2**23
 
 
 def _words(texts: Texts) -> Words:
-    words = Texts(pc.utf8_lower(texts.strings)).words()
-    first_parts = offsets_of(-(-np.diff(words.byte_offsets) // LONGEST_WORD))
-    word = owners(first_parts)
-    starts = words.byte_offsets[word] + (np.arange(len(word)) - first_parts[word]) * LONGEST_WORD
-    return Words(words.data, np.append(starts, len(words.data)), first_parts[words.text_offsets])
+    return Texts(pc.utf8_lower(texts.strings)).words()
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:

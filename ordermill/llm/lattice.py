@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -10,20 +10,26 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from ordermill.llm.batches import Texts
+from ordermill.llm.batches import Texts, bounded_runs, offsets_of, owners, ranges, run_sums
 
-# With words of at most this many bytes, no piece below this probability, and every byte scaled up
-# by this factor, all sums stay within the range of a double and need no logarithms.
-LONGEST_WORD = 64
+# With parts and pieces of at most this many bytes, no piece below this probability, and every byte
+# scaled up by this factor, a part's sums stay within the range of a double and need no logarithms.
+PART_BYTES, LONGEST_PIECE = 40, 48
 LEAST_PROBABILITY = 1e-7
 _BYTE_SCALE = 3000.0
 
+# The matrices of long words are held for about this much text at a time.
+_BLOCK_BYTES = 2**19
+
 
 class Vocabulary:
     """Pieces of UTF-8. Every single byte is one, so any word can be spelled."""
 
     def __init__(self, pieces: Iterable[bytes]):
         self.pieces = sorted({*(bytes([value]) for value in range(256)), *pieces})
+        self.longest = max(map(len, self.pieces))
+        if self.longest > LONGEST_PIECE:
+            raise ValueError(f"A piece may have {LONGEST_PIECE} bytes, not {self.longest}")
 
     @classmethod
     def from_sentencepiece(cls, path: str | Path) -> Vocabulary:
@@ -52,55 +58,135 @@ class Vocabulary:
 
     def scaled(self, probabilities: np.ndarray) -> np.ndarray:
         """Piece probabilities, in the last axis, as the weights that a :class:`Lattice` takes."""
-        lengths = np.fromiter(map(len, self.pieces), float).clip(max=LONGEST_WORD)
+        lengths = np.fromiter(map(len, self.pieces), float)
         return probabilities * _BYTE_SCALE**lengths
 
 
-class Lattice:
-    """A state before and after each byte of some words, and an edge for each piece found there."""
-
-    def __init__(self, words: pa.Array, vocabulary: Vocabulary):
-        spelled = Texts(words.cast(pa.large_binary()).view(pa.large_string()))
-        data = np.insert(spelled.data, spelled.offsets[1:], 0)
-        self._lengths, self._states = np.diff(spelled.offsets), len(data)
-        self._first = spelled.offsets[:-1] + np.arange(len(words))
-        self._last = self._first + self._lengths
+def _carry(
+    transfers: np.ndarray, parts: np.ndarray, ends: np.ndarray, step: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Walk each chain of matrices from its entry in ``parts`` to that in ``ends``.
+
+    Returns the sums that enter each part, scaled to add up to one, and their growth within it.
+    """
+    entering, growth = np.zeros(transfers.shape[:2]), np.empty(len(transfers))
+    entering[parts, 0] = 1
+    while len(parts):
+        leaving = np.einsum("pi,pij->pj", entering[parts], transfers[parts])
+        growth[parts] = leaving.sum(axis=1)
+        goes_on = parts != ends
+        parts, ends = parts[goes_on] + step, ends[goes_on]
+        entering[parts] = leaving[goes_on] / growth[parts - step, None]
+    return entering, growth
+
+
+class _Chains:
+    """Words as chains of parts, with a state between any two bytes and an edge for each piece.
+
+    A piece belongs to the part in which it starts. It may end some bytes into the next, so a part
+    has several exits, which are the entries of the next. All parts are worked out at once, each to
+    a matrix from its entries to its exits, and a word's sum is the product of its matrices.
+    """
+
+    def __init__(self, words: Texts, vocabulary: Vocabulary):
+        self._lengths = np.diff(words.offsets)
+        self._chains = offsets_of(np.maximum(-(-self._lengths // PART_BYTES), 1))
+        word = owners(self._chains)
+        begins = words.offsets[word] + (np.arange(len(word)) - self._chains[word]) * PART_BYTES
+        in_sight = np.minimum(words.offsets[word + 1] - begins, PART_BYTES + vocabulary.longest - 1)
+        bounds = offsets_of(in_sight + 1)
+        first, end = bounds[:-1], bounds[1:] - 1
+        last = np.minimum(first + PART_BYTES, end)
+
+        data = np.append(words.data, np.uint8(0))[ranges(begins, in_sight + 1)]
         inner = np.ones(len(data), bool)
-        inner[self._last] = False
-
-        # Edges are grouped by place and length: within a group no two share a state, and a group
-        # depends only on those before it.
-        children, pieces = vocabulary.trie
+        inner[end] = False
         self._edges: list[tuple[np.ndarray, int, np.ndarray]] = []
-        starts = self._first
-        while len(starts := starts[inner[starts]]):
-            sources, nodes, length = starts, children[0, data[starts]], 1
-            while len(sources):
-                found = pieces[nodes]
-                self._edges.append((sources[found >= 0], length, found[found >= 0]))
-                nodes = children[nodes, data[sources + length]]
-                goes_on = (nodes > 0) & inner[sources + length]
-                sources, nodes, length = sources[goes_on], nodes[goes_on], length + 1
-            starts = starts + 1
-
-    def _forward(self, weights: np.ndarray) -> np.ndarray:
+        overhang = 0
+        for place, sources, length, pieces in _find_pieces(data, inner, first, vocabulary):
+            self._edges.append((sources, length, pieces))
+            overhang = max(overhang, place + length - PART_BYTES)
+
+        # Entries and exits beyond a word's end are two spare states that no edge touches.
+        self._states = len(data) + 2
+        entries, exits = (states[:, None] + np.arange(overhang + 1) for states in (first, last))
+        self._entries = np.where(entries <= end[:, None], entries, -2)
+        self._exits = np.where(exits <= end[:, None], exits, -1)
+
+    def _forward(self, weights: np.ndarray, entering: np.ndarray) -> np.ndarray:
         sums = np.zeros(self._states)
-        sums[self._first] = 1
+        sums[self._entries] = entering
         for sources, length, pieces in self._edges:
             sums[length:][sources] += sums[sources] * weights[pieces]
         return sums
 
+    def _transfers(self, weights: np.ndarray) -> np.ndarray:
+        each_entry = np.eye(self._entries.shape[1])
+        return np.stack([self._forward(weights, one)[self._exits] for one in each_entry], axis=1)
+
     def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
-        """Per word, the logarithm of its probability summed over all its segmentations."""
-        return np.log(self._forward(weights)[self._last]) - self._lengths * np.log(_BYTE_SCALE)
+        _, growth = _carry(self._transfers(weights), self._chains[:-1], self._chains[1:] - 1, 1)
+        return run_sums(np.log(growth), self._chains, float) - self._lengths * np.log(_BYTE_SCALE)
 
     def expected_counts(self, weights: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
-        """How often each piece is used, with every segmentation weighed by its probability."""
-        forward, backward = self._forward(weights), np.zeros(self._states)
-        backward[self._last] = occurrences / forward[self._last]
+        transfers, heads, tails = self._transfers(weights), self._chains[:-1], self._chains[1:] - 1
+        before, _ = _carry(transfers, heads, tails, 1)
+        after, _ = _carry(transfers.mT, tails, heads, -1)
+        forward, backward = self._forward(weights, before), np.zeros(self._states)
+        totals = (forward[self._exits] * after).sum(axis=1)
+        backward[self._exits] = after * (occurrences[owners(self._chains)] / totals)[:, None]
         counts = np.zeros(len(weights))
         for sources, length, pieces in reversed(self._edges):
             onward = weights[pieces] * backward[length:][sources]
             backward[sources] += onward
             np.add.at(counts, pieces, forward[sources] * onward)
         return counts
+
+
+def _find_pieces(
+    data: np.ndarray, inner: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary
+) -> Iterator[tuple[int, np.ndarray, int, np.ndarray]]:
+    """The place in their part, starts, length and numbers of all pieces, by place and length.
+
+    Within such a group no two edges share a state, and a group depends only on those before it.
+    """
+    children, pieces = vocabulary.trie
+    for place in range(PART_BYTES):
+        starts = starts[inner[starts]]
+        sources, nodes, length = starts, children[0, data[starts]], 1
+        while len(sources):
+            found = pieces[nodes]
+            if (is_piece := found >= 0).any():
+                yield place, sources[is_piece], length, found[is_piece]
+            nodes = children[nodes, data[sources + length]]
+            goes_on = (nodes > 0) & inner[sources + length]
+            sources, nodes, length = sources[goes_on], nodes[goes_on], length + 1
+        starts = starts + 1
+
+
+class Lattice:
+    """Every segmentation of some words of any length."""
+
+    def __init__(self, words: pa.Array, vocabulary: Vocabulary):
+        words = words.cast(pa.large_binary()).view(pa.large_string())
+        lengths = np.diff(Texts(words).offsets)
+        # Words of one part need a single pass, so they are kept apart from those that need more.
+        short, long = np.flatnonzero(lengths <= PART_BYTES), np.flatnonzero(lengths > PART_BYTES)
+        blocks = (long[a:b] for a, b in bounded_runs(offsets_of(lengths[long]), _BLOCK_BYTES))
+        self._size = len(words)
+        self._blocks = [
+            (rows, _Chains(Texts(words.take(rows)), vocabulary)) for rows in (short, *blocks)
+        ]
+
+    def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
+        """Per word, the logarithm of its probability summed over all its segmentations."""
+        found = np.empty(self._size)
+        for rows, chains in self._blocks:
+            found[rows] = chains.log_likelihoods(weights)
+        return found
+
+    def expected_counts(self, weights: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+        """How often each piece is used, with every segmentation weighed by its probability."""
+        return sum(
+            chains.expected_counts(weights, occurrences[rows]) for rows, chains in self._blocks
+        )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from ordermill.llm import queries
 from ordermill.llm.corpus import Corpus
 from ordermill.llm.language_id import LanguageModel
-from ordermill.llm.lattice import LEAST_PROBABILITY, LONGEST_WORD, Lattice, Vocabulary
-from tests.llm.samples import SCHEMAS, odd_documents, prose, with_clashes, write_corpus
-from tests.support import frame, rows_of
+from ordermill.llm.lattice import LEAST_PROBABILITY, LONGEST_PIECE, PART_BYTES, Lattice, Vocabulary
+from tests.llm.samples import SCHEMAS, documents, odd_documents, prose, with_clashes, write_corpus
+from tests.support import frame, rows_of, values_of
 
 SMALL = Vocabulary([b"ab", b"aba", b"ba", b" a", b"bbbb", "é".encode()])
 
@@ -42,10 +43,57 @@ def test_sums_and_expected_counts_cover_all_segmentations():
     assert lattice.expected_counts(weights, seen) == pytest.approx(counts)
 
 
-def test_the_least_likely_word_does_not_underflow():
+def byte_by_byte(word, vocabulary, chances):
+    """The log-likelihood and the expected counts, by the textbook recursions in logarithms."""
+    edges = [
+        (start, start + len(piece), number)
+        for start in range(len(word))
+        for number, piece in enumerate(vocabulary.pieces)
+        if word.startswith(piece, start)
+    ]
+    logs, counts = np.log(chances), np.zeros(len(chances))
+    forward, backward = np.full((2, len(word) + 1), -np.inf)
+    forward[0] = backward[-1] = 0
+    for start, end, number in edges:
+        forward[end] = np.logaddexp(forward[end], forward[start] + logs[number])
+    for start, end, number in reversed(edges):
+        backward[start] = np.logaddexp(backward[start], logs[number] + backward[end])
+        counts[number] += np.exp(forward[start] + logs[number] + backward[end] - forward[-1])
+    return forward[-1], counts
+
+
+@pytest.mark.parametrize("extreme", [False, True], ids=["even chances", "one likely piece"])
+def test_long_words_lose_no_segmentation(extreme, monkeypatch):
+    monkeypatch.setattr("ordermill.llm.lattice._BLOCK_BYTES", 3000)
+    draw, rule = Random(0), b"-" * LONGEST_PIECE
+    vocabulary = Vocabulary([*SMALL.pieces, b"--", rule, "漢".encode(), "字漢".encode()])
+    words = [bytes(draw.choices(b"ab", k=length)) for length in range(3 * PART_BYTES + 5)]
+    words += [b"b" * 1001, b"-" * 500, ("漢字" * 70).encode()]
+    words += [b"a" * lead + rule + b"b" * tail for lead in (1, 32, 39, 40) for tail in (0, 1, 50)]
+    chances = np.random.default_rng(0).dirichlet(np.ones(len(vocabulary)))
+    if extreme:
+        chances = np.array([1 if p == rule else LEAST_PROBABILITY for p in vocabulary.pieces])
+    totals, counts = zip(*(byte_by_byte(word, vocabulary, chances) for word in words))
+
+    lattice, seen = Lattice(pa.array(words), vocabulary), np.arange(len(words)) + 1.0
+    weights = vocabulary.scaled(chances)
+    assert lattice.log_likelihoods(weights) == pytest.approx(totals, rel=1e-9, abs=1e-9)
+    assert lattice.expected_counts(weights, seen) == pytest.approx(seen @ np.array(counts))
+
+
+@pytest.mark.parametrize("length", [PART_BYTES, 64, 100_000])
+def test_the_least_likely_word_does_not_underflow(length):
     weights = SMALL.scaled(np.full(len(SMALL), LEAST_PROBABILITY))
-    (found,) = Lattice(pa.array([b"z" * LONGEST_WORD]), SMALL).log_likelihoods(weights)
-    assert found == pytest.approx(LONGEST_WORD * math.log(LEAST_PROBABILITY))
+    (found,) = Lattice(pa.array([b"z" * length]), SMALL).log_likelihoods(weights)
+    assert found == pytest.approx(length * math.log(LEAST_PROBABILITY))
+
+
+def test_a_telling_piece_counts_wherever_it_lies_in_a_long_word(spark):
+    chances = np.full((2, len(SMALL)), 1 / len(SMALL))
+    chances[0, SMALL.pieces.index(b"ab")] = LEAST_PROBABILITY
+    model = LanguageModel(spark.sparkContext.broadcast(SMALL), ["x", "y"], np.ones(2) / 2, chances)
+    docs = documents(spark, [(place, "z" * place + "ab" + "z" * 9) for place in range(1, 140)])
+    assert set(values_of(model.predict(docs), "lang_pred")) == {"y"}
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, medium_dir):
