@@ -1,4 +1,4 @@
-"""Narrowing a large table to the part that one micro-batch touches, before anything is shuffled."""
+"""Narrowing a large table to the part that one batch touches, before anything is shuffled."""
 
 from __future__ import annotations
 
@@ -10,8 +10,10 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ordermill.operators.joins import broadcast_if_small, lookup
+from ordermill.session import fits_one_task
 
 # Joining the closest ranges beyond this many keeps the scan's filter short, and only widens it.
 _MOST_RANGES = 16
@@ -58,3 +60,19 @@ class Footprint:
         """The rows of ``table`` with one of the keys. The ranges let its scan skip the others."""
         in_range = table.where(self.overlaps(position, position, margin))
         return lookup(in_range, self._distinct_keys, self.keys, "left_semi")
+
+
+def touched_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` of ``table`` for ``batch`` to look up: all that it has, and perhaps others.
+
+    Of a large table only the shared keys are left, and a whole-number first key lets the scan skip
+    what lies outside the batch's ranges. If the batch's keys measure small, the table is never
+    shuffled. If the shared ones do, neither are the rows of the batch.
+    """
+    known, position = table.select(*keys), keys[0]
+    if fits_one_task(table):
+        return known
+    wanted = broadcast_if_small(batch.select(*keys).distinct())
+    if isinstance(wanted.schema[position].dataType, IntegralType):
+        known = known.where(Footprint(wanted, keys, position).overlaps(position, position))
+    return broadcast_if_small(known.join(wanted, list(keys), "left_semi"))

@@ -47,7 +47,7 @@ def upsert_table(
     landing, changes = warehouse.landing(table), warehouse.changes(table)
     target = landing.read()
     if not changes.has(batch):
-        parents = None if parents_checked else load.landed_parents(warehouse, table)
+        parents = None if parents_checked else load.landed_parents(rows, warehouse, table)
         rows = load.check_rows(rows, table, parents)
         order = load.feed_order(rows, table)
         rows = keep_first(rows, table.key, order, load.OUTDATED, descending=True)

@@ -14,9 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.footprint import Footprint
 from ordermill.operators.reshape import single_row
 from ordermill.sinks.tables import Store
-from ordermill.streaming.footprint import Footprint
 
 _POSITION = "position"
 

@@ -9,12 +9,12 @@ from pyspark.sql.types import LongType, StringType, TimestampType
 from ordermill.cleaning.feeds import normalize_orders
 from ordermill.functions.conditions import any_of
 from ordermill.model import CUSTOMERS, DELIVERED_AT, ORDERS, RECORD_NO
+from ordermill.operators.footprint import Footprint
 from ordermill.operators.outcomes import CLEAN, OUTCOME, is_rejected, reject
 from ordermill.operators.rules import reject_orphans
 from ordermill.scratch import materialize
 from ordermill.sinks.tables import KeyedTable
 from ordermill.sources.json_lines import parse_json_lines
-from ordermill.streaming.footprint import Footprint
 from ordermill.streaming.job import StreamJob
 
 

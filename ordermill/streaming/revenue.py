@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from ordermill.analytics.revenue import DAILY_SCHEMA, sum_by_date
 from ordermill.analytics.sales import best_seller_order, is_sold, order_totals, units_and_revenue
 from ordermill.functions.times import utc_date, utc_week
+from ordermill.operators.footprint import Footprint
 from ordermill.operators.joins import flag_matches
 from ordermill.operators.ranking import newest, top_per_group
 from ordermill.scratch import materialize
 from ordermill.sinks.tables import KeyedTable
-from ordermill.streaming.footprint import Footprint
 from ordermill.streaming.history import History
 from ordermill.streaming.job import StreamJob
 
