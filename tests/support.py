@@ -6,9 +6,11 @@ import io
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
+from threading import Event
 from uuid import uuid4
 
 import duckdb
@@ -134,6 +136,36 @@ def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Lose all shuffle output, as if with its executors, once per job in the middle of a stage.
+
+    Stages get more tasks than there are cores, so some tasks have read the first output and the
+    others must read the recomputed one. The block fails unless Spark had to repeat a stage.
+    """
+    context, done, struck = spark.sparkContext, Event(), {}
+    tracker, outputs = context.statusTracker(), context._jsc.sc().env().mapOutputTracker()
+
+    def strike() -> None:
+        while not done.wait(0.01):
+            for job in set(tracker.getActiveJobsIds()) - struck.keys():
+                for stage in map(tracker.getStageInfo, tracker.getActiveStageIds()):
+                    if 0 < stage.numCompletedTasks < stage.numTasks - stage.numActiveTasks:
+                        struck[job] = stage.stageId
+                        outputs.removeOutputsOnHost(host)
+
+    host = context._jsc.sc().env().blockManager().blockManagerId().host()
+    tasks = {"spark.sql.shuffle.partitions": str(3 * context.defaultParallelism)}
+    with settings(spark, {**MANY_PARTITIONS, **tasks}), ThreadPoolExecutor() as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            done.set()
+    striking.result()
+    assert any(tracker.getStageInfo(stage).currentAttemptId for stage in struck.values())
+
+
 def plan_of(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
