@@ -13,8 +13,8 @@ from ordermill.analytics import reports
 from ordermill.analytics.revenue import daily_metrics
 from ordermill.cleaning.bundle import clean_bundle
 from ordermill.model import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES
-from ordermill.plans import load, monthly, refresh, replay, strict, upsert, views
-from ordermill.plans.sql import INCREMENTAL_MONTHLY_LOADS, UPSERT_ORDER_ITEMS
+from ordermill.plans import load, monthly, queries, refresh, replay, strict, upsert, views
+from ordermill.plans.sql import INCREMENTAL_MONTHLY_LOADS, LOAD_SKIP_EXISTING, UPSERT_ORDER_ITEMS
 from ordermill.sinks.warehouse import Warehouse
 from ordermill.sources.dataset import Dataset
 from tests.support import (
@@ -82,6 +82,19 @@ def test_the_plans_for_large_feeds_load_the_same_rows(spark, loaded, odd, wareho
     assert contents(warehouse) == contents(loaded)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.load_skip_existing, LOAD_SKIP_EXISTING),
+        (queries.incremental_monthly_loads, INCREMENTAL_MONTHLY_LOADS),
+    ],
+    ids=["skipping", "monthly"],
+)
+def test_the_plans_for_large_landing_tables_load_the_same_rows(spark, odd_dir, query, sql):
+    with settings(spark, SMALL_TASKS):
+        assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
+
+
 def test_uncleaned_rows_meet_every_constraint(spark, warehouse):
     # Made-up customers, each with one fault.
     schema = "record_no bigint, email string, customer_id string, signup_date string"
