@@ -7,7 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from datetime import datetime, timezone
 from pathlib import Path
 from threading import Event
@@ -17,6 +17,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -122,7 +123,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
-    """How many rows the stages that ``job`` runs write to a shuffle."""
+    """How many rows the stages that ``job`` runs write to a shuffle.
+
+    In a long session Spark soon forgets the stages that it skipped, which wrote nothing.
+    """
     context, group = spark.sparkContext, uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -131,9 +135,13 @@ def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for ran in jobs for stage in ran.stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    jobs, written = tracker.getJobIdsForGroup(group), []
+    stages = {stage for ran in jobs for stage in tracker.getJobInfo(ran).stageIds}
+    for stage in stages:
+        with suppress(Py4JJavaError):
+            written.append(store.lastStageAttempt(stage).shuffleWriteRecords())
+    assert len(stages) - len(written) <= sum(store.job(ran).numSkippedStages() for ran in jobs)
+    return sum(written)
 
 
 @contextmanager
