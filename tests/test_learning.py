@@ -240,3 +240,51 @@ def test_no_count_of_accounts_and_no_namesake_hides_a_match(spark):
     assert [people[6000 + n] for n in range(3)] == [6000, 6001, 6000]
     assert all(people[account] == account for account, *_ in strangers)
     assert pairs.count() < 3 * len(people)
+
+
+@pytest.mark.parametrize("size", [16, 1000])
+def test_the_same_accounts_merge_in_small_and_large_blocks(spark, size):
+    # Made-up people: one with many accounts, of which one is nameless and one misspelt, and one
+    # among many namesakes who signed up twice around the turn of a year.
+    day, draw = date(2024, 12, 28), Random(6)
+    added = [(5000 + n, "una@shop.test", "Una Rowe", day + timedelta(n)) for n in range(size - 2)]
+    added += [(6001, "una@shop.test", None, day), (6002, "una@shop.test", "Una Lowe", day)]
+    for n in range(size - 2):
+        email = "".join(draw.choices("abdegiklmnoprstu", k=12)) + "@shop.test"
+        added.append((7000 + n, email, "Vera Voss", day + timedelta(draw.randint(-500, 500))))
+    added.append((8001, "vv@shop.test", "Vera Voss", day))
+    added.append((8002, "mrs.vv@shop.test", "Vera Vos", day + timedelta(9)))
+    added = [(*account, "DE", None) for account in added]
+    accounts = frame(spark, CUSTOMERS.schema, [*people_with_second_accounts(), *added])
+
+    pairs = matching.score_account_pairs(accounts)
+    people = dict(rows_of(matching.resolve_people(accounts, pairs).drop("accounts_count")))
+    assert {people[account] for account, *_ in added[:size]} == {5000}
+    assert people[8002] == 8001
+    assert all(people[7000 + n] == 7000 + n for n in range(size - 2))
+
+
+@pytest.mark.parametrize("far_names_match", [False, True])
+def test_people_are_those_that_all_pairs_of_each_block_give(spark, monkeypatch, far_names_match):
+    def model(rows, name):
+        names_fit = F.greatest(1 - F.col("name_far"), F.lit(float(far_names_match)))
+        return rows.withColumn(name, names_fit * F.col("signup_close"))
+
+    # Made-up accounts with names from few letters, so that many are a few edits apart.
+    draw, rows = Random(7), []
+    for n in range(400):
+        name = "".join(draw.choices("abdl", k=draw.randint(1, 9))) if n % 20 else None
+        email = "till@shop.test" if n < 300 else None
+        signup = date(2010, 1, 1) + timedelta(draw.randrange(5000))
+        rows.append((n, email, name if email else "Vera Voss", signup, "DE", None))
+    accounts = frame(spark, CUSTOMERS.schema, rows)
+    profiles = matching._profiles(matching._accounts(matching._observations([accounts])))
+    sounded = profiles.withColumn("sound", matching._sound()).select(F.struct("*"))
+    every = sounded.toDF("a").crossJoin(sounded.toDF("b"))
+    every = every.where("a.key < b.key AND (a.email = b.email OR a.sound = b.sound)")
+    every = every.withColumns({f"customer_id_{s}": F.col(f"{s}.customer_id") for s in "ab"})
+    every = model(matching._compared(every), "match_probability")
+
+    monkeypatch.setattr(matching, "_train", lambda examples: model)
+    people = matching.resolve_people(accounts, matching.score_account_pairs(accounts))
+    assert bag(people) == bag(matching.resolve_people(accounts, every))
