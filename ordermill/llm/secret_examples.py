@@ -34,6 +34,7 @@ _KEY_ALPHABETS = (
     ascii_uppercase + digits,
     "ABCDEF" + digits,
 )
+_PASSWORD_ALPHABETS = (_ALPHANUMERIC, _ALPHANUMERIC + "!#$%&*+-.?@^_~", ascii_lowercase + digits)
 
 # Publicly documented beginnings of access tokens.
 _KEY_PREFIXES = ("AIza", "ASIA", "eyJ", "ghp_", "glpat-", "hf_", "npm_", "sk-", "sk_live_", "xoxb-")
@@ -85,6 +86,25 @@ def _harmless(random: Random, vocabulary: list[str]) -> tuple[str, str]:
     return random.choice([lead, "", ""]), random.choice(shapes)
 
 
+def _keyed(random: Random, vocabulary: list[str], label: int) -> tuple[str, str]:
+    """A key-like word or a URL's user, then a password or what often stands in the place of one."""
+    first, second = random.choices(vocabulary, k=2)
+    name, scheme = random.choice(_SECRET_NAMES), random.choice(["ftp", "https", "postgres"])
+    lead = random.choices([name + random.choice(_JOINTS), f"{scheme}://{first}:"], [4, 1])[0]
+    if label:
+        return lead, _drawn(random, random.choice(_PASSWORD_ALPHABETS), 6, 19)
+    shapes = (
+        first + second,
+        first.capitalize(),
+        f"${{{first.upper()}_{name.upper()}}}",
+        f"<{first}-{name}>",
+        f"{first}.{name}",
+        f"{first}_{second}()",
+        random.choice("*x") * random.randint(6, 12),
+    )
+    return lead, random.choice(shapes)
+
+
 def _findings_in(text: str, count: int) -> Iterator[tuple[str, str, str, int]]:
     """Up to ``count`` confirmed candidates, and as many generated findings of each label."""
     found = candidates(text, pattern_spans(text))
@@ -93,10 +113,15 @@ def _findings_in(text: str, count: int) -> Iterator[tuple[str, str, str, int]]:
     own_words = [*re.findall("[A-Za-z]{2,16}", text), *_HARMLESS_NAMES]
     for label in [0, 1] * count:
         vocabulary = random.choice([own_words, [_invented_word(random) for _ in range(8)]])
-        lead, value = _secret(random) if label else _harmless(random, vocabulary)
+        if random.random() < 0.35:
+            lead, value = _keyed(random, vocabulary, label)
+        else:
+            lead, value = _secret(random) if label else _harmless(random, vocabulary)
         at = random.randint(0, len(text))
         before = random.choices([f"{text[max(at - BEFORE, 0) : at]} ", ""], [9, 1])[0] + lead
         closing = '"' if lead.endswith('"') else random.choice(["", "", ",", "."])
+        if "://" in lead:
+            closing = f"@{random.choice(vocabulary)}.test"
         after = closing + random.choices([f" {text[at : at + AFTER]}", ""], [9, 1])[0]
         yield before, value, after, label
 

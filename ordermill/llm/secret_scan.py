@@ -2,8 +2,9 @@
 
 Three patterns give findings that always stand: ``assign``, the value given to a name such as
 ``password``; ``access``, an access key id; and ``hex``, a long hexadecimal string. Beyond them,
-every token that could be machine-made is a candidate, and a character network judges it in its
-context. Those it accepts are added as kind ``model``, unless a pattern already covers them.
+the candidates are long tokens that could be machine-made, and values of any alphabet from six
+characters on, after a key-like word or in a URL's user part. A character network judges each in its
+context. Those it accepts are added as kind ``model``, unless another finding already covers them.
 
 Positions count code points from 0, and an end is exclusive. A null or empty text has no findings.
 Every row is scanned alone, so repeated rows get equal results and an empty table gives no rows.
@@ -43,8 +44,18 @@ PATTERN_KINDS = tuple(_PATTERNS)
 _TOKEN = r"[A-Za-z0-9+/_-]{10,}"
 _NO_WORD = r"[0-9]|[a-z][A-Z]|[A-Za-z+/_-]{32}"
 
+# So is whatever is assigned to a key-like word, or merely follows one and is no word of prose.
+_KEY = (
+    r"(?i:pass(?:word|wd|phrase|code)?|pwd?|pin|secret|token|key|auth(?:orization)?|credential"
+    r"""|bearer)(?:[sS]|[0-9]+|[_-][A-Za-z0-9]+)?["']?(?:(\s*(?:=>|:=|[:=])\s*)|\s+(?:is:?\s+)?)"""
+)
+_VALUE = re.compile(r""""([^\s"]*)|'([^\s']*)|(\S*)""")
+_PROSE = r"[(\[]?(?:[^\W\d_][^\W\d_A-Z]*(?:['’-][^\W\d_A-Z]+)*|[A-Z]+)[)\]:!?]?"
+_CLOSING = "\"',.;"
+_URL_USER = r"://(?:[^\s/:@]*:)?([^\s/]{6,})@"
+
 # A linear-time pass finds the texts in which there can be anything at all.
-_WORTH_READING = "|".join([*_PATTERNS.values(), _NO_WORD])
+_WORTH_READING = "|".join([*_PATTERNS.values(), _NO_WORD, _KEY, _URL_USER])
 
 _SPANS = "spans array<struct<kind: string, start: long, end: long, probability: double>>"
 
@@ -66,16 +77,33 @@ def pattern_spans(text: str) -> list[Span]:
     ]
 
 
+def _keyed_values(text: str) -> Iterator[tuple[int, int]]:
+    """Where values follow key-like words, without their quotes or the punctuation after them."""
+    done = 0
+    for key in re.finditer(_KEY, text, re.ASCII):
+        if key.end() < done:
+            continue
+        match = _VALUE.match(text, key.end())
+        start, done = match.span(match.lastindex)
+        value = text[start:done]
+        bare = value.rstrip(_CLOSING) if match[3] else value
+        if len(value) >= _SHORTEST_SECRET and (key[1] or not re.fullmatch(_PROSE, bare)):
+            yield start, start + max(len(bare), _SHORTEST_SECRET)
+
+
 def candidates(text: str, known: list[Span]) -> Iterator[tuple[int, Snippet, bool]]:
-    """Each candidate's start and snippet, and whether the ``known`` spans cover all of it."""
+    """Each candidate's start and snippet, and whether the ``known`` spans cover all of it.
+
+    They come by start, and of those that start together the longest first.
+    """
     covered = bytearray(len(text))
     for span in known:
         covered[span.start : span.end] = b"\1" * (span.end - span.start)
-    for match in re.finditer(_TOKEN, text):
-        if re.search(_NO_WORD, match[0]):
-            start, end = match.span()
-            before, after = text[max(start - BEFORE, 0) : start], text[end : end + AFTER]
-            yield start, Snippet(before, match[0], after), covered.find(0, start, end) < 0
+    places = {match.span() for match in re.finditer(_TOKEN, text) if re.search(_NO_WORD, match[0])}
+    places.update(_keyed_values(text), (match.span(1) for match in re.finditer(_URL_USER, text)))
+    for start, end in sorted(places, key=lambda place: (place[0], -place[1])):
+        before, after = text[max(start - BEFORE, 0) : start], text[end : end + AFTER]
+        yield start, Snippet(before, text[start:end], after), covered.find(0, start, end) < 0
 
 
 def _redacted(text: str, spans: list[Span], mark: str) -> str:
@@ -139,9 +167,12 @@ class SecretScanner:
         if self.network:
             logits = self.network.logits([snippet for _, _, snippet, _ in pending])
             chances = self.calibration.probabilities(logits).tolist()
+            reached = [0] * len(texts)
             for (row, start, snippet, is_covered), chance in zip(pending, chances, strict=True):
-                if chance >= self.threshold and not is_covered:
-                    found[row].append(Span(MODEL, start, start + len(snippet.value), chance))
+                end = start + len(snippet.value)
+                if chance >= self.threshold and not is_covered and end > reached[row]:
+                    found[row].append(Span(MODEL, start, end, chance))
+                    reached[row] = end
         return {"spans": [sorted(spans, key=lambda span: span.start) for spans in found]}
 
     def scan(self, docs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import re
 from base64 import b64encode
 from random import Random
+from string import ascii_letters, digits
 
 import numpy as np
 import pytest
@@ -101,3 +102,30 @@ def test_report_of_odd_documents(spark, tmp_path):
     digest, nothing = hashlib.sha256(spans.encode()).hexdigest(), hashlib.sha256().hexdigest()
     assert len(report) == len(rows)
     assert {row[1:] for row in report} == {(1, 1, 1, digest, spans, 0), (0, 0, 0, nothing, "", 0)}
+
+
+def test_short_and_punctuated_secrets_are_redacted_whole(spark, scanner):
+    # Made-up credentials.
+    planted = {
+        "pwd: {}": "Xk9fQ2mZ",
+        "password = {} end": "aB3$kL9!mQ2#",
+        "password={}, then": "aB3kL9x!mQ2#7",
+        '"key":"ab","pwd":"{}","n":1': "T7&qZ0p%",
+        "see postgres://app:{}@db.test/shop": "r8W!zK2q",
+    }
+    clean = ["The key features are listed.", "pwd: ********", "key = ${SHOP_KEY}"]
+    texts = [*(form.format(value) for form, value in planted.items()), *clean]
+    redacted = values_of(scanner.redact(documents(spark, list(enumerate(texts)))), "text")
+    assert redacted == [*(form.format("[SECRET]") for form in planted), *clean]
+
+
+def test_recall_of_secrets_planted_in_texts(spark, scanner):
+    # Made-up credentials, drawn at random.
+    draw, alphabet = Random(3), ascii_letters + digits + "!#$%&*"
+    forms = ["pwd: {}", "password = {}", "the key is {}", "https://bob:{}@shop.test/"]
+    values = ["".join(draw.choices(alphabet, k=draw.randint(6, 16))) for _ in range(1000)]
+    texts = [f"{prose(n, 9)} {draw.choice(forms).format(v)} end" for n, v in enumerate(values)]
+    found = 0
+    for row in scanner.scan(documents(spark, list(enumerate(texts)))).collect():
+        found += any(values[row.doc_id] in row.text[span.start : span.end] for span in row.spans)
+    assert found > 900
