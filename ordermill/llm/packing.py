@@ -2,7 +2,8 @@
 
 Only a document longer than a sequence is cut. Its full pieces are sequences as they are, and need
 no shuffle. All other pieces are dealt at random into groups of bounded size, so that each group has
-the corpus's mix of lengths, and each group is packed on its own by bin completion.
+the corpus's mix of lengths, and each group is packed by bin completion. The least-filled sequences
+of all groups are then dealt out and packed again, until they fit one group.
 
 A null or empty text is one piece, the end id. Ids play no part in packing, so they may be null or
 repeated: every row is packed, and copies are spread over the groups. An empty table gives no rows.
@@ -27,6 +28,8 @@ from ordermill.session import shuffle_partitions
 
 SEQUENCE_TOKENS = 2048
 
+_PLACE = ("sequence_id", "offset")
+
 
 def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Encode rows of ``doc_id`` and ``text``, ignoring other columns, and cut the long ones.
@@ -57,6 +60,40 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_TOKEN
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def _pack_groups(short: DataFrame, groups: int, capacity: int, steps_per_piece: int) -> DataFrame:
+    """Deal whole sequences into groups, and repack each group where that saves a sequence.
+
+    Gives each ``piece`` its place, under an id that the group had, and whether it is ``loose``: in
+    the least-filled sequence, or in the next ones up to a quarter of the group's pieces.
+    """
+
+    def pack_group(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in ("length", *_PLACE)])
+        lengths, offsets = rows["length"].to_numpy(), rows["offset"].to_numpy()
+        ids, own_bin = np.unique(rows["sequence_id"].to_numpy(), return_inverse=True)
+        steps = max(len(rows), 4096) * steps_per_piece
+        bins = bin_completion.pack(lengths.tolist(), capacity, steps)
+        if len(bins) < len(ids):
+            sizes, firsts = np.fromiter(chain(*bins), np.int64), offsets_of(list(map(len, bins)))
+            starts, by_size = offsets_of(sizes), np.argsort(sizes, stable=True)
+            own_bin = owners(firsts)[by_size]
+            offsets = starts[by_size] - starts[firsts[own_bin]]
+
+        filled = np.bincount(own_bin, lengths)
+        by_fill = np.argsort(filled, stable=True)
+        emptiest = by_fill[offsets_of(np.bincount(own_bin)[by_fill])[:-1] <= len(rows) // 4]
+        loose = np.isin(own_bin, emptiest[filled[emptiest] < capacity])
+        places = {"sequence_id": ids[own_bin], "offset": offsets}
+        return pa.table({**places, "piece": rows["piece"], "loose": loose})
+
+    group = F.pmod(F.xxhash64("sequence_id", F.lit(groups)), F.lit(groups)).alias("group")
+    dealt = short.select(group, "length", *_PLACE, F.struct("*").alias("piece"))
+    # The rows are small but the search is not, so the tasks are not left to adaptive execution.
+    tasks = min(4 * groups, shuffle_partitions(short.sparkSession))
+    schema = dealt.drop("group", "length").withColumn("loose", F.lit(None).cast("boolean")).schema
+    return dealt.repartition(tasks, "group").groupBy("group").applyInArrow(pack_group, schema)
+
+
 def place_pieces(
     pieces: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
@@ -67,32 +104,21 @@ def place_pieces(
 
     A task holds one group of about ``group_size`` pieces, with whatever columns they have. Its
     search ends when it is proven optimal, or after ``steps_per_piece`` fillings for each piece.
+    Further passes join the groups' least-filled sequences, and never add a sequence.
     The pieces are numbered and written first, so a repeated task packs them the same way again.
     """
-    alone = {"sequence_id": 2 * F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
+    alone = {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
     numbered = materialize(pieces.withColumns(alone), "pieces")
-    short = numbered.where(F.col("length") < capacity)
-    groups = max(math.ceil(short.count() / group_size), 1)
-
-    def pack_group(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("length", "ascending"), ("sequence_id", "ascending")])
-        steps = max(len(rows), 4096) * steps_per_piece
-        bins = bin_completion.pack(rows["length"].to_pylist(), capacity, steps)
-        sizes, firsts = np.fromiter(chain(*bins), np.int64), offsets_of(list(map(len, bins)))
-        own_bin, starts, by_size = owners(firsts), offsets_of(sizes), np.argsort(sizes, stable=True)
-        sequences = 2 * (own_bin * groups + rows["group"][0].as_py()) + 1
-        offsets = starts[:-1] - starts[firsts[own_bin]]
-        places = {"sequence_id": sequences[by_size], "offset": offsets[by_size]}
-        return pa.table({**places, "piece": rows["piece"]})
-
-    group = F.pmod(F.xxhash64("sequence_id"), F.lit(groups)).alias("group")
-    dealt = short.select(group, "length", *alone, F.struct("*").alias("piece"))
-    # The rows are small but the search is not, so the tasks are not left to adaptive execution.
-    tasks = min(4 * groups, shuffle_partitions(pieces.sparkSession))
-    grouped = dealt.repartition(tasks, "group").groupBy("group")
-    packed = grouped.applyInArrow(pack_group, dealt.drop("group", "length").schema)
-    columns = (name if name in alone else F.col("piece")[name] for name in numbered.columns)
-    return numbered.where(F.col("length") >= capacity).union(packed.select(*columns))
+    columns = [name if name in alone else F.col("piece")[name] for name in numbered.columns]
+    is_short = F.col("length") < capacity
+    placed, short = numbered.where(~is_short), numbered.where(is_short)
+    groups = math.ceil(short.count() / group_size)
+    while groups > 1:
+        packed = materialize(_pack_groups(short, groups, capacity, steps_per_piece), "packed")
+        placed = placed.union(packed.where("NOT loose").select(*columns))
+        short = packed.where("loose").select(*columns).toDF(*numbered.columns)
+        groups = min(math.ceil(short.count() / group_size), math.ceil(groups / 2))
+    return placed.union(_pack_groups(short, 1, capacity, steps_per_piece).select(*columns))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -97,3 +97,11 @@ def test_sequences_hold_each_document_at_its_offset(spark):
         parts = [plain_ids(plain, rows[key][1]).tobytes() for key in row.doc_ids]
         assert row.ids == b"".join(parts)
         assert all(row.ids.startswith(part, 4 * at) for part, at in zip(parts, row.offsets))
+
+
+def test_part_filled_sequences_of_different_groups_are_joined(spark):
+    draw = Random(3)
+    sizes = [draw.randint(1, 200) for _ in range(4000)]
+    lengths = filled_lengths(place_pieces(frame(spark, "length long", zip(sizes)), group_size=200))
+    assert sum(lengths) == sum(sizes) and max(lengths) <= 2048
+    assert len(lengths) == fewest_bins(sizes, 2048)
