@@ -4,7 +4,7 @@ Rules decide the URLs that they fit. Those train two character language models,
 one of blocked URLs. Each is a variable-order Markov model: contexts seen too rarely are pruned, and
 longer contexts are blended with shorter ones by Witten-Bell smoothing. Any other URL is scored by
 the difference of its log-likelihoods per character, which is calibrated to the probability that a
-rule would block it.
+rule would block it. Rules see host and path; the models read everything after the scheme.
 
 A URL that is null or lacks ``://`` has an empty host and path, which no rule fits, and is scored
 like any other. Repeated URLs count once in training and get equal verdicts. Without examples of
@@ -29,6 +29,7 @@ from ordermill.session import shuffle_partitions
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_AFTER_SCHEME = r"(?s)://(.*)"
 
 # The models read lower-case printable ASCII with every digit as 0, so capitals are free as marks.
 _START, _END, _OTHER = "S", "E", "X"
@@ -68,8 +69,9 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
 
 def _spelling() -> Column:
-    """Host and path in the models' alphabet."""
-    printable = F.regexp_replace(ascii_lower(F.concat("host", "path")), "[^!-~]", _OTHER)
+    """All of ``url`` after its scheme, query and fragment included, in the models' alphabet."""
+    address = F.regexp_extract(or_empty("url"), _AFTER_SCHEME, 1)
+    printable = F.regexp_replace(ascii_lower(address), "[^!-~]", _OTHER)
     return F.regexp_replace(printable, "[1-9]", "0")
 
 
@@ -150,7 +152,7 @@ class UrlModel:
 
     @classmethod
     def fit(cls, judged: DataFrame, order: int = 4, min_count: int = 3) -> UrlModel | None:
-        """Learn from all rows of ``host``, ``path`` and ``verdict`` that have a verdict.
+        """Learn from all rows of ``url`` and ``verdict`` that have a verdict.
 
         Four fifths of the distinct spellings are counted, and the other fifth calibrates. A context
         that occurs fewer than ``min_count`` times is pruned.
@@ -169,7 +171,7 @@ class UrlModel:
         return cls(contexts, order, Calibration.fit(*zip(*bins)) if bins else Calibration())
 
     def score(self, urls: DataFrame) -> DataFrame:
-        """Add ``log_ratio`` and ``block_probability`` to rows that have ``host`` and ``path``."""
+        """Add ``log_ratio`` and ``block_probability`` to rows that have a ``url``."""
         name = free_name(urls, "scored")
         ratios = _log_ratios(urls.select(_spelling().alias("spelling")), self.contexts, self.order)
         scored = broadcast_if_small(ratios.select(F.struct("*").alias(name)))

@@ -11,7 +11,7 @@ from random import Random
 import pytest
 
 from ordermill.llm import queries
-from ordermill.llm.url_filter import ALLOW, BLOCK, UrlRule, apply_rules, judge_urls
+from ordermill.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, apply_rules, judge_urls
 from tests.llm.samples import with_clashes, write_corpus
 from tests.support import frame, plan_of, rows_of
 
@@ -96,3 +96,18 @@ def test_without_examples_of_both_verdicts_only_rules_block(spark):
     pages = frame(spark, "url string", [("http://a.test/",), ("http://b.test/",)])
     judged = judge_urls(pages, [UrlRule(BLOCK, "a.test")])
     assert rows_of(judged.select("verdict", "log_ratio")) == [(BLOCK, None), (ALLOW, None)]
+
+
+def test_the_models_read_query_and_fragment(spark):
+    draw = Random(1)
+    topics = {ALLOW: "library recipe garden atlas", BLOCK: "jackpot bonus pills spin"}
+    rows = [
+        (f"http://a.test/go{mark}{'-'.join(draw.choices(words.split(), k=4))}", verdict)
+        for verdict, words in topics.items()
+        for mark in ["?to=", "#", "?\n"] * 50
+    ]
+    pages = apply_rules(frame(spark, "url string, truth string", rows), [])
+    judged = pages.withColumn("verdict", pages.truth)
+    scored = UrlModel.fit(judged).score(judged).collect()
+    assert len(scored) == len(rows)
+    assert all((row.block_probability > 0.5) == (row.truth == BLOCK) for row in scored)
