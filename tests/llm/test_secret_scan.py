@@ -30,7 +30,7 @@ HEX = "0123456789abcdef" * 2
 @given(st.lists(st.sampled_from(PARTS), max_size=30).map("".join))
 def test_pattern_findings_match_brute_force(text):
     expected = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in PLAIN
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[group]) >= shortest
@@ -39,6 +39,11 @@ def test_pattern_findings_match_brute_force(text):
     assert [span[:3] for span in spans] == sorted(expected, key=lambda span: span[1])
 
 
+def test_an_assignment_starts_at_its_name_and_its_secret_at_the_value():
+    (spans,) = SecretScanner()._scan(texts_of(["é Api_Key = 'Qx7-Qx7'"]))["spans"]
+    assert [span[:4] for span in spans] == [("assign", 2, 20, 13)]
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     weights = CharNetwork.untrained(random).weights
@@ -98,7 +103,7 @@ def test_findings_of_one_kind_train_no_network(spark):
 def test_report_of_odd_documents(spark, tmp_path):
     rows = [*odd_documents(), (99, f"😀Secret: {HEX} {'AKIA' * 5} passwd=short")]
     report = queries.secret_findings(spark, write_corpus(tmp_path, documents=rows)).collect()
-    spans = "assign:9:41,hex:9:41,access:42:62"
+    spans = "assign:1:41,hex:9:41,access:42:62"
     digest, nothing = hashlib.sha256(spans.encode()).hexdigest(), hashlib.sha256().hexdigest()
     assert len(report) == len(rows)
     assert {row[1:] for row in report} == {(1, 1, 1, digest, spans, 0), (0, 0, 0, nothing, "", 0)}
