@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -16,7 +17,7 @@ from ordermill.learning import forecast, loss_risk, matching, queries, recommend
 from ordermill.learning.holdout import days_before_last
 from ordermill.model import CUSTOMERS
 from ordermill.sources.dataset import Dataset
-from tests.support import bag, frame, rows_of, sql_rows, values_of
+from tests.support import bag, frame, rows_of, rows_shuffled, sql_rows, values_of
 
 AGE = f"(SELECT {utc('max(order_ts)')}::DATE FROM stored_orders) - {utc('order_ts')}::DATE"
 LOST = "status IN ('cancelled', 'refunded')"
@@ -288,3 +289,18 @@ def test_people_are_those_that_all_pairs_of_each_block_give(spark, monkeypatch,
     monkeypatch.setattr(matching, "_train", lambda examples: model)
     people = matching.resolve_people(accounts, matching.score_account_pairs(accounts))
     assert bag(people) == bag(matching.resolve_people(accounts, every))
+
+
+def test_pairs_of_names_that_sound_alike_come_once_and_are_not_shuffled(spark):
+    # Made-up names of one sound, with two accounts each.
+    names, day = [f"b{''.join(vowels)}" for vowels in product("aeiou", repeat=4)], date(2025, 1, 1)
+    rows = [(n, None, name, day + timedelta(n), "DE", None) for n, name in enumerate(names * 2)]
+    accounts = matching._accounts(matching._observations([frame(spark, CUSTOMERS.schema, rows)]))
+    profiles, found = matching._profiles(accounts), Counter()
+
+    def pair():
+        found.update(bag(matching._candidate_pairs(accounts, profiles, 1).drop("a", "b")))
+
+    shuffled = rows_shuffled(spark, pair)
+    assert found == Counter((a, b) for a in range(len(names)) for b in range(a + 1, len(rows)))
+    assert shuffled < len(found) / 5
