@@ -32,10 +32,9 @@ def journal(warehouse: Warehouse) -> BatchTable:
     return warehouse.table("journal/monthly_loads", _JOURNAL_SCHEMA)
 
 
-def _filed_by_month(rows: DataFrame) -> DataFrame:
+def _filed_by_month(rows: DataFrame, folder: str) -> DataFrame:
     """The rows written once into a folder per UTC month, so that no month reads another's."""
     dated = rows.withColumn(_MONTH, utc_month(F.col(DELIVERED_AT)))
-    folder = scratch_folder(rows.sparkSession, "months")
     dated.write.partitionBy(_MONTH).parquet(folder)
     return rows.sparkSession.read.schema(dated.schema).parquet(folder)
 
@@ -73,14 +72,20 @@ def load_by_month(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -> DataF
     again, so give the job only months whose deliveries are complete.
     """
     finished = journal(warehouse.set_up())
-    feeds = side_by_side(warehouse.spark, lambda _, rows: _filed_by_month(rows), feeds)
+    folders = {name: scratch_folder(warehouse.spark, "months") for name in feeds}
+    feeds = side_by_side(
+        warehouse.spark, lambda name, rows: _filed_by_month(rows, folders[name]), feeds
+    )
     for month, delivered in sorted(_deliveries(feeds).items()):
         batch = f"month-{month:%Y-%m}"
         if finished.has(batch):
             log.info("%s is finished already", batch)
             continue
-        in_month = F.col(_MONTH) == month
-        increment = {name: rows.where(in_month).drop(_MONTH) for name, rows in feeds.items()}
+        # Read by its own folder, a month is planned by its own size and not by the whole feed's.
+        increment = {}
+        for name, rows in feeds.items():
+            filed = [f"{folders[name]}/{_MONTH}={month}"] if delivered[name] else []
+            increment[name] = warehouse.scan(filed, rows.drop(_MONTH).schema)
         with working_space(warehouse.spark):
             clean_and_load(warehouse, increment, batch, incremental=True)
         counts = _landed_counts(warehouse, delivered, batch)

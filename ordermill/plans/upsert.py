@@ -37,6 +37,7 @@ def upsert_table(
     batch: str,
     known_unique: Collection[str] = (),
     parents_checked: bool = False,
+    keys: DataFrame | None = None,
 ) -> BatchTable:
     """Merge the newest valid row of each key into one table; return the table of those changes.
 
@@ -50,7 +51,7 @@ def upsert_table(
         parents = None if parents_checked else load.landed_parents(rows, warehouse, table)
         rows = load.check_rows(rows, table, parents)
         order = load.feed_order(rows, table)
-        rows = keep_first(rows, table.key, order, load.OUTDATED, descending=True)
+        rows = keep_first(rows, table.key, order, load.OUTDATED, descending=True, same_keys=keys)
         rows = _reject_taken_values(rows, table, target)
         rows = load.reject_repeats(rows, table, {"key", *known_unique})
         load.deliver(rows, warehouse, table, batch, changes)

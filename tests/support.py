@@ -123,9 +123,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
-    """How many rows the stages that ``job`` runs write to a shuffle.
+    """How many rows the stages that ``job`` runs write to a shuffle."""
+    return _stage_total(spark, job, "shuffleWriteRecords")
 
-    In a long session Spark soon forgets the stages that it skipped, which wrote nothing.
+
+def rows_scanned(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows the stages that ``job`` runs read from files."""
+    return _stage_total(spark, job, "inputRecords")
+
+
+def _stage_total(spark: SparkSession, job: Callable[[], object], metric: str) -> int:
+    """The sum of a metric over the stages that ``job`` runs.
+
+    In a long session Spark soon forgets the stages that it skipped, which did nothing.
     """
     context, group = spark.sparkContext, uuid4().hex
     context.setJobGroup(group, "measured")
@@ -139,7 +149,7 @@ def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     stages = {stage for ran in jobs for stage in tracker.getJobInfo(ran).stageIds}
     for stage in stages:
         with suppress(Py4JJavaError):
-            written.append(store.lastStageAttempt(stage).shuffleWriteRecords())
+            written.append(getattr(store.lastStageAttempt(stage), metric)())
     assert len(stages) - len(written) <= sum(store.job(ran).numSkippedStages() for ran in jobs)
     return sum(written)
 
