@@ -5,6 +5,8 @@ A text is never cut, so a task's memory follows the slice size or the longest si
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
@@ -21,6 +23,13 @@ from pyspark.sql.types import StructType
 SPACE = ord(" ")
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def offsets_of(lengths: ArrayLike) -> np.ndarray:
     """Where runs of these lengths begin when laid end to end, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
@@ -132,6 +141,7 @@ def over_texts(
 
     def evaluate(strings: pa.Array) -> pa.Array:
         parts = [as_struct(compute(part)) for _, part in Texts(strings).slices(slice_bytes)]
+        release_memory()
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     evaluate.__name__ = compute.__name__.lstrip("_")

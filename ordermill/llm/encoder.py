@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import json
 from functools import cached_property
-from itertools import batched, chain, repeat
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
 from ordermill.llm.batches import SPACE, Texts, binary_view, factorize, is_white, offsets_of, ranges
 
 SLICE_BYTES = 2**21
 
-# What a worker remembers at most, about 150 MB in all.
+# What a worker remembers at most, about 70 MB in all.
 _MOST_WORDS, _MOST_IDS = 2**20, 2**23
 
 # The preparations of text that are known to keep to the cuts of ``_cuts``.
@@ -64,6 +67,45 @@ def _cuts(texts: Texts) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+class _Slots:
+    """Words numbered as they came, in flat arrays that take far less room than a dictionary.
+
+    A word is looked up by its hash and then compared, so equal hashes can only cause a miss.
+    """
+
+    def __init__(self) -> None:
+        self._data, self._offsets = np.zeros(0, np.uint8), np.zeros(1, np.int64)
+        self._hashes, self._by_hash = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def __len__(self) -> int:
+        return len(self._hashes)
+
+    def find(self, words: pa.LargeBinaryArray, hashes: np.ndarray) -> np.ndarray:
+        """Each word's slot, or -1."""
+        slots = np.full(len(words), -1)
+        if len(self):
+            order = np.argsort(hashes)
+            places = np.searchsorted(self._hashes, hashes[order])
+            slots[order] = self._by_hash.take(places, mode="clip")
+            held = binary_view(self._data, self._offsets).take(slots)
+            slots[pc.not_equal(held, words).to_numpy(zero_copy_only=False)] = -1
+        return slots
+
+    def extend(self, words: np.ndarray, hashes: np.ndarray) -> None:
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._by_hash = np.insert(self._by_hash, places, len(self) + order)
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        ends = len(self._data) + offsets_of(list(map(len, words)))[1:]
+        self._offsets = np.append(self._offsets, ends)
+        self._data = np.append(self._data, np.frombuffer(b"".join(words.tolist()), np.uint8))
+
+    def keep_first(self, count: int) -> None:
+        kept = self._by_hash < count
+        self._hashes, self._by_hash = self._hashes[kept], self._by_hash[kept]
+        self._data, self._offsets = self._data[: self._offsets[count]], self._offsets[: count + 1]
+
+
 class Encoder:
     """Encodes whole texts without special tokens, and appends ``end_id`` to each.
 
@@ -76,7 +118,7 @@ class Encoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_words = _may_be_cut(json.loads(self._definition))
         self.end_id = end_id
-        self._slots: dict[bytes, int] = {}
+        self._slots = _Slots()
         self._offsets = np.zeros(1, np.int64)
         self._ids = np.zeros(0, "<u4")
 
@@ -93,11 +135,10 @@ class Encoder:
         if len(self._slots) > _MOST_WORDS or len(self._ids) > _MOST_IDS:
             kept = len(self._slots) * 3 // 4
             kept = min(kept, np.searchsorted(self._offsets, _MOST_IDS * 3 // 4) - 1)
-            while len(self._slots) > kept:
-                self._slots.popitem()
+            self._slots.keep_first(kept)
             self._offsets, self._ids = self._offsets[: kept + 1], self._ids[: self._offsets[kept]]
 
-    def _learn(self, words: np.ndarray) -> np.ndarray:
+    def _learn(self, words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Encode new words and return their slots."""
         slots = np.arange(len(words)) + len(self._slots)
         ids, lengths = [self._ids], []
@@ -108,7 +149,7 @@ class Encoder:
             lengths += map(len, encoded)
         self._offsets = np.append(self._offsets, len(self._ids) + offsets_of(lengths)[1:])
         self._ids = np.concatenate(ids)
-        self._slots.update(zip(words, slots.tolist()))
+        self._slots.extend(words, hashes)
         return slots
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -117,8 +158,10 @@ class Encoder:
         cuts = _cuts(texts) if self._by_words else np.unique(texts.offsets)
         occurrences, distinct = factorize(binary_view(texts.data, cuts))
         words = distinct.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self._slots.get, words, repeat(-1)), np.int64, len(words))
-        slots[slots < 0] = self._learn(words[slots < 0])
+        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+        slots = self._slots.find(distinct, hashes)
+        new = slots < 0
+        slots[new] = self._learn(words[new], hashes[new])
 
         starts = self._offsets[slots]
         lengths = (self._offsets[slots + 1] - starts)[occurrences]

@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import bin_completion
-from ordermill.llm.batches import Texts, binary_view, offsets_of, owners
+from ordermill.llm.batches import Texts, binary_view, offsets_of, owners, release_memory
+from ordermill.llm.columns import free_name
 from ordermill.llm.encoder import SLICE_BYTES, Encoder
+from ordermill.operators.reshape import union_all
 from ordermill.scratch import materialize
 from ordermill.session import shuffle_partitions
 
@@ -54,6 +56,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_TOKEN
                     "length": np.diff(bounds),
                     "ids": binary_view(tokens, bounds).cast(pa.binary()),
                 }
+                release_memory()
                 yield pa.record_batch(columns)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
@@ -102,23 +105,28 @@ def place_pieces(
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, replacing columns of these names.
 
-    A task holds one group of about ``group_size`` pieces, with whatever columns they have. Its
+    A task holds only the lengths of a group of about ``group_size`` pieces, not their content. Its
     search ends when it is proven optimal, or after ``steps_per_piece`` fillings for each piece.
     Further passes join the groups' least-filled sequences, and never add a sequence.
     The pieces are numbered and written first, so a repeated task packs them the same way again.
     """
     alone = {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
     numbered = materialize(pieces.withColumns(alone), "pieces")
-    columns = [name if name in alone else F.col("piece")[name] for name in numbered.columns]
     is_short = F.col("length") < capacity
-    placed, short = numbered.where(~is_short), numbered.where(is_short)
-    groups = math.ceil(short.count() / group_size)
+    short = numbered.where(is_short).select(F.col("sequence_id").alias("number"), "length", *_PLACE)
+    settled, groups = [], math.ceil(short.count() / group_size)
     while groups > 1:
         packed = materialize(_pack_groups(short, groups, capacity, steps_per_piece), "packed")
-        placed = placed.union(packed.where("NOT loose").select(*columns))
-        short = packed.where("loose").select(*columns).toDF(*numbered.columns)
+        settled.append(packed.where("NOT loose"))
+        short = packed.where("loose").select("piece.number", "piece.length", *_PLACE)
         groups = min(math.ceil(short.count() / group_size), math.ceil(groups / 2))
-    return placed.union(_pack_groups(short, 1, capacity, steps_per_piece).select(*columns))
+    packed = union_all([*settled, _pack_groups(short, 1, capacity, steps_per_piece)])
+
+    place = free_name(numbered, "place")
+    places = packed.select("piece.number", F.struct(*_PLACE)).toDF("sequence_id", place)
+    moved = numbered.where(is_short).join(places.hint("merge"), "sequence_id")
+    moved = moved.withColumns({name: F.col(place)[name] for name in _PLACE}).drop(place)
+    return numbered.where(~is_short).unionByName(moved)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

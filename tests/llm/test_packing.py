@@ -15,7 +15,7 @@ from ordermill.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from ordermill.llm.queries import PACKING_TOKENIZER
 from tests.llm import samples
 from tests.llm.samples import plain_ids, plain_tokenizer, prose
-from tests.support import bag, frame, rows_of
+from tests.support import bag, frame, plan_of, rows_of
 
 
 def exhaustive_minimum(sizes, capacity):
@@ -105,3 +105,11 @@ def test_part_filled_sequences_of_different_groups_are_joined(spark):
     lengths = filled_lengths(place_pieces(frame(spark, "length long", zip(sizes)), group_size=200))
     assert sum(lengths) == sum(sizes) and max(lengths) <= 2048
     assert len(lengths) == fewest_bins(sizes, 2048)
+
+
+def test_the_content_of_pieces_never_reaches_the_search(spark):
+    pieces = spark.range(1, 9).selectExpr("id AS length", "repeat('x', id) AS content")
+    steps = plan_of(place_pieces(pieces)).split("\n\n")
+    (search,) = (step for step in steps if ") FlatMapGroupsInArrow" in step)
+    (packed,) = (step for step in steps if " AS piece#" in step)
+    assert "content" not in search + packed

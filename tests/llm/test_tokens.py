@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import tracemalloc
 import zlib
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pytest
@@ -54,6 +56,27 @@ def test_a_full_memory_of_words_is_thinned_out(monkeypatch):
     assert len(fast._slots) < 130
 
 
+def test_a_remembered_word_takes_few_bytes():
+    fast = Encoder(tokenizer_file(STREAM_TOKENIZER))
+    fast.encode(texts_of(["first use"]))
+    words = list(map("".join, product("abdeinorst", repeat=5)))
+    texts = texts_of([" ".join(words)])
+    tracemalloc.start()
+    try:
+        fast.encode(texts)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(fast._slots) >= len(words) and held < 60 * len(words)
+
+
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(encoder, "xxh3_64_intdigest", len)
+    fast, plain = Encoder(tokenizer_file(STREAM_TOKENIZER)), plain_tokenizer(STREAM_TOKENIZER)
+    for seed in (0, 1, 0):
+        assert_encodes_alike(fast, plain, [prose(seed, 50)])
+
+
 def test_an_unknown_kind_of_tokenizer_gets_whole_texts(tmp_path):
     definition = json.loads(tokenizer_file(STREAM_TOKENIZER).read_text(encoding="utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True
