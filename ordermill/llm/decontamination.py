Match benchmark text with less CPU per word

Symptom: Benchmark decontamination (op3) took 317 CPU seconds a GB, nearly all in the JVM, though it shuffles only 2 MB.
Evidence: The matching stage took 107 CPU seconds and the report, which mainly counts words, 50. Both tested each letter against four ranges of separators, and the plan cut out every window a second time for a null check inferred from the join.
Fix: Describe a word by the characters it holds, so that most are settled by the first test, and turn the word comparison around so that the null check falls on the benchmark's side. Words, hashes and verified hits are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 808 -> 279 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6791 -> 1355 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 12.08 GB, longest task 80 -> 25 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 370 -> 240 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from ordermill.llm.columns import ascii_lower, digest, free_name, or_empty
 from ordermill.operators.joins import broadcast_if_small
 
-# All of ASCII except letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD, _GAP = f"[^{_SEPARATORS}]+", f"[{_SEPARATORS}]*"
+# ASCII letters and digits, and all beyond ASCII. Java tries the parts of a class in turn, so naming
+# what a word holds settles most characters at once; a negated list of separators tries them all.
+_IN_WORD = r"\p{Alnum}\P{ASCII}"
+_WORD, _GAP = f"[{_IN_WORD}]+", f"[^{_IN_WORD}]*"
 
 
 def _words(text: Column) -> Column:
@@ -58,7 +59,8 @@ class Benchmark:
         split = docs.select(digest(text).alias("digest"), _words(text).alias("words"))
         sized = split.withColumn("width", F.explode(F.lit(self._widths).cast("array<int>")))
         # As an equality, the words would become part of the join key and be copied for each probe.
-        same_words = F.array_contains(F.array("known"), F.col("window"))
+        # Spark tests the value sought for null, which for a window would cut it out a second time.
+        same_words = F.array_contains(F.array("window"), F.col("known"))
         hits = _windows(sized, "digest").join(
             self._known, (F.col("hash") == F.col("key")) & same_words
         )

@@ -73,6 +73,27 @@ def test_equal_hashes_alone_are_no_hit(spark, monkeypatch):
     assert sorted(values_of(kept, "doc_id")) == [1, 4]
 
 
+def test_each_window_is_cut_out_once(spark):
+    benchmark = Benchmark(frame(spark, SCHEMAS["benchmark"], ITEMS))
+    findings = benchmark._findings(documents(spark, list(enumerate(TEXTS))))
+    assert plan_of(findings).count("slice(") == 1
+
+
+def test_only_ascii_other_than_letters_and_digits_separates_words(spark):
+    marks = [*map(chr, range(0x180)), "\u0660", "\u2028", "\u3000", "\ufffd", "\U0001f600"]
+    separators = {mark for mark in marks if mark.isascii() and not mark.isalnum()}
+    texts = {f"{mark}no{mark}id{mark}": mark for mark in marks}
+    docs = documents(spark, [(None, text) for text in (*texts, None, "")] * 2)
+    benchmark = Benchmark(frame(spark, SCHEMAS["benchmark"], ITEMS))
+
+    hit = {text: mark for text, mark in texts.items() if mark in separators}
+    marked = [(text, 2, (0, 1)) if text in hit else (text, 1, ()) for text in texts]
+    marked += [(None, 0, ()), ("", 0, ())]
+    assert bag(benchmark.mark(docs).select("text", "n_words", "hit_words")) == Counter(marked * 2)
+    left = [hit.get(text, text) for text in (*texts, None, "")]
+    assert Counter(values_of(benchmark.remove_spans(docs), "text")) == Counter(left * 2)
+
+
 def test_a_very_long_text_full_of_hits_is_read_to_its_end_without_python(spark):
     clean = prose("filler", 100_000)
     docs = documents(spark, [(1, f"{TWELVE} " * 5000 + f"{clean} {TWELVE}")]).repartition(1)
