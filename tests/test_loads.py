@@ -15,12 +15,14 @@ from ordermill.cleaning.bundle import clean_bundle
 from ordermill.model import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES
 from ordermill.plans import load, monthly, queries, refresh, replay, strict, upsert, views
 from ordermill.plans.sql import INCREMENTAL_MONTHLY_LOADS, LOAD_SKIP_EXISTING, UPSERT_ORDER_ITEMS
-from ordermill.sinks.warehouse import Warehouse
+from ordermill.sinks.warehouse import Warehouse, set_aside_schema
 from ordermill.sources.dataset import Dataset
 from tests.support import (
     SMALL_TASKS,
     assert_matches_sql,
+    assert_rows,
     bag,
+    dataset_with,
     frame,
     rows_of,
     settings,
@@ -136,6 +138,34 @@ def test_skipping_loads_keep_stored_rows_and_can_be_repeated(odd, warehouse):
     assert_constraints_hold(warehouse)
 
 
+def test_a_skipping_load_tells_absent_parents_from_refused_ones(spark, tmp_path):
+    # Made-up customers: stored, new, with a taken email, stored but now faulty, and without an id.
+    day, ids = "2025-01-01", list(enumerate([1, 2, 3, 4, None]))
+    signups = [("a", day), ("b", day), ("taken", day), ("d", None), ("e", day)]
+    customers = [(*row, f"{name}@x.test", signup) for row, (name, signup) in zip(ids, signups)]
+    orders = [(n, key, key, day, "placed") for n, key in ids]
+    items = [(n, key, 1, "A-1", "1", "2.50") for n, key in ids]
+    # The first order of an id wins even if its customer is refused, but not if that one is absent.
+    orders += [(5, 3, 2, day, "placed"), (6, 5, 4, day, "placed"), (7, 5, 2, day, "placed")]
+    stored = [(1, "a@x.test", date(2024, 1, 1)), (4, "taken@x.test", date(2024, 1, 1))]
+    folder = dataset_with(
+        tmp_path,
+        stored_customers=["customer_id email signup_date", *stored],
+        raw_customers=["record_no customer_id email signup_date", *customers * 2],
+        raw_orders=["record_no order_id customer_id order_ts status", *orders * 2],
+        raw_order_items=["record_no order_id line_no sku quantity unit_price", *items * 2],
+    )
+    outcomes = {
+        "customers": {0: "key_exists", 1: "inserted", 2: "email_exists"},
+        "orders": {0: "inserted", 1: "inserted", 2: "missing_parent", 7: "inserted"},
+        "order_items": {0: "inserted", 1: "inserted", 2: "missing_parent"},
+    }
+    ledger = queries.load_skip_existing(spark, folder, f"{tmp_path}/target")
+    assert_rows(ledger, *((name, *row) for name in outcomes for row in outcomes[name].items()))
+    files = spark.read.parquet(f"{tmp_path}/target/landing/orders/*/feeds")
+    assert sorted(files.columns) == sorted(set_aside_schema(ORDERS).names)
+
+
 def test_a_strict_load_stops_at_the_first_bad_table(spark, odd, warehouse):
     batch = odd.stored()
     noon = datetime(2025, 1, 1, 12)
