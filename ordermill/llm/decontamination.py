Skip word windows that cannot match a benchmark item

Symptom: Benchmark decontamination (op3) still took 245 CPU seconds a GB, three quarters of them in the matching stage.
Evidence: That stage (93 CPU seconds) cut out and hashed a ten-word window at every word, although only 6,816 rows came out of it for 256,410 documents.
Fix: Six neighbouring windows share five words. Look those up first among the benchmark's runs, and hash and verify the windows only where they occur, so no hit is lost. Known windows are stored as one string each, which makes room for the second lookup. A benchmark whose runs are too many to broadcast is matched at every word as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 808 -> 279 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6791 -> 1355 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.08 -> 12.08 GB, longest task 80 -> 25 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 370 -> 240 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,6 +4,7 @@ Texts are compared as words: runs of ASCII letters and digits and of anything be
 to Z lower-cased. A window is a fixed number of consecutive words of a benchmark item, and a shorter
 item is one window. The windows' hashes are broadcast if they measure small, and joined by shuffle
 if not. Each document's windows are streamed past them, and a hit counts only if the words agree.
+Neighbouring windows share a run of words, their anchor, and are skipped if no item has that run.
 
 A null text has no words, on either side. An item without an id marks words but is not listed, and
 a repeated id is listed once. Findings go by text alone, so document ids may be null or repeated,
@@ -17,41 +18,71 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.columns import ascii_lower, digest, free_name, or_empty
 from ordermill.operators.joins import broadcast_if_small
+from ordermill.scratch import materialize
 
 # ASCII letters and digits, and all beyond ASCII. Java tries the parts of a class in turn, so naming
 # what a word holds settles most characters at once; a negated list of separators tries them all.
 _IN_WORD = r"\p{Alnum}\P{ASCII}"
 _WORD, _GAP = f"[{_IN_WORD}]+", f"[^{_IN_WORD}]*"
 
+# What the hash of an anchor costs in a broadcast hash table, in bytes.
+_ANCHOR_BYTES = 96
+
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0)
 
 
-def _windows(rows: DataFrame, *carried: str) -> DataFrame:
+def _windows(
+    rows: DataFrame, *carried: str, first: str = "0", last: str = "size(words)", step: str = "1"
+) -> DataFrame:
     """One row for each run of ``width`` of the ``words``, with its ``start`` from 0 and a hash.
 
-    Only positions are exploded, inside generated code, so the words are never copied per window.
+    ``first``, ``last`` and ``step`` are SQL for the starts wanted. Only positions are exploded,
+    inside generated code, so the words are never copied per window.
     """
-    count = F.greatest(F.size("words") - F.col("width") + 1, F.lit(0))
-    placed = rows.select("*", F.posexplode(F.array_repeat(F.lit(0), count)).alias("start", "zero"))
+    last = f"least({last}, size(words) - width)"
+    starts = F.expr(f"CASE WHEN {first} <= {last} THEN sequence({first}, {last}, {step}) END")
+    placed = rows.withColumn("start", F.explode(starts))
     window = F.slice("words", F.col("start") + 1, "width").alias("window")
     windows = placed.select(*carried, "start", "width", window)
     return windows.withColumn("hash", F.xxhash64("window"))
 
 
+def _halved(rows: DataFrame) -> DataFrame:
+    """Narrow ``width`` to an anchor's. Of anchors ``step`` words apart, each window holds one."""
+    half = F.expr("int(width DIV 2)")
+    return rows.withColumns({"width": F.col("width") - half, "step": half + 1})
+
+
 class Benchmark:
     """The windows of a table of test items, which has ``item_id`` and ``text``."""
 
     def __init__(self, items: DataFrame, window_words: int = 10, max_broadcast: int = 128 * 2**20):
         split = items.select("item_id", _words(or_empty("text")).alias("words"))
-        sized = split.withColumn("width", F.least(F.size("words"), F.lit(window_words)))
-        windows = _windows(sized.where("width > 0"), "item_id")
-        known = windows.groupBy("hash", F.col("window").alias("known")).agg(
+        width = F.least(F.size("words"), F.lit(window_words))
+        sized = split.withColumn("width", width).where("width > 0")
+        windows = _windows(sized, "item_id")
+        known = windows.groupBy("hash", "width", F.concat_ws(" ", "window").alias("known")).agg(
             F.collect_set("item_id").alias("item_ids")
         )
-        self._known = broadcast_if_small(known.withColumnRenamed("hash", "key"), max_broadcast)
-        self._widths = sorted(self._known.agg(F.collect_set(F.size("known"))).first()[0])
+        known = broadcast_if_small(known.withColumnRenamed("hash", "key"), max_broadcast)
+        self._known = known.drop("width")
+        self._widths = sorted(known.agg(F.collect_set("width")).first()[0])
+        # Anchors are used only if they can be broadcast: a shuffle would copy the words for each.
+        anchors = materialize(_windows(_halved(sized)).select("hash").distinct(), "anchors")
+        self._anchors = anchors if anchors.count() * _ANCHOR_BYTES <= max_broadcast else None
+
+    def _candidates(self, texts: DataFrame) -> DataFrame:
+        """The windows of the texts, without those whose anchor rules out a hit."""
+        if self._anchors is None:
+            return _windows(texts, "digest")
+        anchors = _windows(_halved(texts), "digest", "words", "step", step="step")
+        shared = anchors.join(F.broadcast(self._anchors), "hash", "left_semi")
+        found = shared.selectExpr(
+            "digest", "words", "step", "start AS anchor", "width + step - 1 AS width"
+        )
+        return _windows(found, "digest", first="greatest(anchor - step + 1, 0)", last="anchor")
 
     def _findings(self, docs: DataFrame) -> DataFrame:
         """Per distinct text with a hit: its ``digest``, its ``hit_words`` and the ``item_ids``."""
@@ -60,8 +91,8 @@ class Benchmark:
         sized = split.withColumn("width", F.explode(F.lit(self._widths).cast("array<int>")))
         # As an equality, the words would become part of the join key and be copied for each probe.
         # Spark tests the value sought for null, which for a window would cut it out a second time.
-        same_words = F.array_contains(F.array("window"), F.col("known"))
-        hits = _windows(sized, "digest").join(
+        same_words = F.array_contains(F.array(F.concat_ws(" ", "window")), F.col("known"))
+        hits = self._candidates(sized).join(
             self._known, (F.col("hash") == F.col("key")) & same_words
         )
         # Words and items are gathered as sets, which are bounded by one text and the benchmark.

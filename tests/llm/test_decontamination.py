@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import product
 
 import duckdb
 import pytest
@@ -73,10 +74,33 @@ def test_equal_hashes_alone_are_no_hit(spark, monkeypatch):
     assert sorted(values_of(kept, "doc_id")) == [1, 4]
 
 
-def test_each_window_is_cut_out_once(spark):
-    benchmark = Benchmark(frame(spark, SCHEMAS["benchmark"], ITEMS))
+@pytest.mark.parametrize(("max_broadcast", "cuts"), [(0, 1), (2**20, 2)], ids=["plain", "anchored"])
+def test_each_window_and_anchor_is_cut_out_once(spark, max_broadcast, cuts):
+    benchmark = Benchmark(frame(spark, SCHEMAS["benchmark"], ITEMS), max_broadcast=max_broadcast)
     findings = benchmark._findings(documents(spark, list(enumerate(TEXTS))))
-    assert plan_of(findings).count("slice(") == 1
+    assert plan_of(findings).count("slice(") == cuts
+
+
+def test_only_windows_near_benchmark_words_are_hashed(spark):
+    benchmark = Benchmark(frame(spark, SCHEMAS["benchmark"], ITEMS))
+    words = ["filler"] * 1000 + TWELVE.split() + ["filler"] * 1000
+    texts = frame(spark, "digest binary, words array<string>, width int", [(b"", words, 10)])
+    starts = values_of(benchmark._candidates(texts), "start")
+    assert {1000, 1001, 1002} <= set(starts) and len(starts) <= 12
+
+
+@pytest.mark.parametrize("window_words", [1, 7, 10])
+def test_items_of_any_length_are_found_at_any_place(spark, window_words):
+    items = {size: [f"w{size}x{n}" for n in range(size)] for size in range(1, 13)}
+    cases = {}
+    for (size, words), before, after, cut in product(items.items(), range(8), range(2), range(2)):
+        text = " ".join(["a"] * before + words[cut:] + ["z"] * after)
+        hit = size - cut >= min(size, window_words)
+        cases[text] = (tuple(range(before, before + size - cut)), (size,)) if hit else ((), ())
+    table = frame(spark, SCHEMAS["benchmark"], [(n, " ".join(words)) for n, words in items.items()])
+    marked = Benchmark(table, window_words).mark(documents(spark, list(enumerate(cases))))
+    expected = Counter((text, *found) for text, found in cases.items())
+    assert bag(marked.select("text", "hit_words", "item_ids")) == expected
 
 
 def test_only_ascii_other_than_letters_and_digits_separates_words(spark):
